@@ -72,6 +72,28 @@ def technologies_expr(text: Column, exact_terms, folded_terms) -> Column:
     return _finish(F.filter(toks, hit))
 
 
+class DictionaryMatcher:
+    """A bounded dictionary fetched once and inlined into tagging expressions."""
+
+    def __init__(self, exact_terms, folded_terms):
+        self.exact = sorted(set(exact_terms))
+        self.folded = sorted(set(folded_terms))
+
+    @classmethod
+    def fetch(cls, dictionary: DataFrame, inline_limit: int = INLINE_DICTIONARY_LIMIT):
+        """The matcher, or None when the dictionary has more than ``inline_limit`` terms."""
+        head = dictionary.select("term", "case_sensitive").limit(inline_limit + 1).collect()
+        if len(head) > inline_limit:
+            return None
+        return cls([r.term for r in head if r.case_sensitive], [r.term for r in head if not r.case_sensitive])
+
+    def expr(self, text: Column) -> Column:
+        return technologies_expr(text, self.exact, self.folded)
+
+    def tag(self, df: DataFrame, text_col: str = "description", out_col: str = "technologies") -> DataFrame:
+        return df.withColumn(out_col, self.expr(F.col(text_col)))
+
+
 def tag_descriptions(df: DataFrame, dictionary: DataFrame, text_col: str = "description",
                      out_col: str = "technologies", row_key: str | None = None,
                      inline_limit: int = INLINE_DICTIONARY_LIMIT) -> DataFrame:
@@ -82,11 +104,9 @@ def tag_descriptions(df: DataFrame, dictionary: DataFrame, text_col: str = "desc
     projection with no shuffle. A larger one is matched by exploding tokens and
     joining, which needs ``row_key`` (a unique column of ``df``).
     """
-    head = dictionary.select("term", "case_sensitive").limit(inline_limit + 1).collect()
-    if len(head) <= inline_limit:
-        exact = sorted({r.term for r in head if r.case_sensitive})
-        folded = sorted({r.term for r in head if not r.case_sensitive})
-        return df.withColumn(out_col, technologies_expr(F.col(text_col), exact, folded))
+    m = DictionaryMatcher.fetch(dictionary, inline_limit)
+    if m is not None:
+        return m.tag(df, text_col, out_col)
     if row_key is None:
         raise ValueError("a dictionary this large needs row_key for the join strategy")
     log.info("dictionary above %d terms: tagging by join", inline_limit)

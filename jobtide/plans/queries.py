@@ -20,13 +20,16 @@ from jobtide.functions import periods
 from jobtide.functions import cleaning
 from jobtide.functions.cleaning import missing_amount, null_sentinel_columns, parse_posting_date
 from jobtide.functions.text import list_to_text, text_to_list
-from jobtide.operators import dedup, encoding, geo, merge, profiling, reports, search, sketches
+from jobtide.operators import dedup, encoding, geo, merge, profiling, reports, search, sketches, tagging
 from jobtide.plans import jobs
 from jobtide.schemas import MASTER_COLUMNS, POSTINGS_RAW_COLUMNS, POSTINGS_RAW_SCHEMA
 from jobtide.session import Scratch
 from jobtide.sources import csv_files, geo_cache_json
 from jobtide.sources.tables import master_postings, postings_raw, read_table
 from jobtide.sources.tag_pages import tag_dictionary_pages
+from jobtide.streaming import daily as daily_stream
+from jobtide.streaming import state_tables
+from jobtide.streaming.sources import posting_files_stream
 
 TAG_LIMIT = 200
 
@@ -473,3 +476,55 @@ def market_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def search_postings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Newest matching postings of the last 24 hours per search and board, at most 40."""
     return search.search_postings(postings_raw(spark, base_dir), dt.datetime(2026, 3, 2, 5, 1, 0))
+
+
+# ---------------------------------------------------------------- streams
+
+def _posting_stream(spark, base_dir) -> DataFrame:
+    """The raw postings table as a file stream (new files of the table become new batches)."""
+    return posting_files_stream(spark, base_dir, glob="postings_raw.parquet")
+
+
+def stream_daily_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily table maintained by the ingest stream."""
+    scratch = Scratch(spark, "stream_daily_ingest")
+    h = daily_stream.stream_daily_ingest(_posting_stream(spark, base_dir), scratch.path("state"))
+    return h.read_daily(spark).select(*POSTINGS_RAW_COLUMNS)
+
+
+def stream_tech_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running postings per technology over the stream's deduplicated daily rows."""
+    matcher = tagging.DictionaryMatcher.fetch(_dictionary(spark, base_dir))
+
+    def techs(daily: DataFrame) -> DataFrame:
+        return daily_stream.per_run_counts(["technology"], "technology")(
+            matcher.tag(daily, "description", "technology"))
+
+    scratch = Scratch(spark, "stream_tech_counts")
+    h = daily_stream.stream_daily_ingest(_posting_stream(spark, base_dir), scratch.path("state"),
+                                         {"tech": techs})
+    return daily_stream.summed(h.read_aggregate(spark, "tech"), ["technology"])
+
+
+def stream_daily_site_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Kept postings per collection day and board, maintained by the stream."""
+    scratch = Scratch(spark, "stream_daily_site_counts")
+    h = daily_stream.stream_daily_ingest(_posting_stream(spark, base_dir), scratch.path("state"),
+                                         {"site": daily_stream.per_run_counts(["site"], out="kept")})
+    return daily_stream.summed(h.read_aggregate(spark, "site"), ["scrape_date", "site"], "kept")
+
+
+def stream_master_append(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Master grown by the arriving collection files."""
+    scratch = Scratch(spark, "stream_master_append")
+    out = state_tables.stream_master_append(_posting_stream(spark, base_dir), master_postings(spark, base_dir),
+                                            scratch.path("state"))
+    return out.select(*POSTINGS_RAW_COLUMNS, "master_seq")
+
+
+def stream_geo_cache_fill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Geo cache grown by the locations of arriving postings."""
+    scratch = Scratch(spark, "stream_geo_cache_fill")
+    return state_tables.stream_geo_cache_fill(_posting_stream(spark, base_dir),
+                                              read_table(spark, base_dir, "geo_cache"),
+                                              read_table(spark, base_dir, "gazetteer"), scratch.path("state"))
