@@ -26,8 +26,17 @@ MASTER_DDL = (
 GEO_CACHE_DDL = "location string, country string, city string, status string"
 
 
+_TYPES = {"string": T.StringType(), "double": T.DoubleType(), "boolean": T.BooleanType(), "date": T.DateType(),
+          "timestamp_ntz": T.TimestampNTZType(), "bigint": T.LongType(), "int": T.IntegerType()}
+
+
 def ddl_schema(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+    """Schema of a flat ``name type, ...`` column list (no session needed)."""
+    fields = []
+    for part in ddl.split(","):
+        name, typ = part.split()
+        fields.append(T.StructField(name, _TYPES[typ], True))
+    return T.StructType(fields)
 
 
 POSTINGS_RAW_SCHEMA = ddl_schema(POSTINGS_RAW_DDL)
