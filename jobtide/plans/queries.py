@@ -20,8 +20,8 @@ from jobtide.functions import periods
 from jobtide.functions import cleaning
 from jobtide.functions.cleaning import missing_amount, null_sentinel_columns, parse_posting_date
 from jobtide.functions.text import list_to_text, text_to_list
-from jobtide.operators import dedup, encoding, geo, merge, profiling, reports, search, sketches, tagging
-from jobtide.plans import jobs
+from jobtide.operators import dedup, encoding, geo, merge, profiling, reports, search, similarity, sketches, tagging
+from jobtide.plans import classifier, jobs
 from jobtide.schemas import MASTER_COLUMNS, POSTINGS_RAW_COLUMNS, POSTINGS_RAW_SCHEMA
 from jobtide.session import Scratch
 from jobtide.sources import csv_files, geo_cache_json
@@ -528,3 +528,39 @@ def stream_geo_cache_fill(spark: SparkSession, base_dir: str) -> DataFrame:
     return state_tables.stream_geo_cache_fill(_posting_stream(spark, base_dir),
                                               read_table(spark, base_dir, "geo_cache"),
                                               read_table(spark, base_dir, "gazetteer"), scratch.path("state"))
+
+
+# ---------------------------------------------------------------- near duplicates
+
+def near_duplicate_descriptions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of postings with nearly identical descriptions but different URLs and content keys.
+
+    One row per member: ``group_id`` (smallest seq of the group), the member's
+    seq, URL and content key, its estimated similarity to the group and the
+    group's size. Only groups spanning two or more URLs and two or more content
+    keys are reported (the others are already caught by the dedup passes).
+    """
+    raw = _distinct_raw(spark, base_dir)
+    scratch = Scratch(spark, "near_duplicates")
+    groups = similarity.near_duplicate_groups(raw, "seq", "description", scratch.path("lsh"))
+    members = groups.join(raw.select(F.col("seq").alias("id"), "job_url", "title", "company", "location"), "id")
+    stats = members.groupBy("group_id").agg(
+        F.count(F.lit(1)).alias("group_size"),
+        F.count_distinct(F.struct("job_url")).alias("urls"),
+        F.count_distinct(F.struct("title", "company", "location")).alias("keys"))
+    wanted = stats.where((F.col("urls") >= 2) & (F.col("keys") >= 2)).select("group_id", "group_size")
+    return members.join(wanted, "group_id").select(
+        "group_id", F.col("id").alias("seq"), "job_url", "title", "company", "location", "similarity", "group_size")
+
+
+# ---------------------------------------------------------------- level classifier
+
+def level_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seniority level learned from the training table, filling postings whose level is missing.
+
+    One row per master posting: its known level (or null), the model's
+    prediction and the filled level (known level first).
+    """
+    res = _run_training(spark, base_dir, Scratch(spark, "level_classifier"))
+    filled, _ = classifier.fill_levels(spark.read.parquet(res.table_path))
+    return filled
