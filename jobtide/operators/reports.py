@@ -88,12 +88,13 @@ def tech_share_by_group(df: DataFrame, group: str, tech_col: str = "technologies
 def cooccurrence(df: DataFrame, tech_col: str = "technologies") -> DataFrame:
     """Postings per unordered pair of distinct technologies, ``tech_a < tech_b``.
 
-    Pairs are formed inside each posting's own list (bounded by the dictionary),
-    then counted with partial aggregation.
+    Pairs are formed inside each posting's own sorted list (bounded by the
+    dictionary): each element pairs with the elements after it. No filter is
+    placed on the list, which would be pushed below (and re-run) the tagging.
     """
-    lists = df.where(F.size(tech_col) >= 2).select(F.col(tech_col).alias("t"))
-    firsts = lists.select(F.explode("t").alias("tech_a"), "t")
-    pairs = firsts.select("tech_a", F.explode(F.filter("t", lambda b: b > F.col("tech_a"))).alias("tech_b"))
+    lists = df.select(F.col(tech_col).alias("t"))
+    firsts = lists.select(F.posexplode("t").alias("i", "tech_a"), "t")
+    pairs = firsts.select("tech_a", F.explode(F.slice("t", F.col("i") + 2, F.size("t"))).alias("tech_b"))
     return pairs.groupBy("tech_a", "tech_b").agg(F.count(F.lit(1)).alias("offers"))
 
 

@@ -52,8 +52,9 @@ def build_dictionary(tag_names: DataFrame, stop_words: DataFrame, extra_terms=EX
 
 
 def _finish(matched: Column) -> Column:
-    lowered = F.array_sort(F.array_distinct(F.transform(matched, F.lower)))
-    return F.when(F.size(lowered) > 0, lowered)
+    # nullif evaluates its argument once (a conditional on the size would run the matcher twice).
+    lowered = F.sort_array(F.array_distinct(F.transform(matched, F.lower)))
+    return F.nullif(lowered, F.array().cast("array<string>"))
 
 
 def technologies_expr(text: Column, exact_terms, folded_terms) -> Column:

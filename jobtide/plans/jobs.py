@@ -27,6 +27,14 @@ DAILY_SCHEMA = T.StructType(POSTINGS_RAW_SCHEMA.fields + [T.StructField(RUN_PART
 
 
 def _write(df: DataFrame, path: str, mode: str = "overwrite", partition_by=()) -> None:
+    """Write Parquet; partitioned output is rebalanced on its partition columns first.
+
+    The rebalance gives each partition a few well-sized files instead of one
+    file per writer task, and adaptive execution splits a skewed partition
+    (a run holding a third of the rows) across several tasks.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
     if partition_by:
         w = w.partitionBy(*partition_by)

@@ -50,7 +50,7 @@ def _runs_filter(touched) -> F.Column:
 
 
 def _overwrite(df: DataFrame, path: str, partition_by) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
