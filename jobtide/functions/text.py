@@ -30,3 +30,13 @@ def text_to_list(text: Column) -> Column:
 def strip(c: Column) -> Column:
     """Remove leading and trailing white space (tabs and newlines included, unlike ``trim``)."""
     return F.regexp_replace(c, r"^\s+|\s+$", "")
+
+
+def quoted_items(text: Column) -> Column:
+    """Every single-quoted item of a serialised list, in order (``['a', 'b']`` gives a, b)."""
+    return F.regexp_extract_all(text, F.lit(r"'([^']+)'"), 1)
+
+
+def location_part(loc: Column, index: int) -> Column:
+    """Element ``index`` (0 country, 1 city) of a location pair; out of range gives null."""
+    return F.get(loc, index)

@@ -64,7 +64,6 @@ def company_tiers(df: DataFrame, company_col: str = "company", out_col: str = "c
     back on the company (a null company matches nothing and gets tier 1).
     """
     counts = postings_per_value(df, company_col, "__n")
-    th = count_thresholds(counts, "__n", tail)
-    lo, hi = th.select("lo").scalar(), th.select("hi").scalar()
+    th = count_thresholds(counts, "__n", tail).select(F.struct("lo", "hi")).scalar()
     return (df.join(counts, company_col, "left")
-            .withColumn(out_col, tier_of(F.col("__n"), lo, hi)).drop("__n"))
+            .withColumn(out_col, tier_of(F.col("__n"), th["lo"], th["hi"])).drop("__n"))

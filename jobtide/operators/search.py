@@ -57,3 +57,12 @@ def search_postings(raw: DataFrame, at: dt.datetime, per_search: int = 40, hours
     w = Window.partitionBy("search_no", "site").orderBy(F.desc("posted"), "run_at", "seq")
     ranked = hits.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= per_search)
     return ranked.select("search_no", "site", "rank", "job_url")
+
+
+REMOTE_SEARCH_LOCATION = "Remote (Spain)"
+
+
+def tag_provenance(results: DataFrame, term: str, location: str, remote: bool) -> DataFrame:
+    """Stamp a search's results with its term and location ('Remote (Spain)' for remote searches)."""
+    return results.withColumns({"search_query": F.lit(term),
+                                "search_location": F.lit(REMOTE_SEARCH_LOCATION if remote else location)})

@@ -123,7 +123,17 @@ def append_to_master(master: DataFrame, new: DataFrame, out_path: str, file_col:
     """
     merged = merge.merge_into_master(master, new, file_col)
     _write(merged, out_path, mode="errorifexists")
-    audit = merge.merge_audit(master, new, file_col).orderBy(file_col).collect()
+    # Inserted rows are the new version's rows that came from files; only the
+    # in-file counts need the new data again.
+    spark = master.sparkSession
+    inserted = (spark.read.parquet(out_path).where(F.col(file_col).isNotNull())
+                .groupBy(file_col).agg(F.count(F.lit(1)).alias("inserted")))
+    rows = new.groupBy(file_col).agg(F.count(F.lit(1)).alias("rows"))
+    offered = merge.offered_rows(new, file_col).groupBy(file_col).agg(F.count(F.lit(1)).alias("offered"))
+    audit = (rows.join(offered, file_col, "left").join(inserted, file_col, "left")
+             .select(file_col, "rows", F.coalesce("offered", F.lit(0)).alias("offered"),
+                     F.coalesce("inserted", F.lit(0)).alias("inserted"))
+             .orderBy(file_col).collect())
     offered = sum(r.offered for r in audit)
     inserted = sum(r.inserted for r in audit)
     log.info("master append: %d files, %d rows offered, %d inserted", len(audit), offered, inserted)

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobtide.functions.cleaning import CSV_NA_TOKENS, null_if_in
-from jobtide.session import list_files
+from jobtide.functions.text import list_to_text
+from jobtide.session import list_files, path_exists
 
 log = logging.getLogger(__name__)
 
@@ -108,3 +109,37 @@ def _report_unread(spark: SparkSession, path: str, headers: DataFrame) -> None:
     got = {r.file for r in headers.select("file").collect()}
     for f in sorted(listed - got):
         log.warning("skipped unreadable or empty file %s", f)
+
+
+def collection_files(spark: SparkSession, files=(), folder: str | None = None) -> list[str]:
+    """Input files of a merge: a folder's ``*.csv`` files (not recursive) win over a file list.
+
+    Listed files that do not exist are skipped with a warning; the order of an
+    explicit list is kept, folder files are sorted by path.
+    """
+    if folder:
+        return list_files(spark, folder, ".csv")
+    out = []
+    for f in files:
+        if path_exists(spark, f):
+            out.append(f)
+        else:
+            log.warning("skipped missing file %s", f)
+    return out
+
+
+def write_csv_snapshot(df: DataFrame, path: str) -> None:
+    """Overwrite ``path`` with a headed CSV copy of ``df``.
+
+    Array columns are written as quoted list text and struct columns as the
+    list of their fields, the exchange form other tools read.
+    """
+    cols = []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, T.ArrayType):
+            c = list_to_text(c.cast("array<string>"))
+        elif isinstance(f.dataType, T.StructType):
+            c = list_to_text(F.array(*[c[x.name].cast("string") for x in f.dataType.fields]))
+        cols.append(c.alias(f.name))
+    df.select(cols).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)

@@ -85,3 +85,21 @@ def test_list_text_round_trip(spark):
     assert all(r.b == r.t for r in rows)
     junk = spark.createDataFrame([("not a list",), ("['a', ",), ('["x", "y"]',)], "s string")
     assert [r.b for r in junk.select(text_to_list(F.col("s")).alias("b")).collect()] == [None, None, ["x", "y"]]
+
+
+def test_snapshot_sink_and_quoted_items(spark, tmp_dir):
+    from jobtide.functions.text import location_part, quoted_items
+    from jobtide.sources.tables import read_or_empty
+    df = spark.createDataFrame([(1, ["aws", "python"], ("España", "Madrid")), (2, None, None)],
+                               "k int, technologies array<string>, location struct<country:string,city:string>")
+    csv_files.write_csv_snapshot(df, f"{tmp_dir}/snap")
+    back = spark.read.options(**csv_files.READ_OPTIONS).schema("k int, technologies string, location string").csv(
+        f"{tmp_dir}/snap").orderBy("k").collect()
+    assert back[0].technologies == "['aws', 'python']" and back[0].location == "['España', 'Madrid']"
+    assert back[1].technologies is None
+    parsed = spark.createDataFrame([(r.location,) for r in back], "l string").select(
+        quoted_items(F.col("l")).alias("q")).select(location_part(F.col("q"), 1).alias("city")).collect()
+    assert parsed[0].city == "Madrid" and parsed[1].city is None
+    empty = read_or_empty(spark, f"{tmp_dir}/no_master", POSTINGS_RAW_SCHEMA)
+    assert empty.count() == 0 and empty.columns == POSTINGS_RAW_COLUMNS
+    assert csv_files.collection_files(spark, [f"{tmp_dir}/nope.csv"]) == []
