@@ -84,17 +84,16 @@ def distinct_by(df: DataFrame, key: str = "seq") -> DataFrame:
 def run_audit(df: DataFrame, run_col: str = "run_at") -> DataFrame:
     """Rows per run before dedup, after the URL pass and after the content pass.
 
-    One pass over the data: each row is flagged by the two ranking windows and
-    the flags are summed per run (partial aggregation per run before the shuffle).
+    Keep-first leaves exactly one row per distinct key, so the URL pass keeps
+    as many rows as the run has distinct URLs (null counted once): a grouped
+    distinct with partial aggregation. The content pass is the cascade itself.
+    No step ranks all rows of a key, so a hot key never lands whole in one task.
     """
-    url_w = Window.partitionBy(run_col, *URL_KEY).orderBy("seq")
-    flagged = df.withColumn("__u", F.row_number().over(url_w) == 1)
-    survivors = flagged.where("__u")
-    content_w = Window.partitionBy(run_col, *CONTENT_KEY).orderBy("seq")
-    kept = survivors.withColumn("__c", F.row_number().over(content_w) == 1).where("__c")
     rows = df.groupBy(run_col).agg(F.count(F.lit(1)).alias("rows"))
-    after_url = survivors.groupBy(run_col).agg(F.count(F.lit(1)).alias("after_url"))
-    after_content = kept.groupBy(run_col).agg(F.count(F.lit(1)).alias("after_content"))
+    after_url = (df.groupBy(run_col, *URL_KEY).agg(F.lit(1).alias("__one"))
+                 .groupBy(run_col).agg(F.count(F.lit(1)).alias("after_url")))
+    after_content = (dedup_cascade(df, order=("seq",), scope=(run_col,))
+                     .groupBy(run_col).agg(F.count(F.lit(1)).alias("after_content")))
     return (rows.join(after_url, run_col, "left").join(after_content, run_col, "left")
             .select(run_col, "rows",
                     F.coalesce("after_url", F.lit(0)).cast("bigint").alias("after_url"),

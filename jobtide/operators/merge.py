@@ -28,6 +28,15 @@ def offered_rows(new: DataFrame, file_col: str = "run_at", within_order=("seq",)
     return keep_first(new, key, within_order, scope=(file_col,)) if key else new
 
 
+def offered_counts(new: DataFrame, file_col: str = "run_at") -> DataFrame:
+    """Offered rows per file: keep-first leaves one row per distinct key, so count distinct keys."""
+    key = adaptive_key(new.columns)
+    if not key:
+        return new.groupBy(file_col).agg(F.count(F.lit(1)).alias("offered"))
+    return (new.groupBy(file_col, *key).agg(F.lit(1).alias("__one"))
+            .groupBy(file_col).agg(F.count(F.lit(1)).alias("offered")))
+
+
 def inserted_rows(master: DataFrame, new: DataFrame, file_col: str = "run_at",
                   within_order=("seq",), order=("run_at", "seq")) -> DataFrame:
     """New rows that the merge inserts: offered, first over all files, key absent from the master."""
@@ -53,7 +62,7 @@ def merge_into_master(master: DataFrame, new: DataFrame, file_col: str = "run_at
 def merge_audit(master: DataFrame, new: DataFrame, file_col: str = "run_at") -> DataFrame:
     """Per file: rows read, rows offered after in-file dedup, rows inserted."""
     rows = new.groupBy(file_col).agg(F.count(F.lit(1)).alias("rows"))
-    offered = offered_rows(new, file_col).groupBy(file_col).agg(F.count(F.lit(1)).alias("offered"))
+    offered = offered_counts(new, file_col)
     inserted = inserted_rows(master, new, file_col).groupBy(file_col).agg(
         F.count(F.lit(1)).alias("inserted"))
     return (rows.join(offered, file_col, "left").join(inserted, file_col, "left")

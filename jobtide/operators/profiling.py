@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,3 +71,25 @@ def value_counts(df: DataFrame, column: str, out_col: str = "offers") -> DataFra
     """Rows per non-null value of one column."""
     return (df.where(F.col(column).isNotNull()).groupBy(column)
             .agg(F.count(F.lit(1)).alias(out_col)))
+
+
+def name_variants(df: DataFrame, column: str, out_key: str = "canonical") -> DataFrame:
+    """Values that differ only by case, accents or spacing, grouped.
+
+    Values are grouped under the ICU collation ``UNICODE_CI_AI`` (case- and
+    accent-insensitive, composed and decomposed accents alike) after trimming
+    and collapsing inner white space. Output, for groups of two or more
+    distinct values: the group's most frequent value (ties: smallest), each
+    value, its rows and the group's rows.
+    """
+    key = F.collate(F.regexp_replace(F.trim(F.col(column)), r"\s+", " "), "UNICODE_CI_AI")
+    per_value = (df.where(F.col(column).isNotNull()).groupBy(key.alias("__k"), F.col(column).alias("value"))
+                 .agg(F.count(F.lit(1)).alias("offers")))
+    w = Window.partitionBy("__k")
+    ranked = per_value.withColumns({
+        "__variants": F.count(F.lit(1)).over(w),
+        "group_offers": F.sum("offers").over(w).cast("bigint"),
+        "__rank": F.row_number().over(w.orderBy(F.desc("offers"), F.asc("value")))})
+    canon = ranked.where(F.col("__rank") == 1).select("__k", F.col("value").alias(out_key))
+    return (ranked.where(F.col("__variants") > 1).join(canon, "__k")
+            .select(out_key, "value", "offers", "group_offers"))

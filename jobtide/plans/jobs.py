@@ -129,7 +129,7 @@ def append_to_master(master: DataFrame, new: DataFrame, out_path: str, file_col:
     inserted = (spark.read.parquet(out_path).where(F.col(file_col).isNotNull())
                 .groupBy(file_col).agg(F.count(F.lit(1)).alias("inserted")))
     rows = new.groupBy(file_col).agg(F.count(F.lit(1)).alias("rows"))
-    offered = merge.offered_rows(new, file_col).groupBy(file_col).agg(F.count(F.lit(1)).alias("offered"))
+    offered = merge.offered_counts(new, file_col)
     audit = (rows.join(offered, file_col, "left").join(inserted, file_col, "left")
              .select(file_col, "rows", F.coalesce("offered", F.lit(0)).alias("offered"),
                      F.coalesce("inserted", F.lit(0)).alias("inserted"))
@@ -225,17 +225,24 @@ def market_report(training: DataFrame, top: int = 10) -> DataFrame:
                          (F.col(item2) if item2 else F.lit(None).cast("string")).alias("item2"),
                          F.col("offers").cast("bigint").alias("offers"))
 
-    levels = profiling.value_counts(training, "job_level")
-    techs = reports.tech_counts(training)
-    techs_entry = reports.tech_counts(reports.entry_level(training))
-    parts = [rows(levels, "job_level", "job_level"),
-             rows(techs, "technology", "technology"),
-             rows(techs_entry, "technology_entry", "technology"),
-             rows(reports.top_k(techs, top), "top_technology", "technology"),
-             rows(reports.top_k(techs_entry, top), "top_technology_entry", "technology")]
-    if "country" in training.columns:
+    cols = training.columns
+    parts = []
+    if "job_level" in cols:
+        parts.append(rows(profiling.value_counts(training, "job_level"), "job_level", "job_level"))
+    if "technologies" in cols:
+        techs = reports.tech_counts(training)
+        parts += [rows(techs, "technology", "technology"),
+                  rows(reports.top_k(techs, top), "top_technology", "technology")]
+        if "job_level" in cols:
+            techs_entry = reports.tech_counts(reports.entry_level(training))
+            parts += [rows(techs_entry, "technology_entry", "technology"),
+                      rows(reports.top_k(techs_entry, top), "top_technology_entry", "technology")]
+    if "country" in cols and "is_remote" in cols:
         parts.append(rows(reports.remote_by_location(training), "remote_location", "country", "city"))
+    if "country" in cols:
         parts.append(rows(reports.offers_by_province(training), "province", "province"))
+    if not parts:
+        return training.sparkSession.createDataFrame([], "report string, item string, item2 string, offers bigint")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -83,6 +83,16 @@ def company_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiling.value_counts(master_postings(spark, base_dir), "company")
 
 
+def company_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Employer names of the master that differ only by case, accents or spacing.
+
+    Such variants split one employer's postings over several names before
+    tiering; the report lists each variant under the group's most frequent name.
+    """
+    m = null_sentinel_columns(master_postings(spark, base_dir).select("company"))
+    return profiling.name_variants(m, "company").withColumnRenamed("value", "company")
+
+
 def level_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Postings per seniority level of the master."""
     return profiling.value_counts(master_postings(spark, base_dir), "job_level")

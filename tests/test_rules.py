@@ -206,3 +206,29 @@ def test_top_k_ties_break_by_name(spark):
 def test_cooccurrence_pairs(spark):
     df = spark.createDataFrame([(["a", "b", "c"],), (["a", "c"],), (None,), (["b"],)], "technologies array<string>")
     assert sorted(tuple(r) for r in reports.cooccurrence(df).collect()) == [("a", "b", 1), ("a", "c", 2), ("b", "c", 1)]
+
+
+def test_name_variants_group_case_accents_and_spaces(spark):
+    import unicodedata
+
+    def fold(s):
+        s = " ".join(s.split())
+        return "".join(c for c in unicodedata.normalize("NFD", s) if unicodedata.category(c) != "Mn").casefold()
+
+    decomposed = unicodedata.normalize("NFD", "Telefónica")
+    # made-up employer names: one spelling twice, a decomposed accent, case and space variants
+    names = ["Telefónica", "Telefónica", decomposed, "telefonica", " TELEFÓNICA", "Tele  fónica", "Indra", "Indra",
+             None, "Unknown Co", "unknown co"]
+    df = spark.createDataFrame([(n,) for n in names], "company string")
+    out = profiling.name_variants(df, "company").collect()
+    expected = {}
+    for n in names:
+        if n is not None:
+            expected.setdefault(fold(n), {}).setdefault(n, 0)
+            expected[fold(n)][n] += 1
+    groups = {k: v for k, v in expected.items() if len(v) > 1}
+    assert sorted((r.value, r.offers) for r in out) == sorted((n, c) for v in groups.values() for n, c in v.items())
+    by_value = {r.value: r for r in out}
+    assert by_value["telefonica"].canonical == "Telefónica" and by_value["telefonica"].group_offers == 5
+    assert by_value[decomposed].offers == 1 and "Tele  fónica" not in by_value
+    assert "Indra" not in by_value
