@@ -38,32 +38,33 @@ def offered_counts(new: DataFrame, file_col: str = "run_at") -> DataFrame:
 
 
 def inserted_rows(master: DataFrame, new: DataFrame, file_col: str = "run_at",
-                  within_order=("seq",), order=("run_at", "seq")) -> DataFrame:
+                  within_order=("seq",), order=None) -> DataFrame:
     """New rows that the merge inserts: offered, first over all files, key absent from the master."""
     key = adaptive_key(new.columns)
     offered = offered_rows(new, file_col, within_order)
     if not key:
         return offered
-    firsts = keep_first(offered, key, order)
+    firsts = keep_first(offered, key, order or (file_col, *within_order))
     mkeys = master.select(*key)
     return firsts.join(mkeys, _null_safe_on(firsts, mkeys, key), "left_anti")
 
 
-def merge_into_master(master: DataFrame, new: DataFrame, file_col: str = "run_at") -> DataFrame:
+def merge_into_master(master: DataFrame, new: DataFrame, file_col: str = "run_at",
+                      within_order=("seq",)) -> DataFrame:
     """The new master: every master row, unchanged, followed by the inserted new rows.
 
     The master already holds one row per key (it is only ever grown by this
     merge), so its rows pass through without a shuffle. Columns are aligned by
     name; a column absent from a source is null for its rows.
     """
-    return master.unionByName(inserted_rows(master, new, file_col), allowMissingColumns=True)
+    return master.unionByName(inserted_rows(master, new, file_col, within_order), allowMissingColumns=True)
 
 
-def merge_audit(master: DataFrame, new: DataFrame, file_col: str = "run_at") -> DataFrame:
+def merge_audit(master: DataFrame, new: DataFrame, file_col: str = "run_at", within_order=("seq",)) -> DataFrame:
     """Per file: rows read, rows offered after in-file dedup, rows inserted."""
     rows = new.groupBy(file_col).agg(F.count(F.lit(1)).alias("rows"))
     offered = offered_counts(new, file_col)
-    inserted = inserted_rows(master, new, file_col).groupBy(file_col).agg(
+    inserted = inserted_rows(master, new, file_col, within_order).groupBy(file_col).agg(
         F.count(F.lit(1)).alias("inserted"))
     return (rows.join(offered, file_col, "left").join(inserted, file_col, "left")
             .select(file_col, "rows", F.coalesce("offered", F.lit(0)).cast("bigint").alias("offered"),

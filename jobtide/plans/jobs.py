@@ -140,6 +140,45 @@ def append_to_master(master: DataFrame, new: DataFrame, out_path: str, file_col:
     return audit
 
 
+def read_collection_files(spark: SparkSession, files=(), folder: str | None = None) -> DataFrame:
+    """Collected CSV files as postings with ``file_rank`` (input order) and ``row_in_file``.
+
+    A folder's ``*.csv`` files win over a file list; missing files are skipped
+    and reported; headers may differ between files (columns align by name).
+    """
+    from jobtide.sources import csv_files
+    paths = csv_files.qualify(spark, csv_files.collection_files(spark, files, folder))
+    schema = T.StructType(POSTINGS_RAW_SCHEMA.fields + [T.StructField("file_rank", T.IntegerType()),
+                                                        T.StructField("row_in_file", T.LongType())])
+    if not paths:
+        log.warning("no collection files to read")
+        return spark.createDataFrame([], schema)
+    rows = csv_files.read_aligned(spark, paths, POSTINGS_RAW_SCHEMA, keep_source=True)
+    # One row per input file: a parameter-sized table.
+    ranks = spark.createDataFrame([(p, i) for i, p in enumerate(paths)], "file string, file_rank int")
+    return (rows.join(F.broadcast(ranks), "file").withColumnRenamed("rid", "row_in_file").drop("file"))
+
+
+def append_files_to_master(spark: SparkSession, master_path: str, out_path: str, files=(),
+                           folder: str | None = None) -> DataFrame:
+    """Merge collection files into the master at ``master_path`` and write the new version to ``out_path``.
+
+    A missing master is an empty one. Files take precedence in input order,
+    rows in file order. Returns the per-file audit (rows, offered, inserted).
+    """
+    from jobtide.schemas import MASTER_SCHEMA
+    from jobtide.sources.tables import read_or_empty
+    if master_path.rstrip("/") == out_path.rstrip("/"):
+        raise ValueError("the new master version must not overwrite the master being read")
+    master = read_or_empty(spark, master_path, MASTER_SCHEMA)
+    new = read_collection_files(spark, files, folder)
+    merged = merge.merge_into_master(master, new, "file_rank", ("row_in_file",))
+    _write(merged.drop("row_in_file"), out_path, mode="errorifexists")
+    audit = merge.merge_audit(master, new, "file_rank", ("row_in_file",))
+    log.info("master append from files: %s", [tuple(r) for r in audit.orderBy("file_rank").collect()])
+    return audit
+
+
 # ---------------------------------------------------------------- tagging
 
 def tech_dictionary(tag_pages: DataFrame, stop_words: DataFrame, limit: int = 200) -> DataFrame:

@@ -66,7 +66,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return na_to_null(df.select([f.name for f in schema.fields]))
 
 
-def read_aligned(spark: SparkSession, path: str, schema: T.StructType, width: int | None = None) -> DataFrame:
+def read_aligned(spark: SparkSession, path, schema: T.StructType, width: int | None = None,
+                 keep_source: bool = False) -> DataFrame:
     """Union of all CSV files under ``path`` aligned by header name, in one scan.
 
     Each file is parsed positionally as text (``width`` columns, default: the
@@ -75,7 +76,9 @@ def read_aligned(spark: SparkSession, path: str, schema: T.StructType, width: in
     and the smallest id marks its header record. The header table (one row per
     file) joins back on the file path, and every target column takes the value
     at the position of its name in that file's header, then is cast to its type.
-    Files that cannot be read are skipped and reported.
+    Files that cannot be read are skipped and reported. ``path`` is a folder
+    or a list of files; with ``keep_source`` the rows keep ``file`` (the file
+    path) and ``rid`` (increasing with the row's position in its file).
     """
     width = width or len(schema.fields) + 8
     raw_schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
@@ -91,7 +94,7 @@ def read_aligned(spark: SparkSession, path: str, schema: T.StructType, width: in
         pos = F.array_position(F.col("h"), F.lit(f.name))
         text = F.when(pos > 0, F.element_at(F.col("v"), pos.cast("int")))
         cols.append(_from_text(text, f.dataType).alias(f.name))
-    aligned = body.select(*cols)
+    aligned = body.select(*cols, *(["file", "rid"] if keep_source else []))
     _report_unread(spark, path, headers)
     return na_to_null(aligned)
 
@@ -103,7 +106,7 @@ def _from_text(text: F.Column, dtype: T.DataType) -> F.Column:
 
 def _report_unread(spark: SparkSession, path: str, headers: DataFrame) -> None:
     """Log listed files that gave no header record (unreadable, corrupt or empty)."""
-    listed = set(list_files(spark, path, recursive=True))
+    listed = set(qualify(spark, path) if isinstance(path, (list, tuple)) else list_files(spark, path, recursive=True))
     if not listed:
         return
     got = {r.file for r in headers.select("file").collect()}
@@ -111,6 +114,17 @@ def _report_unread(spark: SparkSession, path: str, headers: DataFrame) -> None:
         log.warning("skipped unreadable or empty file %s", f)
 
 
+def qualify(spark: SparkSession, paths) -> list[str]:
+    """Fully qualified forms of paths (as ``_metadata.file_path`` reports them)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for p in paths:
+        hp = jvm.org.apache.hadoop.fs.Path(p)
+        out.append(hp.getFileSystem(conf).makeQualified(hp).toString())
+    return out
+
+
 def collection_files(spark: SparkSession, files=(), folder: str | None = None) -> list[str]:
     """Input files of a merge: a folder's ``*.csv`` files (not recursive) win over a file list.
 

@@ -232,3 +232,24 @@ def test_name_variants_group_case_accents_and_spaces(spark):
     assert by_value["telefonica"].canonical == "Telefónica" and by_value["telefonica"].group_offers == 5
     assert by_value[decomposed].offers == 1 and "Tele  fónica" not in by_value
     assert "Indra" not in by_value
+
+
+def test_master_append_from_files(spark, tmp_dir):
+    from jobtide.sources import csv_files
+    master = master_rows(spark, [{"id": "a", "job_url": "u1", "title": "old", "master_seq": 1}])
+    master.write.parquet(f"{tmp_dir}/master")
+    f1 = raw_rows(spark, [{"id": "a", "job_url": "u1", "title": "new"}, {"id": "a", "job_url": "u2", "title": "x"},
+                          {"id": "a", "job_url": "u2", "title": "y"}]).select("title", "job_url", "id")
+    f2 = raw_rows(spark, [{"id": "a", "job_url": "u2", "title": "z"}, {"id": "b", "job_url": None, "title": "w"}]
+                  ).select("id", "job_url", "title", "description")
+    f1.coalesce(1).write.options(**csv_files.WRITE_OPTIONS).csv(f"{tmp_dir}/f1")
+    f2.coalesce(1).write.options(**csv_files.WRITE_OPTIONS).csv(f"{tmp_dir}/f2")
+    files = [sorted(str(p) for p in __import__("pathlib").Path(f"{tmp_dir}/{d}").glob("part-*.csv"))[0]
+             for d in ("f1", "f2")] + [f"{tmp_dir}/missing.csv"]
+    audit = jobs.append_files_to_master(spark, f"{tmp_dir}/master", f"{tmp_dir}/master_v2", files=files)
+    out = spark.read.parquet(f"{tmp_dir}/master_v2")
+    assert sorted(r.title for r in out.collect()) == ["old", "w", "x"]
+    assert sorted((r.file_rank, r.rows, r.offered, r.inserted) for r in audit.collect()) == [(0, 3, 2, 1), (1, 2, 2, 1)]
+    empty_master = jobs.append_files_to_master(spark, f"{tmp_dir}/none", f"{tmp_dir}/master_v3", files=files[:1])
+    assert spark.read.parquet(f"{tmp_dir}/master_v3").count() == 2
+    assert empty_master.count() == 1
