@@ -105,3 +105,10 @@ def salary_by_technology(df: DataFrame, amount_col: str = "min_amount",
     return x.groupBy("technology").agg(
         F.count(F.lit(1)).alias("n"), F.median(amount_col).alias("median_min"),
         F.avg(amount_col).alias("mean_min"))
+
+
+def salary_by_group(df: DataFrame, by, amount_col: str = "min_amount") -> DataFrame:
+    """Per group: postings stating an amount, its exact median and its mean."""
+    return (df.where(F.col(amount_col).isNotNull()).groupBy(*by)
+            .agg(F.count(F.lit(1)).alias("n"), F.median(amount_col).alias("median_min"),
+                 F.avg(amount_col).alias("mean_min")))

@@ -45,6 +45,17 @@ def null_sentinels(spark: SparkSession, base_dir: str) -> DataFrame:
     return null_sentinel_columns(_distinct_raw(spark, base_dir))
 
 
+def salary_by_level(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Minimum salary figures of the master per seniority level and board (zero or NaN as missing).
+
+    One row per (job_level, site) with at least one stated amount: n, exact
+    median and mean. Null levels form their own group. Yearly and hourly
+    figures are not told apart by the data.
+    """
+    m = cleaning.zero_amounts_to_null(master_postings(spark, base_dir).select("job_level", "site", "min_amount"))
+    return reports.salary_by_group(m, ("job_level", "site"))
+
+
 def zero_amounts_to_null(spark: SparkSession, base_dir: str) -> DataFrame:
     """Zero or NaN salary amounts become null."""
     raw = _distinct_raw(spark, base_dir)
