@@ -28,10 +28,16 @@ def entry_level(df: DataFrame, level: str = ENTRY_LEVEL) -> DataFrame:
 def top_k(counts: DataFrame, k: int = 10, by=(), value: str = "offers", label: str = "technology") -> DataFrame:
     """First ``k`` rows by value descending, then label ascending, with ``rank`` 1..k per group.
 
-    The filter on ``row_number`` becomes a partial WindowGroupLimit, so each task
-    forwards at most k rows per group.
+    Per group, the filter on ``row_number`` becomes a partial WindowGroupLimit,
+    so each task forwards at most k rows per group.
     """
-    w = Window.partitionBy(*by).orderBy(F.desc(value), F.asc(label))
+    order = [F.desc(value), F.asc(label)]
+    if not by:
+        # Global top-k: an ordered limit (top k per task, then merged); only k rows get ranked.
+        top = counts.orderBy(*order).limit(k)
+        ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+        return ranked.select("rank", label, value)
+    w = Window.partitionBy(*by).orderBy(*order)
     ranked = counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
     return ranked.select(*by, "rank", label, value)
 
