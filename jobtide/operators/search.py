@@ -66,3 +66,20 @@ def tag_provenance(results: DataFrame, term: str, location: str, remote: bool) -
     """Stamp a search's results with its term and location ('Remote (Spain)' for remote searches)."""
     return results.withColumns({"search_query": F.lit(term),
                                 "search_location": F.lit(REMOTE_SEARCH_LOCATION if remote else location)})
+
+
+def postings_from_searches(results: DataFrame, term_col: str = "term", location_col: str = "search_city",
+                           remote_col: str = "search_remote", error_col: str = "error") -> DataFrame:
+    """One postings table from per-search result batches.
+
+    Each result row carries its search's term, location and remote flag; rows
+    of failed searches (non-null ``error_col``) add nothing, and an empty search
+    has no rows to add. Rows are stamped with ``search_query`` and
+    ``search_location`` ('Remote (Spain)' for remote searches); the search
+    columns themselves are dropped.
+    """
+    ok = results.where(F.col(error_col).isNull()) if error_col in results.columns else results
+    stamped = ok.withColumns({
+        "search_query": F.col(term_col),
+        "search_location": F.when(F.col(remote_col), F.lit(REMOTE_SEARCH_LOCATION)).otherwise(F.col(location_col))})
+    return stamped.drop(term_col, location_col, remote_col, *([error_col] if error_col in results.columns else []))

@@ -26,7 +26,7 @@ RUN_PARTITION = "run"
 DAILY_SCHEMA = T.StructType(POSTINGS_RAW_SCHEMA.fields + [T.StructField(RUN_PARTITION, T.StringType())])
 
 
-def _write(df: DataFrame, path: str, mode: str = "overwrite", partition_by=()) -> None:
+def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=()) -> None:
     """Write Parquet; partitioned output is rebalanced on its partition columns first.
 
     The rebalance gives each partition a few well-sized files instead of one
@@ -55,13 +55,34 @@ def run_daily_ingest(raw: DataFrame, daily_path: str) -> list:
     a run again replaces only that run; an empty run writes nothing.
     """
     kept = daily_rows(raw).withColumn(RUN_PARTITION, F.date_format("run_at", "HHmmss"))
-    _write(kept, daily_path, partition_by=("scrape_date", RUN_PARTITION))
+    write_table(kept, daily_path, partition_by=("scrape_date", RUN_PARTITION))
     audit = dedup.run_audit(raw).orderBy("run_at").collect()
     for r in audit:
         log.info("run %s: %d rows, %d after url pass, %d kept", r.run_at, r.rows, r.after_url, r.after_content)
     return audit
 
 
+def run_daily_ingest_from_searches(results: DataFrame, daily_path: str, run_at, scrape_date=None) -> list:
+    """The collection job: search result batches of one run into the daily table.
+
+    Failed searches add nothing; rows get their search provenance, the run's
+    time and day, and ``seq`` in collection order (search number, then the
+    result's position); then the per-run dedup appends the run. Numbering uses
+    one ordered window over the run, which is bounded by the search grid: at
+    most searches x boards x results per search rows (36 x 3 x 40 by default).
+    """
+    from pyspark.sql import Window
+    from jobtide.operators.search import postings_from_searches
+    rows = postings_from_searches(results)
+    seq = F.row_number().over(Window.orderBy("search_no", "position")).cast("bigint")
+    run = rows.withColumns({"run_at": F.lit(run_at).cast("timestamp_ntz"),
+                            "scrape_date": F.lit(scrape_date or run_at.date()), "seq": seq})
+    for f in POSTINGS_RAW_SCHEMA.fields:
+        if f.name not in run.columns:
+            run = run.withColumn(f.name, F.lit(None).cast(f.dataType))
+    return run_daily_ingest(run.select(*[f.name for f in POSTINGS_RAW_SCHEMA.fields]), daily_path)
+
+
 def read_daily(spark: SparkSession, daily_path: str) -> DataFrame:
     return spark.read.schema(DAILY_SCHEMA).parquet(daily_path)
 
@@ -101,7 +122,7 @@ def compact_month(spark: SparkSession, daily_path: str, monthly_path: str, as_of
         return MonthlyResult(key, final, False)
     out = (dedup.dedup_cascade(month.drop(RUN_PARTITION))
            .withColumns({"month": F.lit(key), "is_final": F.lit(final)}))
-    _write(out, monthly_path, partition_by=("month", "is_final"))
+    write_table(out, monthly_path, partition_by=("month", "is_final"))
     days = [r.scrape_date for r in month.select("scrape_date").distinct().collect()]
     parts = [f"{daily_path}/scrape_date={d.isoformat()}" for d in sorted(days)] if final else []
     return MonthlyResult(key, final, True, parts)
@@ -122,7 +143,7 @@ def append_to_master(master: DataFrame, new: DataFrame, out_path: str, file_col:
     ``out_path`` must be a new folder: the master being read is never overwritten.
     """
     merged = merge.merge_into_master(master, new, file_col)
-    _write(merged, out_path, mode="errorifexists")
+    write_table(merged, out_path, mode="errorifexists")
     # Inserted rows are the new version's rows that came from files; only the
     # in-file counts need the new data again.
     spark = master.sparkSession
@@ -173,7 +194,7 @@ def append_files_to_master(spark: SparkSession, master_path: str, out_path: str,
     master = read_or_empty(spark, master_path, MASTER_SCHEMA)
     new = read_collection_files(spark, files, folder)
     merged = merge.merge_into_master(master, new, "file_rank", ("row_in_file",))
-    _write(merged.drop("row_in_file"), out_path, mode="errorifexists")
+    write_table(merged.drop("row_in_file"), out_path, mode="errorifexists")
     audit = merge.merge_audit(master, new, "file_rank", ("row_in_file",))
     log.info("master append from files: %s", [tuple(r) for r in audit.orderBy("file_rank").collect()])
     return audit
@@ -196,7 +217,7 @@ def tag_postings(postings: DataFrame, dictionary: DataFrame, row_key: str = "mas
 def run_tag_postings(master: DataFrame, tag_pages: DataFrame, stop_words: DataFrame, out_path: str,
                      limit: int = 200) -> None:
     """Build the dictionary once and write the tagged master."""
-    _write(tag_postings(master, tech_dictionary(tag_pages, stop_words, limit)), out_path)
+    write_table(tag_postings(master, tech_dictionary(tag_pages, stop_words, limit)), out_path)
 
 
 # ---------------------------------------------------------------- geo cache
@@ -204,7 +225,7 @@ def run_tag_postings(master: DataFrame, tag_pages: DataFrame, stop_words: DataFr
 def run_geo_refresh(postings: DataFrame, cache: DataFrame, gazetteer: DataFrame, out_path: str,
                     location_col: str = "location") -> None:
     """Write the grown cache as a new version (also when every new entry is an error)."""
-    _write(geo.refresh(postings, cache, gazetteer, location_col), out_path)
+    write_table(geo.refresh(postings, cache, gazetteer, location_col), out_path)
 
 
 def read_cache(spark: SparkSession, path: str) -> DataFrame:
@@ -251,7 +272,7 @@ def run_training_table(tagged: DataFrame, cache: DataFrame, gazetteer: DataFrame
     tiered = encoding.company_tiers(coded, "company", "company_tier").drop("company")
     placed = geo.enrich(tiered, read_cache(spark, cache_out), "location")
     out = placed.select(*[c for c in TRAINING_ORDER if c in placed.columns])
-    _write(out, table_out)
+    write_table(out, table_out)
     return TrainingResult(dropped, cache_out, table_out)
 
 

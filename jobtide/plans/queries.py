@@ -397,7 +397,7 @@ def geo_cache_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     m, cache, gaz = _geo_inputs(spark, base_dir)
     scratch = Scratch(spark, "geo_cache_upsert")
     out = scratch.path("cache_v1")
-    jobs._write(geo.upsert(cache, geo.resolve(geo.cache_misses(m, cache), gaz)), out)
+    jobs.write_table(geo.upsert(cache, geo.resolve(geo.cache_misses(m, cache), gaz)), out)
     return jobs.read_cache(spark, out)
 
 

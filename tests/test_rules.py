@@ -253,3 +253,21 @@ def test_master_append_from_files(spark, tmp_dir):
     empty_master = jobs.append_files_to_master(spark, f"{tmp_dir}/none", f"{tmp_dir}/master_v3", files=files[:1])
     assert spark.read.parquet(f"{tmp_dir}/master_v3").count() == 2
     assert empty_master.count() == 1
+
+
+def test_daily_ingest_from_search_results(spark, tmp_dir):
+    import datetime as dt
+    # made-up search results of one run: a city search, a remote search and a failed one
+    res = spark.createDataFrame([
+        (1, 1, "Data Engineer", "Madrid", False, None, "linkedin", "u1", "Data Engineer", "A", "Madrid, MD"),
+        (1, 2, "Data Engineer", "Madrid", False, None, "linkedin", "u1", "Data Engineer", "A", "Madrid, MD"),
+        (31, 1, "Data Engineer", "Spain", True, None, "indeed", "u2", "Data Engineer", "B", "Remote"),
+        (32, 1, "Data Analyst", "Spain", True, "HTTP 429", "indeed", "u3", "Data Analyst", "C", "Remote")],
+        "search_no int, position int, term string, search_city string, search_remote boolean, error string, "
+        "site string, job_url string, title string, company string, location string")
+    run_at = dt.datetime(2026, 3, 2, 5, 1)
+    audit = jobs.run_daily_ingest_from_searches(res, f"{tmp_dir}/daily", run_at)
+    out = jobs.read_daily(spark, f"{tmp_dir}/daily").orderBy("seq").collect()
+    assert [(r.job_url, r.search_query, r.search_location, r.seq) for r in out] == [
+        ("u1", "Data Engineer", "Madrid", 1), ("u2", "Data Engineer", "Remote (Spain)", 3)]
+    assert [(a.rows, a.after_content) for a in audit] == [(3, 2)]
