@@ -26,7 +26,10 @@ def cache_misses(postings: DataFrame, cache: DataFrame, location_col: str = "loc
     """Distinct non-null location texts of the postings that the cache does not hold."""
     locs = (postings.select(F.col(location_col).alias("location"))
             .where(F.col("location").isNotNull()).distinct())
-    return locs.join(cache.select("location"), "location", "left_anti")
+    # Only cache entries for these locations matter; the semi join lets the
+    # (small) distinct locations be broadcast against the growing cache.
+    known = cache.select("location").join(locs, "location", "left_semi")
+    return locs.join(known, "location", "left_anti")
 
 
 def answers_country_city(gazetteer: DataFrame) -> DataFrame:

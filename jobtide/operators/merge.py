@@ -45,8 +45,14 @@ def inserted_rows(master: DataFrame, new: DataFrame, file_col: str = "run_at",
     if not key:
         return offered
     firsts = keep_first(offered, key, order or (file_col, *within_order))
+    # The master is large and a run's new keys are few: first keep only master
+    # keys that collide with new ones (a semi join whose small side adaptive
+    # execution can broadcast, so the master is scanned once and not shuffled),
+    # then drop the colliding new rows.
     mkeys = master.select(*key)
-    return firsts.join(mkeys, _null_safe_on(firsts, mkeys, key), "left_anti")
+    fkeys = firsts.select(*key)
+    present = mkeys.join(fkeys, _null_safe_on(mkeys, fkeys, key), "left_semi")
+    return firsts.join(present, _null_safe_on(firsts, present, key), "left_anti")
 
 
 def merge_into_master(master: DataFrame, new: DataFrame, file_col: str = "run_at",
