@@ -535,6 +535,13 @@ def stream_daily_site_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_stream.summed(h.read_aggregate(spark, "site"), ["scrape_date", "site"], "kept")
 
 
+def stream_monthly_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly tables kept by the daily stream: final for closed months, provisional for the newest."""
+    scratch = Scratch(spark, "stream_monthly_compaction")
+    h = daily_stream.stream_daily_ingest(_posting_stream(spark, base_dir), scratch.path("state"), monthly=True)
+    return h.read_monthly(spark).select(*POSTINGS_RAW_COLUMNS, "month", "is_final")
+
+
 def stream_master_append(spark: SparkSession, base_dir: str) -> DataFrame:
     """Master grown by the arriving collection files."""
     scratch = Scratch(spark, "stream_master_append")

@@ -57,10 +57,11 @@ def _overwrite(df: DataFrame, path: str, partition_by) -> None:
 class DailyIngestStream:
     """foreachBatch handler maintaining the daily table (and optional per-run aggregates)."""
 
-    def __init__(self, root: str, aggregates: dict[str, RunAggregate] | None = None):
+    def __init__(self, root: str, aggregates: dict[str, RunAggregate] | None = None, monthly: bool = False):
         self.root = root
         self.staging = f"{root}/staging"
         self.daily = f"{root}/daily"
+        self.monthly = f"{root}/monthly" if monthly else None
         self.aggregates = aggregates or {}
 
     def aggregate_path(self, name: str) -> str:
@@ -86,6 +87,45 @@ class DailyIngestStream:
             fresh = self.read_daily(spark).where(_runs_filter(touched))
             for name, fn in self.aggregates.items():
                 _overwrite(fn(fresh), self.aggregate_path(name), PART)
+        if self.monthly:
+            self._compact_months(spark, {(d.year, d.month) for d, _ in touched})
+
+    def _compact_months(self, spark: SparkSession, touched_months) -> None:
+        """Re-derive the monthly table for touched months; months before the newest are final.
+
+        A month turns final once a later month's data has arrived; months that
+        turned final in this batch get their final version even if untouched.
+        """
+        from jobtide.operators.dedup import dedup_cascade
+        from jobtide.session import path_exists
+        daily = self.read_daily(spark)
+        latest = daily.agg(F.max("scrape_date")).first()[0]
+        newest = (latest.year, latest.month)
+        months = set(touched_months)
+        for y, m in self._months_present(spark):
+            key = f"{m:02d}-{y}"
+            if (y, m) < newest and not path_exists(spark, f"{self.monthly}/month={key}/is_final=true"):
+                months.add((y, m))
+        if not months:
+            return
+        # All months in one plan: a partition filter on the months, the cascade scoped by month.
+        ym = F.year("scrape_date") * 100 + F.month("scrape_date")
+        rows = daily.where(ym.isin(*[y * 100 + m for y, m in months])).drop(RUN)
+        rows = rows.withColumns({"month": F.date_format("scrape_date", "MM-yyyy"),
+                                 "is_final": ym < F.lit(newest[0] * 100 + newest[1])})
+        _overwrite(dedup_cascade(rows, scope=("month",)), self.monthly, ("month", "is_final"))
+
+    def _months_present(self, spark: SparkSession):
+        return [(r.y, r.m) for r in self.read_daily(spark).select(
+            F.year("scrape_date").alias("y"), F.month("scrape_date").alias("m")).distinct().collect()]
+
+    def read_monthly(self, spark: SparkSession) -> DataFrame:
+        """The current monthly table: the final version of closed months, else the provisional one."""
+        schema = T.StructType(POSTINGS_RAW_SCHEMA.fields + [T.StructField("month", T.StringType()),
+                                                            T.StructField("is_final", T.BooleanType())])
+        m = spark.read.schema(schema).parquet(self.monthly)
+        finals = m.where("is_final").select("month").distinct()
+        return m.where("is_final").unionByName(m.where(~F.col("is_final")).join(finals, "month", "left_anti"))
 
     def read_staging(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(STAGING_SCHEMA).parquet(self.staging)
@@ -97,10 +137,10 @@ class DailyIngestStream:
         return spark.read.parquet(self.aggregate_path(name))
 
 
-def stream_daily_ingest(stream: DataFrame, root: str, aggregates: dict[str, RunAggregate] | None = None
-                        ) -> DailyIngestStream:
+def stream_daily_ingest(stream: DataFrame, root: str, aggregates: dict[str, RunAggregate] | None = None,
+                        monthly: bool = False) -> DailyIngestStream:
     """Run the daily-ingest stream over everything available; returns the handler (for reading)."""
-    handler = DailyIngestStream(root, aggregates)
+    handler = DailyIngestStream(root, aggregates, monthly)
     run_available(stream, handler, f"{root}/checkpoint")
     return handler
 

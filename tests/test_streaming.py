@@ -145,3 +145,18 @@ def test_geo_fill_stream_equals_refresh(spark, data_dir, tmp_dir):
     expected = geo.refresh(postings_raw(spark, base), cache, gaz)
     assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in expected.collect())
     assert out.groupBy("location").count().where("count > 1").count() == 0
+
+
+def test_monthly_stream_equals_batch_compaction(spark, data_dir, tmp_dir):
+    landing, root = f"{tmp_dir}/landing", f"{tmp_dir}/state"
+    paths = _landing_files(data_dir, landing, groups=4)
+    _release(paths, 2)
+    ds.stream_daily_ingest(_stream(spark, landing), root, monthly=True)
+    _release(paths, len(paths))
+    h = ds.stream_daily_ingest(_stream(spark, landing), root, monthly=True)
+    got = {(r.seq, r.month, r.is_final) for r in h.read_monthly(spark).collect()}
+    raw = postings_raw(spark, f"{data_dir}/sf0.001")
+    kept = dedup.dedup_daily_then_monthly(raw)
+    newest = raw.agg(F.max(F.date_format("scrape_date", "yyyy-MM"))).first()[0]
+    want = {(r.seq, f"{r.month[5:]}-{r.month[:4]}", r.month < newest) for r in kept.collect()}
+    assert got == want
