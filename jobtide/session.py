@@ -22,6 +22,22 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for large clusters (~100 TB of postings). Shuffles start from many
+# partitions and adaptive execution coalesces them to about the advisory size,
+# so a task's share fits in executor memory without spilling much; scans split
+# files into 256 MB pieces; a partition 5x the median and over 512 MB counts as
+# skewed and is split in joins and rebalanced writes.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def build_session(app_name: str = "jobtide", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs rely on.
