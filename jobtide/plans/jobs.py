@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from jobtide.functions.cleaning import null_sentinel_columns, parse_posting_date, zero_amounts_to_null
 from jobtide.operators import dedup, encoding, geo, merge, profiling, reports, tagging
-from jobtide.schemas import GEO_CACHE_SCHEMA, MASTER_COLUMNS, POSTINGS_RAW_COLUMNS, POSTINGS_RAW_SCHEMA
+from jobtide.schemas import GEO_CACHE_SCHEMA, POSTINGS_RAW_SCHEMA
 from jobtide.sources.tag_pages import tag_dictionary_pages
 
 log = logging.getLogger(__name__)

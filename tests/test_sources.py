@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from jobtide.functions.text import list_to_text, text_to_list
 from jobtide.schemas import POSTINGS_RAW_COLUMNS, POSTINGS_RAW_SCHEMA
 from jobtide.sources import csv_files, geo_cache_json
-from tests.helpers import RUN1, RUN2, raw_rows
+from tests.helpers import RUN2, raw_rows
 
 TRICKY = 'línea 1\nlínea "2" con ""comillas"", \\barra\\ y, comas  \n  🚀 café '
 

@@ -5,7 +5,6 @@ import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from jobtide.operators import dedup, geo, merge, reports, tagging
