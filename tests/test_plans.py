@@ -47,3 +47,13 @@ def test_tagging_reads_only_needed_columns(spark, data_dir):
     plan = _plan(queries.tech_counts(spark, f"{data_dir}/sf0.001"))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "master_postings" in line][0]
     assert "description" in scan and "company_url" not in scan and "title" not in scan
+
+
+def test_merge_reads_only_master_keys_for_the_collision_check(spark, data_dir):
+    from jobtide.operators import merge
+    from jobtide.sources.tables import master_postings
+    base = f"{data_dir}/sf0.001"
+    plan = _plan(merge.inserted_rows(master_postings(spark, base), postings_raw(spark, base)))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "master_postings" in line]
+    assert scans and all("ReadSchema: struct<id:string,job_url:string>" in s for s in scans)
+    assert "LeftSemi" in plan and "LeftAnti" in plan
