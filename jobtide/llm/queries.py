@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.llm import simhash, token_counts
+from jobtide.llm import mixing, simhash, token_counts
 from jobtide.sources.tables import read_table
 
 #: Longest text, in tokens, that training sequences hold.
@@ -30,3 +30,9 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     counts = token_counts.token_counts(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
     return counts.select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens",
                          (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix all sources by weight to one and a half times their words, repeating no document more than twice."""
+    return mixing.mix(read_table(spark, folder, "documents")).select(
+        F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
