@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.llm import mixing, simhash, token_counts
+from jobtide.llm import mixing, simhash, token_counts, warc
+from jobtide.llm.common import written
+from jobtide.session import Scratch
 from jobtide.sources.tables import read_table
 
 #: Longest text, in tokens, that training sequences hold.
@@ -36,3 +38,19 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Mix all sources by weight to one and a half times their words, repeating no document more than twice."""
     return mixing.mix(read_table(spark, folder, "documents")).select(
         F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages as WARC files, read the files back and list what each record holds."""
+    scratch = Scratch(spark, "archive")
+    warc.write_archives(read_table(spark, folder, "pages"), scratch.path("files"))
+    page = "CAST(substring_index({}, ':', -1) AS BIGINT)"
+    read = written(warc.read_archives(spark, scratch.path("files")).select(
+        F.expr(page.format("record_id")).alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"), "record_type", F.expr(page.format("refers_to")).alias("refers_to")),
+        scratch, "records").distinct()
+    stored = read.where("record_type = 'response'").select(
+        F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("b"), F.col("payload_digest").alias("d"))
+    return read.join(stored, "refers_to", "left").select(
+        "page_id", F.coalesce("payload_bytes", "b").alias("payload_bytes"),
+        F.coalesce("payload_digest", "d").alias("payload_digest"), "record_type", "refers_to")
