@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.llm import mixing, simhash, token_counts, warc
+from jobtide.llm import decontamination, mixing, simhash, token_counts, warc
 from jobtide.llm.common import written
 from jobtide.session import Scratch
 from jobtide.sources.tables import read_table
@@ -54,3 +54,9 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     return read.join(stored, "refers_to", "left").select(
         "page_id", F.coalesce("payload_bytes", "b").alias("payload_bytes"),
         F.coalesce("payload_digest", "d").alias("payload_digest"), "record_type", "refers_to")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Find benchmark items inside documents, so that no model trains on what it is tested with."""
+    found = decontamination.leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.withColumnRenamed("id", "doc_id")
