@@ -73,7 +73,7 @@ def hashed(texts: DataFrame, bins_a_shingle: float | None = None) -> DataFrame:
     return texts.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, n bigint, hash bigint")
 
 
-@F.udf(ArrayType(DoubleType()))
+@F.udf(returnType=ArrayType(DoubleType()), useArrow=False)
 def containments(text: bytes, items: list[bytes]) -> list[float]:
     """The share of each item's distinct shingles that the text has."""
     own = set(shingles(text))

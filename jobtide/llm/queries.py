@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.llm import decontamination, mixing, simhash, token_counts, warc
+from jobtide.llm import decontamination, line_templates, mixing, simhash, token_counts, warc
 from jobtide.llm.common import written
 from jobtide.session import Scratch
 from jobtide.sources.tables import read_table
@@ -60,3 +60,12 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Find benchmark items inside documents, so that no model trains on what it is tested with."""
     found = decontamination.leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
     return found.withColumnRenamed("id", "doc_id")
+
+
+def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """Drop lines whose template recurs across documents, such as licence notes and navigation."""
+    docs = read_table(spark, folder, "documents")
+    cleaned = line_templates.drop_lines(docs.select("doc_id", "text", F.size(F.split("text", "\n")).alias("n_lines")),
+                                        line_templates.recurring_lines(docs))
+    left = F.when(F.col("text") == "", 0).otherwise(F.size(F.split("text", "\n")))
+    return cleaned.select("doc_id", "text", "n_lines", left.alias("n_kept"))
