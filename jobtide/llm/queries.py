@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.llm import decontamination, line_templates, mixing, simhash, token_counts, warc
+from jobtide.llm import decontamination, line_templates, mixing, quality_rules, simhash, token_counts, warc
 from jobtide.llm.common import written
 from jobtide.session import Scratch
 from jobtide.sources.tables import read_table
@@ -69,3 +69,12 @@ def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame
                                         line_templates.recurring_lines(docs))
     left = F.when(F.col("text") == "", 0).otherwise(F.size(F.split("text", "\n")))
     return cleaned.select("doc_id", "text", "n_lines", left.alias("n_kept"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality with rules learnt from two thirds of the ids; the last third is held out."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = quality_rules.learn(docs, labels.where(~held_out))
+    return quality_rules.scored(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
