@@ -15,35 +15,65 @@ documents don't, and a template recurs if it has many different marks.
 
 from __future__ import annotations
 
+import heapq
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from jobtide.llm.common import written
-from jobtide.llm.fingerprints import shingle_hashes
+from jobtide.llm.common import chunks, id_and_bytes, written
 from jobtide.session import Scratch
 
 LEADING_WORDS = 3
+SHINGLE_WORDS = 5
 FIELD = "<*>"
+NO_MARK = 2 ** 63 - 1
+DIGIT = re.compile(r"\d")
 
 
-def _words(line: Column) -> Column:
-    words = F.filter(F.split(line, r"\s+"), lambda w: w != "")
-    return F.transform(words, lambda w: F.when(w.rlike(r"\p{N}"), F.lit(FIELD)).otherwise(w))
+def digest(text: str) -> int:
+    """A hash as a positive 63-bit number."""
+    return xxhash.xxh64_intdigest(text) >> 1
+
+
+def line_marks(text: str, min_words: int) -> Iterator[tuple[int, str, int, int | None]]:
+    """Number, text, branch and mark of every line of at least ``min_words`` words."""
+    lines = [(i, line, line.split()) for i, line in enumerate(text.split("\n"))]
+    least = [min(digest(" ".join(words[j:j + SHINGLE_WORDS])) for j in range(max(1, len(words) - SHINGLE_WORDS + 1))) if words else NO_MARK
+             for _, _, words in lines]
+    lowest = sorted(set(heapq.nsmallest(2, set(least))))
+    for (i, line, words), own in zip(lines, least, strict=True):
+        if len(words) >= min_words:
+            lead = [FIELD if DIGIT.search(w) else w for w in words[:LEADING_WORDS]]
+            others = [m for m in lowest if m not in (own, NO_MARK)]
+            yield i, line, digest(" ".join([str(len(words)), *lead])), others[0] if others else None
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
-    """``id, line_no, words, branch, mark``: one row per line of at least ``min_words`` words."""
-    lines = F.split(F.coalesce(F.col(text_col).cast("string"), F.lit("")), "\n")
-    marked = docs.select(F.col(id_col).alias("id"), F.transform(lines, lambda x: F.struct(
-        x.alias("line"), F.array_min(shingle_hashes(x)).alias("least"))).alias("lines"))
-    lowest = F.slice(F.sort_array(F.array_distinct(F.transform("lines", lambda x: x["least"]))), 1, 2)
-    return (marked.withColumn("lowest", lowest).select("id", "lowest", F.posexplode("lines").alias("line_no", "x"))
-            .select("id", "line_no", _words(F.col("x.line")).alias("words"),
-                    F.when(F.col("x.least") == F.col("lowest")[0], F.get("lowest", F.lit(1)))
-                    .otherwise(F.col("lowest")[0]).alias("mark"))
-            .where(F.size("words") >= min_words)
-            .withColumn("branch", F.xxhash64(F.size("words"), F.slice("words", 1, LEADING_WORDS))))
+    """``id, line_no, line, branch, mark``: one row per line of at least ``min_words`` words."""
+    texts = id_and_bytes(docs, id_col, text_col)
+    id_type = texts.schema["id"].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, part in chunks(batch):
+                rows = [(first + k, *line) for k, text in enumerate(part)
+                        for line in line_marks(text.decode("utf-8", "replace"), min_words)]
+                at, number, line, branch, mark = zip(*rows, strict=True) if rows else [()] * 5
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(at, pa.int64())), pa.array(number, pa.int32()), pa.array(line, pa.string()),
+                     pa.array(branch, pa.int64()), pa.array(mark, pa.int64())], ["id", "line_no", "line", "branch", "mark"])
+
+    return texts.mapInArrow(run, f"id {id_type}, line_no int, line string, branch bigint, mark bigint")
+
+
+def _words(line: Column) -> Column:
+    words = F.filter(F.split(line, r"\s+"), lambda w: w != "")
+    return F.transform(words, lambda w: F.when(w.rlike(r"\p{N}"), F.lit(FIELD)).otherwise(w))
 
 
 def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = 5,
@@ -59,9 +89,11 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     scratch = Scratch(docs.sparkSession, "line-templates")
     lines = written(_lines(docs, id_col, text_col, min_words), scratch, "lines")
-    busy = (lines.groupBy("branch").agg(F.countDistinct("mark").alias("marks"))
-            .where(F.col("marks") >= min_docs).select("branch"))
-    lines = written(lines.join(busy, "branch"), scratch, "busy")
+    # Written out, the few busy branches have a known size, and Spark sends them to the lines if it is small.
+    busy = written(lines.groupBy("branch").agg(F.countDistinct("mark").alias("marks"))
+                   .where(F.col("marks") >= min_docs).select("branch"), scratch, "branches")
+    lines = written(lines.join(busy, "branch").select("id", "line_no", "branch", "mark", _words(F.col("line")).alias("words")),
+                    scratch, "busy")
 
     texts = lines.select("branch", "words", "mark").distinct()
     placed = texts.select("branch", "words", "mark", F.posexplode("words").alias("place", "word"))

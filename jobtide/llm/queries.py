@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.llm import decontamination, line_templates, mixing, quality_rules, simhash, token_counts, warc
+from jobtide.llm import decontamination, line_templates, mixing, quality_rules, simhash, subword_lattice, token_counts, warc
 from jobtide.llm.common import written
 from jobtide.session import Scratch
 from jobtide.sources.tables import read_table
@@ -78,3 +78,12 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = quality_rules.learn(docs, labels.where(~held_out))
     return quality_rules.scored(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a language model learnt from six sevenths of the ids; the last seventh is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scores = subword_lattice.score(read_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"),
+                                   trained=~held_out, group=F.col("lang"))
+    return scores.select(F.col("id").alias("doc_id"), (~F.col("trained")).alias("held_out"),
+                         *[c for c in scores.columns if c not in ("id", "trained")])

@@ -1,13 +1,16 @@
 """Language-model scores from a subword lattice.
 
-A text is drawn piece by piece from a subword vocabulary until an end is drawn.
-Its probability sums over all ways to cut it into pieces, not only the best one.
-Pieces never reach over a word's start, so the sum factors over words and each
-distinct word of the corpus is solved once, by a forward recursion in log space
-over its lattice of pieces.
+A word is drawn piece by piece from a subword vocabulary. Its probability sums
+over all ways to cut it into pieces, not only the best one. Pieces never reach
+over a word's start, so each distinct word of the corpus is solved once, by a
+forward recursion in log space over its lattice of pieces.
 
 The pieces come from an existing vocabulary, whose scores are the starting
-weights; expected piece counts over all training words then refit them.
+weights; expected piece counts over all distinct training words refit them. A
+word that the training texts hold is also a piece of its own: absolute
+discounting takes a little from each such word and leaves it to the lattice.
+Words are counted for each group of texts (languages, say), and a text's
+probability sums over the groups it may belong to.
 """
 
 from __future__ import annotations
@@ -121,28 +124,33 @@ def vocabulary(model_file: str) -> tuple[list[bytes], np.ndarray]:
     return list(held), weights - np.logaddexp.reduce(weights)
 
 
-def _word_counts(texts: DataFrame) -> DataFrame:
-    """``word, n, c``: occurrences of each word in all and in training texts; the empty word stands for a text's end."""
+def _word_counts(texts: DataFrame, groups: int) -> DataFrame:
+    """``word, n, c0, c1, ...``: occurrences in all texts and in each group's training texts.
+
+    The empty word stands for a text's end.
+    """
+    names = ["word", "n", *[f"c{i}" for i in range(groups)]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(seen: Counter, learnt: Counter) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(list(seen), pa.binary()), pa.array(list(seen.values()), pa.int64()),
-                                               pa.array([learnt[w] for w in seen], pa.int64())], ["word", "n", "c"])
+        def rows(seen: Counter, learnt: list[Counter]) -> pa.RecordBatch:
+            counts = [list(seen.values()), *[[c[w] for w in seen] for c in learnt]]
+            return pa.RecordBatch.from_arrays([pa.array(list(seen), pa.binary()), *[pa.array(c, pa.int64()) for c in counts]],
+                                              names)
 
         for batch in batches:
-            seen, learnt = Counter(), Counter()
-            for text, trained in zip(batch.column("text"), batch.column("trained").to_pylist(), strict=True):
+            seen, learnt = Counter(), [Counter() for _ in range(groups)]
+            for text, group in zip(batch.column("text"), batch.column("group").to_pylist(), strict=True):
                 words = [*text.as_py().lower().split(), b""]
                 seen.update(words)
-                if trained:
-                    learnt.update(words)
-                if len(seen) > 500_000:
+                if group is not None:
+                    learnt[group].update(words)
+                if len(seen) > 400_000:
                     yield rows(seen, learnt)
-                    seen, learnt = Counter(), Counter()
+                    seen, learnt = Counter(), [Counter() for _ in range(groups)]
             yield rows(seen, learnt)
 
-    return texts.mapInArrow(run, "word binary, n bigint, c bigint").groupBy("word").agg(
-        F.sum("n").alias("n"), F.sum("c").alias("c"))
+    schema = "word binary, " + ", ".join(f"{c} bigint" for c in names[1:])
+    return texts.select("group", "text").mapInArrow(run, schema).groupBy("word").agg(*[F.sum(c).alias(c) for c in names[1:]])
 
 
 def _pieces_of(words: list[bytes]) -> Iterator[slice]:
@@ -157,98 +165,136 @@ def _pieces_of(words: list[bytes]) -> Iterator[slice]:
         yield slice(first, len(words))
 
 
-def fit(words: DataFrame, ends: int, pieces: list[bytes], weights: np.ndarray, rounds: int = ROUNDS) -> np.ndarray:
-    """Log weights of the pieces, and of the end as last item, from ``word, c``: each round counts all words' pieces."""
+def fit(words: DataFrame, pieces: list[bytes], weights: np.ndarray, rounds: int = ROUNDS) -> np.ndarray:
+    """Log weights of the pieces after counting the pieces expected in all of ``word``, once a round."""
     spark = words.sparkSession
     for _ in range(rounds):
-        shared = spark.sparkContext.broadcast((pieces, weights[:len(pieces)]))
+        shared = spark.sparkContext.broadcast((pieces, weights))
 
         def expect(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             lattice, total = Lattice(*shared.value), np.zeros(len(shared.value[0]))
             for batch in batches:
-                found, counts = batch.column(0).to_pylist(), batch.column(1).to_numpy()
+                found = batch.column(0).to_pylist()
                 for part in _pieces_of(found):
-                    total += lattice.solve(found[part], counts[part])[1]
+                    total += lattice.solve(found[part], np.ones(part.stop - part.start))[1]
             used = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["piece", "n"])
 
-        counts = np.full(len(pieces) + 1, PRIOR)
-        counts[-1] += ends
+        counts = np.full(len(pieces), PRIOR)
         for piece, n in words.mapInArrow(expect, "piece bigint, n double").groupBy("piece").agg(F.sum("n")).collect():
             counts[piece] += n
         weights = np.log(counts / counts.sum())
     return weights
 
 
-def score(docs: DataFrame, model_file: str, trained: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def word_scores(counts: np.ndarray, lattice: np.ndarray, discount: float, tokens: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """Log probability of words in each group.
+
+    ``counts`` has a row per word and a column per group; ``tokens`` and
+    ``kinds`` count all and distinct tokens of each group, then of all groups
+    together. What discounting takes from a group's words goes to the words of
+    all groups, and what it takes from those to the ``lattice`` probabilities.
+    """
+    def discounted(c: np.ndarray, i: int, rest: np.ndarray) -> np.ndarray:
+        return (np.maximum(c - discount, 0) + (discount * kinds[i] + 0.5) * rest) / (tokens[i] + 0.5)
+
+    everywhere = discounted(counts.sum(axis=1), -1, lattice)
+    return np.log(np.stack([discounted(counts[:, i], i, everywhere) for i in range(counts.shape[1])], axis=1))
+
+
+def score(docs: DataFrame, model_file: str, trained: Column, group: Column | None = None, id_col: str = "doc_id",
+          text_col: str = "text", most_groups: int = 8) -> DataFrame:
     """``id, trained, n_tokens, n_known, train_tokens, base_score, score`` for every row.
 
-    ``trained`` marks the rows to learn from. A-Z are lower-cased; tokens are
+    ``trained`` marks the rows to learn from and ``group`` their group; the
+    groups beyond the ``most_groups`` largest, and null, are one. Only training
+    rows' groups are looked at. A-Z are lower-cased; tokens are
     the words between ASCII white space and one end per text. ``score`` is the
-    lattice model's log10 probability of the text, ``base_score`` that of single
-    words with one added to every count. Null and empty texts are just an end.
-    Other columns are ignored, repeated rows each get a row. ``model_file`` is read on the
-    driver; what is sent to the workers is bounded by its size and by ``FREQUENT``.
+    model's log10 probability of the text, ``base_score`` that of single words
+    with one added to every count. Null and empty texts are just an end. Other
+    columns are ignored, repeated rows each get a row. ``model_file`` is read on
+    the driver; what is sent to the workers is bounded by its size and by
+    ``FREQUENT``.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "subword-lattice")
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(trained, F.lit(False)).alias("trained"),
+                        (F.lit(None) if group is None else group).cast("string").alias("name"),
                         F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary").alias("text"))
-    words = written(_word_counts(texts), scratch, "words")
-    seen, tokens, kinds, ends = words.agg(
-        F.sum("n"), F.coalesce(F.sum("c"), F.lit(0)), F.count(F.when(F.col("c") > 0, 1)),
-        F.coalesce(F.sum(F.when(F.col("word") == b"", F.col("c"))), F.lit(0))).first()
+    sizes = (texts.where("trained").groupBy("name").agg(F.count(F.lit(1)).alias("n"))
+             .orderBy(F.col("name").isNull(), F.col("n").desc(), "name").limit(most_groups).collect())
+    known = [r["name"] for r in sizes if r["name"] is not None]
+    number = F.lit(len(known))
+    for i, name in enumerate(known):
+        number = F.when(F.col("name") == name, i).otherwise(number)
+    groups = [f"c{i}" for i in range(len(known) + 1)]
+    words = written(_word_counts(texts.withColumn("group", F.when(F.col("trained"), number)), len(groups)), scratch, "words")
+    total = sum((F.col(c) for c in groups), F.lit(0))
+    is_end = F.col("word") == F.lit(b"")
+    stats = words.withColumn("c", total).agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(total == 1, 1)), F.count(F.when(total == 2, 1)),
+        *[f for c in [*groups, "c"] for f in (F.coalesce(F.sum(c), F.lit(0)), F.count(F.when(F.col(c) > 0, 1)),
+                                              F.coalesce(F.sum(F.when(is_end, F.col(c))), F.lit(0)))]).first()
+    seen, once, twice, *rest = stats
+    tokens, kinds, ends = (np.array(rest[i::3], float) for i in range(3))
+    discount = (once + 1) / (once + 2 * twice + 2)
+    prior = np.log((ends[:-1] + 1e-3) / (ends[:-1] + 1e-3).sum())
+
     pieces, weights = vocabulary(model_file)
-    weights = fit(words.where("c > 0 AND word != X''").select("word", "c"), ends, pieces, weights)
+    weights = fit(words.where((total > 0) & ~is_end).select("word"), pieces, weights)
     shared = spark.sparkContext.broadcast((pieces, weights))
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, weights = shared.value
-        lattice = Lattice(pieces, weights[:-1])
+        lattice = Lattice(*shared.value)
         for batch in batches:
-            found = batch.column(0).to_pylist()
-            solved = np.concatenate([lattice.solve(found[part])[0] for part in _pieces_of(found)] or [np.zeros(0)])
-            solved[[w == b"" for w in found]] = weights[-1]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(solved / LN10)], [*batch.schema.names, "score"])
-
-    base = F.log10((F.col("c") + 1) / F.lit(float(tokens + kinds + 1)))
-    scored = written(words.mapInArrow(solve, "word binary, n bigint, c bigint, score double")
-                     .select("word", "n", (F.col("c") > 0).cast("long").alias("known"), base.alias("base"), "score"),
+            found = batch.column("word").to_pylist()
+            # Half of what the lattice gets is for the end, which no piece spells.
+            solved = np.exp(np.concatenate([lattice.solve(found[part])[0] for part in _pieces_of(found)] or [np.zeros(0)]))
+            solved = np.where([w == b"" for w in found], 0.5, np.maximum(solved, 1e-300) / 2)
+            counts = np.stack([batch.column(c).to_numpy() for c in groups], axis=1)
+            values = word_scores(counts, solved, discount, tokens, kinds)
+            c = counts.sum(axis=1)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("word"), batch.column("n"), pa.array((c > 0).astype(float)),
+                 pa.array(np.log10((c + 1) / (tokens[-1] + kinds[-1] + 1))), *map(pa.array, values.T)], names)
+
+    sums = ["known", "base", *[f"s{i}" for i in range(len(groups))]]
+    names = ["word", "n", *sums]
+    scored = written(words.mapInArrow(solve, "word binary, n bigint, " + ", ".join(f"{c} double" for c in sums)),
                      scratch, "scored")
-    frequent = scored.where((F.col("n") >= (seen or 0) * FREQUENT) & (F.octet_length("word") <= FREQUENT_BYTES))
-    top = frequent.select("word", "known", "base", "score").toArrow()
+    top = scored.where((F.col("n") >= seen * FREQUENT) & (F.octet_length("word") <= FREQUENT_BYTES)).drop("n").toArrow()
     table = spark.sparkContext.broadcast((top.column(0).to_pylist(),
-                                          np.stack([top.column(i).to_numpy().astype(float) for i in (1, 2, 3)], axis=1)))
+                                          np.stack([top.column(c).to_numpy() for c in sums], axis=1)))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, values = table.value
-        place = {w: i for i, w in enumerate(names)}
+        frequent, values = table.value
+        place = {w: i for i, w in enumerate(frequent)}
         for batch in batches:
-            sizes, sums, rest = [], [], []
+            sizes, parts, rest = [], [], []
             for text in batch.column("text"):
                 found = [*text.as_py().lower().split(), b""]
                 at = list(map(place.get, found))
                 rare = [w for w, i in zip(found, at, strict=True) if i is None]
-                known = np.array([i for i in at if i is not None] if rare else at, np.int64)
                 sizes.append(len(found))
-                sums.append(values[known].sum(axis=0))
+                parts.append(values[[i for i in at if i is not None] if rare else at].sum(axis=0))
                 rest.append(rare)
-            sums = np.array(sums).reshape(-1, 3)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(sums[:, 0].astype(np.int64)),
-                 pa.array(sums[:, 1]), pa.array(sums[:, 2]), pa.array(rest, pa.list_(pa.binary()))],
-                ["id", "trained", "n_tokens", "known", "base", "score", "rare"])
+                [batch.column("id"), batch.column("trained"), pa.array(sizes, pa.int64()),
+                 *map(pa.array, np.array(parts).reshape(-1, len(sums)).T), pa.array(rest, pa.list_(pa.binary()))],
+                ["id", "trained", "n_tokens", *sums, "rare"])
 
     id_type = texts.schema["id"].dataType.simpleString()
-    rows = written(texts.mapInArrow(add, f"id {id_type}, trained boolean, n_tokens bigint, known bigint, base double, "
-                                         "score double, rare array<binary>")
-                   .withColumn("row", F.monotonically_increasing_id()), scratch, "rows")
-    sums = [F.sum(c).alias(f"rare_{c}") for c in ("known", "base", "score")]
-    rare = (rows.select("row", F.explode("rare").alias("word")).join(scored.drop("n"), "word").groupBy("row").agg(*sums))
-
-    def both(c: str) -> Column:
-        return F.col(c) + F.coalesce(f"rare_{c}", F.lit(0))
-
-    return rows.drop("rare").join(rare, "row", "left").select(
-        "id", "trained", "n_tokens", both("known").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        both("base").alias("base_score"), both("score").alias("score"))
+    rows = written(texts.select("id", "trained", "text").mapInArrow(
+        add, f"id {id_type}, trained boolean, n_tokens bigint, {', '.join(f'{c} double' for c in sums)}, rare array<binary>")
+        .withColumn("row", F.monotonically_increasing_id()), scratch, "rows")
+    rare = (rows.select("row", F.explode("rare").alias("word")).join(scored.drop("n"), "word")
+            .groupBy("row").agg(*[F.sum(c).alias(f"rare {c}") for c in sums]))
+    whole = rows.drop("rare").join(rare, "row", "left").withColumns(
+        {c: F.col(c) + F.coalesce(f"rare {c}", F.lit(0.0)) for c in sums})
+    each = F.array(*[F.col(f"s{i}") + F.lit(float(p)) for i, p in enumerate(prior)])
+    best = F.array_max("each")
+    summed = F.aggregate("each", F.lit(0.0), lambda a, x: a + F.exp(x - F.col("best")))
+    return (whole.withColumn("each", each).withColumn("best", best).select(
+        "id", "trained", "n_tokens", F.round("known").cast("long").alias("n_known"),
+        F.lit(int(tokens[-1])).cast("long").alias("train_tokens"), F.col("base").alias("base_score"),
+        ((F.col("best") + F.log(summed)) / LN10).alias("score")))
