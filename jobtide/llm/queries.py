@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.llm import decontamination, line_templates, mixing, quality_rules, simhash, subword_lattice, token_counts, warc
+from jobtide.llm import decontamination, line_templates, mixing, quality_rules, repeats, simhash, subword_lattice, token_counts, warc
 from jobtide.llm.common import written
 from jobtide.session import Scratch
 from jobtide.sources.tables import read_table
@@ -87,3 +87,9 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
                                    trained=~held_out, group=F.col("lang"))
     return scores.select(F.col("id").alias("doc_id"), (~F.col("trained")).alias("held_out"),
                          *[c for c in scores.columns if c not in ("id", "trained")])
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut out of every document the 50-byte strings that a document with a smaller id holds."""
+    cut = repeats.without_repeats(read_table(spark, folder, "documents"))
+    return cut.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept_sha256")
