@@ -141,7 +141,8 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     ranked = F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 1) / F.lit(float(2 ** 63))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     stats = statistics(F.col("text"))
-    table = texts.join(marked.where(ranked <= share), "id").select("label", *[c.alias(n) for n, c in stats.items()])
+    # The sample has about ``rows`` rows of two numbers, so it can be sent to the texts.
+    table = texts.join(F.broadcast(marked.where(ranked <= share)), "id").select("label", *[c.alias(n) for n, c in stats.items()])
     return fit(table, "label", list(stats), seed=seed)
 
 
