@@ -95,18 +95,18 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     lines = written(lines.join(busy, "branch").select("id", "line_no", "branch", "mark", _words(F.col("line")).alias("words")),
                     scratch, "busy")
 
-    texts = lines.select("branch", "words", "mark").distinct()
-    placed = texts.select("branch", "words", "mark", F.posexplode("words").alias("place", "word"))
-    constant = (placed.where(F.col("word") != FIELD).groupBy("branch", "place", "word")
+    # Words are compared one by one; a hash stands for the whole line beside each of them.
+    lines = lines.withColumn("key", F.xxhash64("words"))
+    texts = lines.select("branch", "key", "mark", F.posexplode("words").alias("place", "word")).distinct()
+    constant = (texts.where(F.col("word") != FIELD).groupBy("branch", "place", "word")
                 .agg(F.countDistinct("mark").alias("marks")).where(F.col("marks") >= min_docs)
                 .select("branch", "place", "word", F.lit(True).alias("constant")))
     place = F.struct("place", F.when(F.col("constant"), F.col("word")).otherwise(FIELD).alias("word"))
-    templates = (placed.select("branch", "words", "place", "word").distinct()
-                 .join(constant, ["branch", "place", "word"], "left")
-                 .groupBy("branch", "words").agg(F.sort_array(F.collect_list(place))["word"].alias("template")))
+    templates = (texts.drop("mark").distinct().join(constant, ["branch", "place", "word"], "left")
+                 .groupBy("branch", "key").agg(F.sort_array(F.collect_list(place))["word"].alias("template")))
     held = F.size(F.filter("template", lambda w: w != FIELD))
     templates = templates.where((held >= min_words) & (held >= F.size("template") * constant_share))
-    found = written(lines.join(templates, ["branch", "words"])
+    found = written(lines.select("id", "line_no", "branch", "key", "mark").join(templates, ["branch", "key"])
                     .select("id", "line_no", "mark", F.array_join("template", " ").alias("template")), scratch, "found")
     recurring = (found.groupBy("template").agg(F.countDistinct("mark").alias("marks"), F.countDistinct("id").alias("n_docs"))
                  .where((F.col("marks") >= min_docs) & (F.col("marks") >= F.col("n_docs") * unlike_share)))
