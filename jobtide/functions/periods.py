@@ -23,6 +23,3 @@ def final_month_key(ts: Column) -> Column:
     """Month a final monthly run on that day processes: the previous calendar month."""
     return F.date_format(F.add_months(F.trunc(F.to_date(ts), "month"), -1), "MM-yyyy")
 
-
-def iso_month(d: Column) -> Column:
-    return F.date_format(d, "yyyy-MM")

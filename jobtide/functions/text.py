@@ -14,17 +14,24 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0)
 
 
+# An item of list text: single or double quotes, with a backslash before a quote or backslash inside.
+LIST_ITEM = r"""'[^'\\]*+(?:\\[\s\S][^'\\]*+)*+'|"[^"\\]*+(?:\\[\s\S][^"\\]*+)*+\""""
+
+
 def list_to_text(arr: Column) -> Column:
     """``['a', 'b']`` style text of a string array; a null array gives null."""
-    return F.when(arr.isNotNull(),
-                  F.concat(F.lit("["),
-                           F.array_join(F.transform(arr, lambda x: F.concat(F.lit("'"), x, F.lit("'"))), ", "),
-                           F.lit("]")))
+    def quoted(x: Column) -> Column:
+        return F.concat(F.lit("'"), F.regexp_replace(x, r"([\\'])", r"\\$1"), F.lit("'"))
+
+    return F.when(arr.isNotNull(), F.concat(F.lit("["), F.array_join(F.transform(arr, quoted), ", "), F.lit("]")))
 
 
 def text_to_list(text: Column) -> Column:
-    """Parse list text (single or double quoted items) back to an array; anything else gives null."""
-    return F.from_json(text, "array<string>", {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
+    """Parse list text back to an array; text that is not wholly a list of quoted items gives null."""
+    skeleton = F.regexp_replace(F.regexp_replace(text, LIST_ITEM, "q"), r"q\s*,\s*(?=q)", "")
+    items = F.regexp_extract_all(text, F.lit(LIST_ITEM), F.lit(0))
+    plain = F.transform(items, lambda x: F.regexp_replace(F.substring(x, F.lit(2), F.length(x) - 2), r"\\([\s\S])", "$1"))
+    return F.when(skeleton.rlike(r"^\s*\[\s*q?\s*\]\s*\z"), plain)
 
 
 def strip(c: Column) -> Column:

@@ -8,15 +8,11 @@ tokens are matched, so multi-word phrases never match.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.functions.text import tokens
 
-log = logging.getLogger(__name__)
-
 # Terms always added to the tag list although they are stop words in English.
 EXTRA_TERMS = ("go", "r")
 
@@ -28,10 +24,6 @@ BLOCKED_TERMS = (
     "validation",
 )
 
-# Dictionaries up to this many terms are inlined into the tagging expression;
-# larger ones are matched with a join.
-INLINE_DICTIONARY_LIMIT = 20_000
-
 
 def build_dictionary(tag_names: DataFrame, stop_words: DataFrame, extra_terms=EXTRA_TERMS,
                      blocked=BLOCKED_TERMS, short_len: int = 2) -> DataFrame:
@@ -81,12 +73,10 @@ class DictionaryMatcher:
         self.folded = sorted(set(folded_terms))
 
     @classmethod
-    def fetch(cls, dictionary: DataFrame, inline_limit: int = INLINE_DICTIONARY_LIMIT):
-        """The matcher, or None when the dictionary has more than ``inline_limit`` terms."""
-        head = dictionary.select("term", "case_sensitive").limit(inline_limit + 1).collect()
-        if len(head) > inline_limit:
-            return None
-        return cls([r.term for r in head if r.case_sensitive], [r.term for r in head if not r.case_sensitive])
+    def fetch(cls, dictionary: DataFrame) -> DictionaryMatcher:
+        """The matcher of a whole dictionary, which the number of tag pages read bounds."""
+        terms = dictionary.select("term", "case_sensitive").collect()
+        return cls([r.term for r in terms if r.case_sensitive], [r.term for r in terms if not r.case_sensitive])
 
     def expr(self, text: Column) -> Column:
         return technologies_expr(text, self.exact, self.folded)
@@ -96,32 +86,10 @@ class DictionaryMatcher:
 
 
 def tag_descriptions(df: DataFrame, dictionary: DataFrame, text_col: str = "description",
-                     out_col: str = "technologies", row_key: str | None = None,
-                     inline_limit: int = INLINE_DICTIONARY_LIMIT) -> DataFrame:
+                     out_col: str = "technologies") -> DataFrame:
     """Add ``out_col`` (sorted distinct matched tokens, lower-cased; null when none).
 
-    A dictionary of at most ``inline_limit`` terms (its size is checked with one
-    bounded ``limit`` fetch) is inlined, so tagging is a single map-side
-    projection with no shuffle. A larger one is matched by exploding tokens and
-    joining, which needs ``row_key`` (a unique column of ``df``).
+    The dictionary's terms are looked up inside one projection, so tagging
+    shuffles nothing whatever the dictionary's size.
     """
-    m = DictionaryMatcher.fetch(dictionary, inline_limit)
-    if m is not None:
-        return m.tag(df, text_col, out_col)
-    if row_key is None:
-        raise ValueError("a dictionary this large needs row_key for the join strategy")
-    log.info("dictionary above %d terms: tagging by join", inline_limit)
-    return tag_descriptions_by_join(df, dictionary, text_col, out_col, row_key)
-
-
-def tag_descriptions_by_join(df: DataFrame, dictionary: DataFrame, text_col: str, out_col: str,
-                             row_key: str) -> DataFrame:
-    """Join strategy: explode tokens, equi-join them to the dictionary, collect per row."""
-    toks = (df.select(row_key, F.explode(tokens(F.col(text_col))).alias("token"))
-            .withColumn("folded", F.lower("token")))
-    exact = dictionary.where("case_sensitive").select(F.col("term").alias("token"))
-    folded = dictionary.where(~F.col("case_sensitive")).select(F.col("term").alias("folded"))
-    hits = (toks.join(exact, "token", "left_semi").select(row_key, "folded")
-            .unionByName(toks.join(folded, "folded", "left_semi").select(row_key, "folded")))
-    per_row = hits.groupBy(row_key).agg(F.array_sort(F.collect_set("folded")).alias(out_col))
-    return df.join(per_row, row_key, "left")
+    return DictionaryMatcher.fetch(dictionary).tag(df, text_col, out_col)
