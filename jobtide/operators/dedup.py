@@ -81,18 +81,21 @@ def distinct_by(df: DataFrame, key: str = "seq") -> DataFrame:
     return df.dropDuplicates([key])
 
 
-def run_audit(df: DataFrame, run_col: str = "run_at") -> DataFrame:
+def run_audit(df: DataFrame, kept: DataFrame | None = None, run_col: str = "run_at") -> DataFrame:
     """Rows per run before dedup, after the URL pass and after the content pass.
 
     Keep-first leaves exactly one row per distinct key, so the URL pass keeps
     as many rows as the run has distinct URLs (null counted once): a grouped
-    distinct with partial aggregation. The content pass is the cascade itself.
+    distinct with partial aggregation. The content pass is the cascade itself,
+    or the rows in ``kept`` if the caller has its result already.
     No step ranks all rows of a key, so a hot key never lands whole in one task.
     """
     rows = df.groupBy(run_col).agg(F.count(F.lit(1)).alias("rows"))
     after_url = (df.groupBy(run_col, *URL_KEY).agg(F.lit(1).alias("__one"))
                  .groupBy(run_col).agg(F.count(F.lit(1)).alias("after_url")))
-    after_content = (dedup_cascade(df, order=("seq",), scope=(run_col,))
+    if kept is None:
+        kept = dedup_cascade(df.select(run_col, "seq", *URL_KEY, *CONTENT_KEY), order=("seq",), scope=(run_col,))
+    after_content = (kept
                      .groupBy(run_col).agg(F.count(F.lit(1)).alias("after_content")))
     return (rows.join(after_url, run_col, "left").join(after_content, run_col, "left")
             .select(run_col, "rows",

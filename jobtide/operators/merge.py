@@ -50,20 +50,22 @@ def inserted_rows(master: DataFrame, new: DataFrame, file_col: str = "run_at",
     # execution can broadcast, so the master is scanned once and not shuffled),
     # then drop the colliding new rows.
     mkeys = master.select(*key)
-    fkeys = firsts.select(*key)
+    fkeys = new.select(*key).distinct()
     present = mkeys.join(fkeys, _null_safe_on(mkeys, fkeys, key), "left_semi")
     return firsts.join(present, _null_safe_on(firsts, present, key), "left_anti")
 
 
 def merge_into_master(master: DataFrame, new: DataFrame, file_col: str = "run_at",
-                      within_order=("seq",)) -> DataFrame:
+                      within_order=("seq",), remove_duplicates: bool = True) -> DataFrame:
     """The new master: every master row, unchanged, followed by the inserted new rows.
 
     The master already holds one row per key (it is only ever grown by this
     merge), so its rows pass through without a shuffle. Columns are aligned by
-    name; a column absent from a source is null for its rows.
+    name; a column absent from a source is null for its rows. Without
+    ``remove_duplicates`` every new row is inserted.
     """
-    return master.unionByName(inserted_rows(master, new, file_col, within_order), allowMissingColumns=True)
+    added = inserted_rows(master, new, file_col, within_order) if remove_duplicates else new
+    return master.unionByName(added, allowMissingColumns=True)
 
 
 def merge_audit(master: DataFrame, new: DataFrame, file_col: str = "run_at", within_order=("seq",)) -> DataFrame:

@@ -23,6 +23,13 @@ MASTER_DDL = (
     "search_query string, master_seq bigint"
 )
 
+# What later collection files carry beside the columns of raw postings.
+WIDE_DDL = POSTINGS_RAW_DDL + (
+    ", salary_source string, interval string, currency string, listing_type string, company_addresses string, "
+    "company_num_employees string, company_revenue string, skills string, experience_range string, "
+    "company_rating double, company_reviews_count bigint, vacancy_count bigint, work_from_home_type string"
+)
+
 GEO_CACHE_DDL = "location string, country string, city string, status string"
 
 
@@ -41,6 +48,7 @@ def ddl_schema(ddl: str) -> T.StructType:
 
 POSTINGS_RAW_SCHEMA = ddl_schema(POSTINGS_RAW_DDL)
 MASTER_SCHEMA = ddl_schema(MASTER_DDL)
+WIDE_SCHEMA = ddl_schema(WIDE_DDL)
 GEO_CACHE_SCHEMA = ddl_schema(GEO_CACHE_DDL)
 
 POSTINGS_RAW_COLUMNS = [f.name for f in POSTINGS_RAW_SCHEMA.fields]

@@ -5,15 +5,17 @@ and read with ``multiLine`` and ``"`` as both quote and escape character, and th
 writer keeps leading and trailing spaces. Cells equal to a CSV NA token read as
 null, and NaN amounts as null.
 
-Daily files need not share a header: columns can come in another order, and
-some files lack columns. ``read_aligned`` reads every file positionally in one
-scan, takes each file's header from its first record and places every value
-under its header's name, so a value never lands in another column's place.
+Daily files need not share a header: columns can come in another order, some
+files lack columns and some have more. ``read_aligned`` groups files by header
+layout, reads each group under its own header and unites them by column name,
+so a value never lands in another column's place.
 """
 
 from __future__ import annotations
 
+import csv
 import logging
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +34,7 @@ CSV_OPTIONS = {
 }
 WRITE_OPTIONS = {**CSV_OPTIONS, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 READ_OPTIONS = {**CSV_OPTIONS, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-                "mode": "PERMISSIVE", "ignoreCorruptFiles": "true", "ignoreMissingFiles": "true"}
+                "mode": "PERMISSIVE"}
 
 
 def na_to_null(df: DataFrame, tokens=CSV_NA_TOKENS) -> DataFrame:
@@ -66,37 +68,59 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return na_to_null(df.select([f.name for f in schema.fields]))
 
 
-def read_aligned(spark: SparkSession, path, schema: T.StructType, width: int | None = None,
-                 keep_source: bool = False) -> DataFrame:
-    """Union of all CSV files under ``path`` aligned by header name, in one scan.
-
-    Each file is parsed positionally as text (``width`` columns, default: the
-    schema's width). Inside a file the records of a multi-line CSV are read in
-    order by one task, so ``monotonically_increasing_id`` grows within the file
-    and the smallest id marks its header record. The header table (one row per
-    file) joins back on the file path, and every target column takes the value
-    at the position of its name in that file's header, then is cast to its type.
-    Files that cannot be read are skipped and reported. ``path`` is a folder
-    or a list of files; with ``keep_source`` the rows keep ``file`` (the file
-    path) and ``rid`` (increasing with the row's position in its file).
+def file_header(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """Column names of a headed CSV file, which may be compressed; none for an empty file."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    stream = hpath.getFileSystem(conf).open(hpath)
+    try:
+        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(hpath)
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(
+            codec.createInputStream(stream) if codec else stream, "UTF-8"))
+        head = reader.readLine() or ""
+        while head.count('"') % 2 and (more := reader.readLine()) is not None:
+            head += "\n" + more
+    finally:
+        stream.close()
+    return tuple(next(csv.reader([head.removeprefix("\ufeff")]), []))
+
+
+def read_aligned(spark: SparkSession, path: str | list[str], schema: T.StructType, keep_source: bool = False,
+                 keep_undeclared: bool = False) -> DataFrame:
+    """Union of all CSV files under ``path`` (a folder or a list of files) aligned by header name.
+
+    Only the headers are looked at on the driver, one line a file; each layout
+    is then one scan. Columns take their type from ``schema``, a column that a
+    file lacks is null for its rows, and with ``keep_undeclared`` columns outside
+    the schema follow as text. Files without a readable header are skipped and
+    reported; a file that breaks off later fails the read instead of losing rows.
+    With ``keep_source`` the rows keep ``file`` (the file path) and ``rid``
+    (increasing with the row's position in its file).
     """
-    width = width or len(schema.fields) + 8
-    raw_schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
-    opts = {**READ_OPTIONS, "header": "false"}
-    raw = (spark.read.options(**opts).option("recursiveFileLookup", "true").schema(raw_schema).csv(path)
-           .select(F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("v"),
-                   F.col("_metadata.file_path").alias("file"))
-           .withColumn("rid", F.monotonically_increasing_id()))
-    headers = raw.groupBy("file").agg(F.min_by("v", "rid").alias("h"), F.min("rid").alias("hid"))
-    body = raw.join(headers, "file").where(F.col("rid") != F.col("hid"))
-    cols = []
-    for f in schema.fields:
-        pos = F.array_position(F.col("h"), F.lit(f.name))
-        text = F.when(pos > 0, F.element_at(F.col("v"), pos.cast("int")))
-        cols.append(_from_text(text, f.dataType).alias(f.name))
-    aligned = body.select(*cols, *(["file", "rid"] if keep_source else []))
-    _report_unread(spark, path, headers)
-    return na_to_null(aligned)
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for f in qualify(spark, path) if isinstance(path, (list, tuple)) else list_files(spark, path, recursive=True):
+        try:
+            header = file_header(spark, f)
+        except Exception as e:
+            log.warning("skipped unreadable file %s: %s", f, type(e).__name__)
+            continue
+        if header:
+            layouts.setdefault(header, []).append(f)
+        else:
+            log.warning("skipped empty file %s", f)
+    declared = {f.name: f.dataType for f in schema.fields}
+    source = T.StructType([T.StructField("file", T.StringType()), T.StructField("rid", T.LongType())] if keep_source else [])
+    out = spark.createDataFrame([], T.StructType(schema.fields + source.fields))
+    for header, files in layouts.items():
+        places = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(header))])
+        rows = spark.read.options(**READ_OPTIONS).option("enforceSchema", "true").schema(places).csv(files)
+        names = dict.fromkeys(n for n in header if n and (n in declared or keep_undeclared))
+        cols = [_from_text(F.col(f"_c{header.index(n)}"), declared.get(n, T.StringType())).alias(n) for n in names]
+        if keep_source:
+            cols += [F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("rid")]
+        out = out.unionByName(rows.select(*cols), allowMissingColumns=True)
+    return na_to_null(out)
 
 
 def _from_text(text: F.Column, dtype: T.DataType) -> F.Column:
@@ -104,16 +128,6 @@ def _from_text(text: F.Column, dtype: T.DataType) -> F.Column:
     return text if isinstance(dtype, T.StringType) else text.try_cast(dtype)
 
 
-def _report_unread(spark: SparkSession, path: str, headers: DataFrame) -> None:
-    """Log listed files that gave no header record (unreadable, corrupt or empty)."""
-    listed = set(qualify(spark, path) if isinstance(path, (list, tuple)) else list_files(spark, path, recursive=True))
-    if not listed:
-        return
-    got = {r.file for r in headers.select("file").collect()}
-    for f in sorted(listed - got):
-        log.warning("skipped unreadable or empty file %s", f)
-
-
 def qualify(spark: SparkSession, paths) -> list[str]:
     """Fully qualified forms of paths (as ``_metadata.file_path`` reports them)."""
     jvm = spark.sparkContext._jvm
@@ -125,14 +139,24 @@ def qualify(spark: SparkSession, paths) -> list[str]:
     return out
 
 
+def file_date(path: str) -> tuple[int, ...]:
+    """Year, month and day in a file name (``2026-01-31``, ``31-01-2026`` or ``01-2026``); files without one come first."""
+    name = path.rsplit("/", 1)[-1]
+    if m := re.search(r"(\d{4})-(\d{2})(?:-(\d{2}))?", name):
+        return tuple(int(x or 0) for x in m.groups())
+    if m := re.search(r"(?:(\d{2})-)?(\d{2})-(\d{4})", name):
+        return tuple(int(x or 0) for x in reversed(m.groups()))
+    return (0, 0, 0)
+
+
 def collection_files(spark: SparkSession, files=(), folder: str | None = None) -> list[str]:
     """Input files of a merge: a folder's ``*.csv`` files (not recursive) win over a file list.
 
     Listed files that do not exist are skipped with a warning; the order of an
-    explicit list is kept, folder files are sorted by path.
+    explicit list is kept, folder files are sorted by the date in their name, then by path.
     """
     if folder:
-        return list_files(spark, folder, ".csv")
+        return sorted(list_files(spark, folder, ".csv"), key=lambda f: (file_date(f), f))
     out = []
     for f in files:
         if path_exists(spark, f):
