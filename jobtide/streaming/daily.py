@@ -2,8 +2,8 @@
 
 State lives in two tables under ``root``:
 
-* ``staging``: every received raw row, partitioned by ``batch`` and sorted by run.
-  A batch writes only its own ``batch`` partition, so a replay overwrites it.
+* ``staging``: every received raw row, partitioned by ``(scrape_date, run, batch)``.
+  A batch writes only its own ``batch`` partitions, so a replay overwrites them.
 * ``daily``: the deduplicated rows, partitioned by ``(scrape_date, run)``.
 
 For each micro-batch, the runs it touches are recomputed from all their staged
@@ -31,7 +31,7 @@ log = logging.getLogger(__name__)
 RUN = "run"
 BATCH = "batch"
 PART = ("scrape_date", RUN)
-STAGING_SCHEMA = T.StructType(POSTINGS_RAW_SCHEMA.fields + [T.StructField(BATCH, T.LongType())])
+STAGING_SCHEMA = T.StructType(POSTINGS_RAW_SCHEMA.fields + [T.StructField(RUN, T.StringType()), T.StructField(BATCH, T.LongType())])
 DAILY_SCHEMA = T.StructType(POSTINGS_RAW_SCHEMA.fields + [T.StructField(RUN, T.StringType())])
 
 RunAggregate = Callable[[DataFrame], DataFrame]
@@ -41,14 +41,6 @@ def _run_key(df: DataFrame) -> DataFrame:
     return df.withColumn(RUN, F.date_format("run_at", "HHmmss"))
 
 
-def _runs_filter(touched) -> F.Column:
-    """Partition filter selecting the given (scrape_date, run) pairs (pruned at the scan)."""
-    cond = F.lit(False)
-    for d, r in touched:
-        cond = cond | ((F.col("scrape_date") == F.lit(d)) & (F.col(RUN) == F.lit(r)))
-    return cond
-
-
 def _overwrite(df: DataFrame, path: str, partition_by) -> None:
     (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
@@ -69,26 +61,23 @@ class DailyIngestStream:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        staged = batch.select(*POSTINGS_RAW_COLUMNS).withColumn(BATCH, F.lit(batch_id).cast("long"))
-        _overwrite(staged.sortWithinPartitions("run_at"), self.staging, (BATCH,))
-        # The runs this batch touches: a handful of (run_at, scrape_date) pairs.
-        pairs = (self.read_staging(spark).where(F.col(BATCH) == batch_id)
-                 .select("run_at", "scrape_date").distinct().collect())
-        if not pairs:
+        staged = _run_key(batch.select(*POSTINGS_RAW_COLUMNS)).withColumn(BATCH, F.lit(batch_id).cast("long"))
+        _overwrite(staged, self.staging, (*PART, BATCH))
+        # The runs this batch touches select whole partitions of the tables they are joined to.
+        staging = self.read_staging(spark)
+        touched = staging.where(F.col(BATCH) == batch_id).select(*PART).distinct()
+        if touched.isEmpty():
             return
-        touched_runs = sorted({p.run_at for p in pairs})
-        touched = sorted({(p.scrape_date, p.run_at.strftime("%H%M%S")) for p in pairs})
-        # Row groups are sorted by run_at, so the pushed-down IN filter skips other runs' data.
-        runs = self.read_staging(spark).where(F.col("run_at").isin(*touched_runs)).drop(BATCH)
-        kept = _run_key(dedup.dedup_per_run(runs))
-        _overwrite(kept, self.daily, PART)
-        log.info("batch %d: %d run(s) recomputed", batch_id, len(touched))
+        runs = staging.join(touched, list(PART), "left_semi").select(*POSTINGS_RAW_COLUMNS)
+        _overwrite(_run_key(dedup.dedup_per_run(runs)), self.daily, PART)
+        log.info("batch %d written", batch_id)
         if self.aggregates:
-            fresh = self.read_daily(spark).where(_runs_filter(touched))
+            fresh = self.read_daily(spark).join(touched, list(PART), "left_semi")
             for name, fn in self.aggregates.items():
                 _overwrite(fn(fresh), self.aggregate_path(name), PART)
         if self.monthly:
-            self._compact_months(spark, {(d.year, d.month) for d, _ in touched})
+            months = touched.select(F.year("scrape_date"), F.month("scrape_date")).distinct().collect()
+            self._compact_months(spark, {(y, m) for y, m in months})
 
     def _compact_months(self, spark: SparkSession, touched_months) -> None:
         """Re-derive the monthly table for touched months; months before the newest are final.
