@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,14 +13,14 @@ def first_seen_codes(df: DataFrame, column: str, order_col: str, out_col: str) -
 
     Only the table of distinct values (with their first position) is ranked; it
     has one row per category, so the global ranking window runs over categories,
-    not rows. The codes join back on the value.
+    not rows. The codes come back as one map, so the rows are not shuffled.
     """
     firsts = (df.where(F.col(column).isNotNull()).groupBy(column)
               .agg(F.min(order_col).alias("__first")))
     codes = firsts.select(column, (F.row_number().over(Window.orderBy("__first", column)) - 1)
                           .cast("int").alias(out_col))
-    return (df.join(codes, column, "left")
-            .withColumn(out_col, F.coalesce(F.col(out_col), F.lit(-1)).cast("int")))
+    lookup = codes.agg(F.map_from_entries(F.collect_list(F.struct(column, out_col)))).scalar()
+    return df.withColumn(out_col, F.coalesce(F.try_element_at(lookup, F.col(column)), F.lit(-1)).cast("int"))
 
 
 def postings_per_value(df: DataFrame, column: str, out_col: str = "offers") -> DataFrame:
@@ -44,11 +46,19 @@ def count_thresholds(counts: DataFrame, count_col: str = "offers", tail: float =
 
 def approx_count_thresholds(counts: DataFrame, count_col: str = "offers", tail: float = 0.025,
                             accuracy: int = 10_000) -> DataFrame:
-    """The same thresholds from ``percentile_approx`` (rank error at most 1/accuracy)."""
-    q = counts.agg(F.percentile_approx(F.col(count_col), [tail, 1.0 - tail], accuracy).alias("q"))
-    return q.select(F.col("q")[0].cast("double").alias("lo_quantile"),
-                    F.col("q")[1].cast("double").alias("hi_quantile"),
-                    _truncate(F.col("q")[0]).alias("lo"), _truncate(F.col("q")[1]).alias("hi"))
+    """The same thresholds from ``percentile_approx`` (rank error at most 1/accuracy).
+
+    Each quantile is interpolated between the values of its two neighbouring
+    ranks, which matters when there are few counts.
+    """
+    n = counts.count()
+    places = [(n - 1) * q if n else 0 for q in (tail, 1.0 - tail)]
+    ranks = [min((math.floor(p) + up + 0.5) / max(n, 1), 1.0) for p in places for up in (0, 1)]
+    v = counts.agg(F.percentile_approx(F.col(count_col), ranks, accuracy).alias("v")).select(
+        *[(F.col("v")[2 * i] + (F.col("v")[2 * i + 1] - F.col("v")[2 * i]) * (p - math.floor(p))).cast("double").alias(name)
+          for i, (p, name) in enumerate(zip(places, ("lo_quantile", "hi_quantile"), strict=True))])
+    return v.select("lo_quantile", "hi_quantile", _truncate(F.col("lo_quantile")).alias("lo"),
+                    _truncate(F.col("hi_quantile")).alias("hi"))
 
 
 def tier_of(n: Column, lo: Column, hi: Column) -> Column:

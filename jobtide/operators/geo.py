@@ -3,7 +3,7 @@
 The cache maps a raw location text (compared byte for byte) to a country and
 city plus a status: ``ok``, ``unknown`` (nothing found: 'Desconocido' twice) or
 ``error`` (the lookup failed: 'Error' twice). Cached unknown and error entries
-are kept as they are; they are never looked up again.
+are kept as they are; failed lookups are tried again only on request.
 
 Cache, gazetteer and postings all grow with the data, so none is broadcast by
 hand: the joins are equi-joins on the location text and adaptive execution
@@ -54,23 +54,23 @@ def resolve(misses: DataFrame, gazetteer: DataFrame) -> DataFrame:
         F.when(failed, "error").when(found, "ok").otherwise("unknown").alias("status"))
 
 
-def add_new_entries(cache: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Cache grown by entries for locations it does not hold (existing entries never change)."""
-    fresh = resolved.join(cache.select("location"), "location", "left_anti")
-    return cache.select(*CACHE_COLUMNS).unionByName(fresh.select(*CACHE_COLUMNS))
-
-
 def upsert(cache: DataFrame, entries: DataFrame) -> DataFrame:
     """Entries written over the cache: a location in both takes the entry's values."""
     keep = cache.join(entries.select("location"), "location", "left_anti")
     return keep.select(*CACHE_COLUMNS).unionByName(entries.select(*CACHE_COLUMNS))
 
 
-def refresh(postings: DataFrame, cache: DataFrame, gazetteer: DataFrame,
-            location_col: str = "location") -> DataFrame:
-    """The grown cache: every cached row plus one resolved row per miss."""
-    misses = cache_misses(postings, cache, location_col)
-    return cache.select(*CACHE_COLUMNS).unionByName(resolve(misses, gazetteer).select(*CACHE_COLUMNS))
+def refresh(postings: DataFrame, cache: DataFrame, gazetteer: DataFrame, location_col: str = "location",
+            retry_errors: bool = False) -> DataFrame:
+    """The grown cache: every cached row plus one resolved row per miss.
+
+    With ``retry_errors`` the entries of failed lookups are resolved anew too.
+    """
+    wanted, kept = cache_misses(postings, cache, location_col), cache.select(*CACHE_COLUMNS)
+    if retry_errors:
+        failed = F.coalesce(F.col("status") == "error", F.lit(False))
+        wanted, kept = wanted.unionByName(kept.where(failed).select("location")), kept.where(~failed)
+    return kept.unionByName(resolve(wanted, gazetteer).select(*CACHE_COLUMNS))
 
 
 def enrich(postings: DataFrame, cache: DataFrame, location_col: str = "location",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobtide.functions.cleaning import missing_amount
 from jobtide.functions.geo import province_name
 
 ENTRY_LEVEL = "entry level"
@@ -83,12 +84,17 @@ def region_rollup(provinces: DataFrame, place_regions: DataFrame) -> DataFrame:
 
 
 def tech_share_by_group(df: DataFrame, group: str, tech_col: str = "technologies") -> DataFrame:
-    """Per group and technology: postings naming it, group size and their ratio."""
-    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("postings"))
-    counts = tech_counts(df, tech_col, by=(group,))
-    return (counts.join(sizes, group)
-            .select(group, "technology", "offers", "postings",
-                    (F.col("offers") / F.col("postings")).alias("share")))
+    """Per group and technology: postings naming it, group size and their ratio.
+
+    Every posting also counts once under a null technology, so one aggregation
+    gives the group sizes too and the input is evaluated once. Null groups have no row.
+    """
+    named = F.concat(F.array(F.lit(None).cast("string")), F.coalesce(F.col(tech_col), F.array().cast("array<string>")))
+    counts = (df.where(F.col(group).isNotNull()).select(group, F.explode(named).alias("technology"))
+              .groupBy(group, "technology").agg(F.count(F.lit(1)).alias("offers")))
+    size = F.max(F.when(F.col("technology").isNull(), F.col("offers"))).over(Window.partitionBy(group))
+    return (counts.withColumn("postings", size).where(F.col("technology").isNotNull())
+            .select(group, "technology", "offers", "postings", (F.col("offers") / F.col("postings")).alias("share")))
 
 
 def cooccurrence(df: DataFrame, tech_col: str = "technologies") -> DataFrame:
@@ -113,6 +119,31 @@ def salary_by_technology(df: DataFrame, amount_col: str = "min_amount",
         F.avg(amount_col).alias("mean_min"))
 
 
+#: Pay periods of a year.
+PERIODS = {"yearly": 1, "monthly": 12, "weekly": 52, "daily": 260, "hourly": 2080}
+
+
+def yearly_pay(df: DataFrame, currency: str = "EUR") -> DataFrame:
+    """Rows that state pay in the currency and a known interval, with ``yearly_pay``.
+
+    It is the midpoint of the range, or the lower end if the upper one is missing or smaller.
+    """
+    low, high = missing_amount(F.col("min_amount")), missing_amount(F.col("max_amount"))
+    factor = F.lit(None).cast("int")
+    for name, times in PERIODS.items():
+        factor = F.when(F.col("interval") == name, times).otherwise(factor)
+    pay = F.when(high >= low, (low + high) / 2).otherwise(low) * factor
+    return df.where(F.col("currency") == currency).withColumn("yearly_pay", pay).where("yearly_pay IS NOT NULL")
+
+
+def salary_bands(df: DataFrame, tech_col: str = "technologies") -> DataFrame:
+    """Quartiles of ``yearly_pay`` per technology and seniority level; a null level is a group of its own."""
+    q = F.percentile("yearly_pay", [0.25, 0.5, 0.75])
+    rows = exploded_technologies(df, tech_col, ("job_level", "yearly_pay"))
+    return (rows.groupBy("technology", "job_level").agg(F.count(F.lit(1)).alias("offers"), q.alias("q"))
+            .select("technology", "job_level", "offers", *[F.col("q")[i].alias(n) for i, n in enumerate(("p25", "median", "p75"))]))
+
+
 def salary_by_group(df: DataFrame, by, amount_col: str = "min_amount") -> DataFrame:
     """Per group: postings stating an amount, its exact median and its mean."""
     return (df.where(F.col(amount_col).isNotNull()).groupBy(*by)

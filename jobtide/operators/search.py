@@ -47,9 +47,9 @@ def search_postings(raw: DataFrame, at: dt.datetime, per_search: int = 40, hours
     fresh = board.select("site", "title", "location", "is_remote", "job_url", "run_at", "seq",
                          posted.alias("posted")).where(
         (F.col("posted") >= t - F.expr(f"INTERVAL {hours} HOURS")) & (F.col("posted") <= t))
-    g = F.broadcast(grid.select(F.col("search_no"), F.col("site").alias("g_site"),
+    g = grid.select(F.col("search_no"), F.col("site").alias("g_site"),
                                 F.lower("term").alias("g_term"), F.lower("location").alias("g_loc"),
-                                F.col("is_remote").alias("g_remote")))
+                                F.col("is_remote").alias("g_remote"))
     cond = ((fresh.site == g.g_site) & F.lower(fresh.title).contains(g.g_term) &
             F.when(g.g_remote, F.coalesce(fresh.is_remote, F.lit(False)))
             .otherwise(F.coalesce(F.lower(fresh.location).contains(g.g_loc), F.lit(False))))
@@ -62,10 +62,15 @@ def search_postings(raw: DataFrame, at: dt.datetime, per_search: int = 40, hours
 REMOTE_SEARCH_LOCATION = "Remote (Spain)"
 
 
-def tag_provenance(results: DataFrame, term: str, location: str, remote: bool) -> DataFrame:
-    """Stamp a search's results with its term and location ('Remote (Spain)' for remote searches)."""
-    return results.withColumns({"search_query": F.lit(term),
-                                "search_location": F.lit(REMOTE_SEARCH_LOCATION if remote else location)})
+def searches(spark: SparkSession, raw: DataFrame) -> DataFrame:
+    """One row per search of the grid, with the boards it runs on and the distinct postings it has collected."""
+    label = F.when(F.col("is_remote"), REMOTE_SEARCH_LOCATION).otherwise(F.col("location"))
+    grid = (search_grid(spark).groupBy("search_no", F.col("term").alias("search_query"), "location", "is_remote")
+            .agg(F.lit(list(SITES)).alias("sites")).withColumn("search_location", label))
+    counts = raw.groupBy("search_query", "search_location").agg(F.count_distinct("seq").alias("collected"))
+    return grid.join(counts, ["search_query", "search_location"], "left").select(
+        "search_no", "search_query", "location", "is_remote", "search_location", "sites",
+        F.coalesce("collected", F.lit(0)).cast("bigint").alias("collected"))
 
 
 def postings_from_searches(results: DataFrame, term_col: str = "term", location_col: str = "search_city",

@@ -70,8 +70,13 @@ def fill_levels(training: DataFrame, seed: int = 5, holdout: float = 0.2):
     predicted_level, level_filled`` for every row; ``accuracy`` is measured on
     the held-out known rows (None when there are none).
     """
+    if LABEL not in training.columns:
+        training = training.withColumn(LABEL, F.lit(None).cast("string"))
     known = training.where(F.col(LABEL).isNotNull())
     train, test = known.randomSplit([1 - holdout, holdout], seed=seed)
+    if train.isEmpty():
+        none = F.lit(None).cast("string")
+        return training.select("master_seq", LABEL, none.alias("predicted_level"), F.col(LABEL).alias("level_filled")), None
     model = fit_level_model(train)
     held = predict_levels(model, test)
     acc_row = held.agg(F.avg((F.col("predicted_level") == F.col(LABEL)).cast("double")).alias("a")).first()

@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 
 from jobtide.functions.cleaning import null_sentinel_columns, parse_posting_date, zero_amounts_to_null
 from jobtide.operators import dedup, encoding, geo, merge, profiling, reports, tagging
-from jobtide.schemas import GEO_CACHE_SCHEMA, POSTINGS_RAW_SCHEMA
+from jobtide.schemas import CONTENT_KEY, GEO_CACHE_SCHEMA, POSTINGS_RAW_SCHEMA, URL_KEY, WIDE_SCHEMA
+from jobtide.session import Scratch
 from jobtide.sources.tag_pages import tag_dictionary_pages
 
 log = logging.getLogger(__name__)
@@ -44,8 +45,13 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=
 # ---------------------------------------------------------------- daily ingest
 
 def daily_rows(raw: DataFrame) -> DataFrame:
-    """Per-run cascade: first row per job_url, then per (title, company, location), in seq order."""
-    return dedup.dedup_per_run(raw)
+    """Per-run cascade: first row per job_url, then per (title, company, location), in seq order.
+
+    The cascade runs over the key columns; the full rows are shuffled once, by
+    ``seq``, to drop exact copies and to pick the kept ones.
+    """
+    keys = dedup.dedup_per_run(raw.select("run_at", "seq", *URL_KEY, *CONTENT_KEY)).select("seq")
+    return dedup.distinct_by(raw, "seq").join(keys, "seq", "left_semi").select(*raw.columns)
 
 
 def run_daily_ingest(raw: DataFrame, daily_path: str) -> list:
@@ -56,7 +62,8 @@ def run_daily_ingest(raw: DataFrame, daily_path: str) -> list:
     """
     kept = daily_rows(raw).withColumn(RUN_PARTITION, F.date_format("run_at", "HHmmss"))
     write_table(kept, daily_path, partition_by=("scrape_date", RUN_PARTITION))
-    audit = dedup.run_audit(raw).orderBy("run_at").collect()
+    written = read_daily(raw.sparkSession, daily_path).select("run_at", "scrape_date")
+    audit = dedup.run_audit(raw, written).orderBy("run_at").collect()
     for r in audit:
         log.info("run %s: %d rows, %d after url pass, %d kept", r.run_at, r.rows, r.after_url, r.after_content)
     return audit
@@ -128,6 +135,19 @@ def compact_month(spark: SparkSession, daily_path: str, monthly_path: str, as_of
     return MonthlyResult(key, final, True, parts)
 
 
+def retire_daily(scratch: Scratch, result: MonthlyResult) -> list[str]:
+    """Remove the daily partitions of a month whose final table is written; returns the removed folders.
+
+    The daily table must be one that this run made in ``scratch``, which refuses
+    any other folder. Nothing is removed unless a final table was written.
+    """
+    gone = result.daily_partitions if result.is_final and result.written else []
+    for part in gone:
+        scratch.remove(part)
+    log.info("month %s: %d daily folders retired", result.month, len(gone))
+    return gone
+
+
 def read_monthly(spark: SparkSession, monthly_path: str, month: str, final: bool) -> DataFrame:
     schema = T.StructType(POSTINGS_RAW_SCHEMA.fields + [T.StructField("month", T.StringType()),
                                                         T.StructField("is_final", T.BooleanType())])
@@ -137,18 +157,21 @@ def read_monthly(spark: SparkSession, monthly_path: str, month: str, final: bool
 
 # ---------------------------------------------------------------- master append
 
-def append_to_master(master: DataFrame, new: DataFrame, out_path: str, file_col: str = "run_at") -> list:
+def append_to_master(master: DataFrame, new: DataFrame, out_path: str, file_col: str = "run_at",
+                     within_order: tuple[str, ...] = ("seq",)) -> list:
     """Write master + inserted rows as a new master version; return per-file audit rows.
 
     ``out_path`` must be a new folder: the master being read is never overwritten.
     """
-    merged = merge.merge_into_master(master, new, file_col)
+    merged = merge.merge_into_master(master, new, file_col, within_order)
     write_table(merged, out_path, mode="errorifexists")
-    # Inserted rows are the new version's rows that came from files; only the
-    # in-file counts need the new data again.
+    # Inserted rows are the new version's rows of a file beyond those the master
+    # had; only the in-file counts need the new data again.
     spark = master.sparkSession
-    inserted = (spark.read.parquet(out_path).where(F.col(file_col).isNotNull())
-                .groupBy(file_col).agg(F.count(F.lit(1)).alias("inserted")))
+    versions = spark.read.parquet(out_path).select(file_col, F.lit(1).alias("n"))
+    if file_col in master.columns:
+        versions = versions.unionByName(master.select(file_col, F.lit(-1).alias("n")))
+    inserted = versions.where(F.col(file_col).isNotNull()).groupBy(file_col).agg(F.sum("n").alias("inserted"))
     rows = new.groupBy(file_col).agg(F.count(F.lit(1)).alias("rows"))
     offered = merge.offered_counts(new, file_col)
     audit = (rows.join(offered, file_col, "left").join(inserted, file_col, "left")
@@ -161,41 +184,49 @@ def append_to_master(master: DataFrame, new: DataFrame, out_path: str, file_col:
     return audit
 
 
-def read_collection_files(spark: SparkSession, files=(), folder: str | None = None) -> DataFrame:
+def read_collection_files(spark: SparkSession, files=(), folder: str | None = None,
+                          schema: T.StructType = WIDE_SCHEMA) -> DataFrame:
     """Collected CSV files as postings with ``file_rank`` (input order) and ``row_in_file``.
 
     A folder's ``*.csv`` files win over a file list; missing files are skipped
-    and reported; headers may differ between files (columns align by name).
+    and reported; headers may differ between files (columns align by name, and
+    columns that no schema declares are kept as text).
     """
     from jobtide.sources import csv_files
     paths = csv_files.qualify(spark, csv_files.collection_files(spark, files, folder))
-    schema = T.StructType(POSTINGS_RAW_SCHEMA.fields + [T.StructField("file_rank", T.IntegerType()),
-                                                        T.StructField("row_in_file", T.LongType())])
     if not paths:
         log.warning("no collection files to read")
-        return spark.createDataFrame([], schema)
-    rows = csv_files.read_aligned(spark, paths, POSTINGS_RAW_SCHEMA, keep_source=True)
-    # One row per input file: a parameter-sized table.
+    rows = csv_files.read_aligned(spark, paths, schema, keep_source=True, keep_undeclared=True)
+    # One row per input file; the empty list gives an empty table.
     ranks = spark.createDataFrame([(p, i) for i, p in enumerate(paths)], "file string, file_rank int")
-    return (rows.join(F.broadcast(ranks), "file").withColumnRenamed("rid", "row_in_file").drop("file"))
+    return rows.join(ranks, "file").withColumnRenamed("rid", "row_in_file").drop("file")
 
 
-def append_files_to_master(spark: SparkSession, master_path: str, out_path: str, files=(),
-                           folder: str | None = None) -> DataFrame:
+def append_files_to_master(spark: SparkSession, master_path: str, out_path: str, files=(), folder: str | None = None,
+                           remove_duplicates: bool = True) -> DataFrame:
     """Merge collection files into the master at ``master_path`` and write the new version to ``out_path``.
 
-    A missing master is an empty one. Files take precedence in input order,
-    rows in file order. Returns the per-file audit (rows, offered, inserted).
+    A missing master is an empty one; a stored one is read with all the columns
+    it has. Files take precedence
+    in input order, rows in file order.
+    Without ``remove_duplicates`` every row is appended. Returns the per-file
+    audit (rows, offered, inserted).
     """
     from jobtide.schemas import MASTER_SCHEMA
-    from jobtide.sources.tables import read_or_empty
+    from jobtide.session import path_exists
     if master_path.rstrip("/") == out_path.rstrip("/"):
         raise ValueError("the new master version must not overwrite the master being read")
-    master = read_or_empty(spark, master_path, MASTER_SCHEMA)
-    new = read_collection_files(spark, files, folder)
-    merged = merge.merge_into_master(master, new, "file_rank", ("row_in_file",))
-    write_table(merged.drop("row_in_file"), out_path, mode="errorifexists")
-    audit = merge.merge_audit(master, new, "file_rank", ("row_in_file",))
+    master = (spark.read.parquet(master_path) if path_exists(spark, master_path)
+              else spark.createDataFrame([], MASTER_SCHEMA))
+    known = {f.name: f for f in [*master.schema.fields, *WIDE_SCHEMA.fields]}
+    new = read_collection_files(spark, files, folder, T.StructType(list(known.values())))
+    merged = merge.merge_into_master(master, new, "file_rank", ("row_in_file",), remove_duplicates)
+    write_table(merged.drop("file_rank", "row_in_file"), out_path, mode="errorifexists")
+    if remove_duplicates:
+        audit = merge.merge_audit(master, new, "file_rank", ("row_in_file",))
+    else:
+        n = F.count(F.lit(1))
+        audit = new.groupBy("file_rank").agg(n.alias("rows"), n.alias("offered"), n.alias("inserted"))
     log.info("master append from files: %s", [tuple(r) for r in audit.orderBy("file_rank").collect()])
     return audit
 
@@ -209,7 +240,7 @@ def tech_dictionary(tag_pages: DataFrame, stop_words: DataFrame, limit: int = 20
 
 def tag_postings(postings: DataFrame, dictionary: DataFrame, row_key: str = "master_seq") -> DataFrame:
     """Replace ``description`` with ``technologies``; all other columns unchanged."""
-    tagged = tagging.tag_descriptions(postings, dictionary, "description", "technologies", row_key)
+    tagged = tagging.tag_descriptions(postings, dictionary)
     cols = [c for c in postings.columns if c not in ("description", row_key)]
     return tagged.select(*cols, "technologies", row_key)
 
@@ -223,9 +254,18 @@ def run_tag_postings(master: DataFrame, tag_pages: DataFrame, stop_words: DataFr
 # ---------------------------------------------------------------- geo cache
 
 def run_geo_refresh(postings: DataFrame, cache: DataFrame, gazetteer: DataFrame, out_path: str,
-                    location_col: str = "location") -> None:
-    """Write the grown cache as a new version (also when every new entry is an error)."""
-    write_table(geo.refresh(postings, cache, gazetteer, location_col), out_path)
+                    location_col: str = "location", retry_errors: bool = False) -> None:
+    """Write the grown cache as a new version (also when every new entry is an error).
+
+    Failed lookups are tried again only with ``retry_errors``, which also
+    reports how many of them found an answer.
+    """
+    write_table(geo.refresh(postings, cache, gazetteer, location_col, retry_errors), out_path)
+    if retry_errors:
+        failed = cache.where("status = 'error'").select("location")
+        now = read_cache(cache.sparkSession, out_path).join(failed, "location", "left_semi")
+        tried, left = now.agg(F.count(F.lit(1)), F.count_if(F.col("status") == "error")).first()
+        log.info("geo cache: %d failed lookups tried again, %d resolved", tried, tried - left)
 
 
 def read_cache(spark: SparkSession, path: str) -> DataFrame:
@@ -258,15 +298,15 @@ class TrainingResult:
 
 
 def run_training_table(tagged: DataFrame, cache: DataFrame, gazetteer: DataFrame, cache_out: str,
-                       table_out: str, fill_threshold: float = 0.2) -> TrainingResult:
-    """Clean, prune sparse columns, encode site, tier companies and resolve locations.
+                       table_out: str, fill_threshold: float = 0.2, keep: tuple[str, ...] = ()) -> TrainingResult:
+    """Clean, prune sparse columns (but those in ``keep``), encode site, tier companies and resolve locations.
 
     The location cache is grown with this table's misses and saved first, and
     the rows are enriched from the saved version.
     """
     spark = tagged.sparkSession
     cleaned = clean_tagged(tagged)
-    pruned, dropped = profiling.drop_sparse_columns(cleaned, fill_threshold, keep=TRAINING_KEEP)
+    pruned, dropped = profiling.drop_sparse_columns(cleaned, fill_threshold, keep=TRAINING_KEEP + keep)
     run_geo_refresh(cleaned, cache, gazetteer, cache_out)
     coded = encoding.first_seen_codes(pruned, "site", "master_seq", "site_code").drop("site")
     tiered = encoding.company_tiers(coded, "company", "company_tier").drop("company")

@@ -12,6 +12,7 @@ distinct postings see each copy once.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,15 +23,17 @@ from jobtide.functions.cleaning import missing_amount, null_sentinel_columns, pa
 from jobtide.functions.text import list_to_text, text_to_list
 from jobtide.operators import dedup, encoding, geo, merge, profiling, reports, search, similarity, sketches, tagging
 from jobtide.plans import classifier, jobs
-from jobtide.schemas import POSTINGS_RAW_COLUMNS, POSTINGS_RAW_SCHEMA
-from jobtide.session import Scratch
+from jobtide.schemas import MERGE_KEY, POSTINGS_RAW_COLUMNS, POSTINGS_RAW_SCHEMA, RAW_ORDER
+from jobtide.session import Scratch, is_folder, path_exists
 from jobtide.sources import csv_files, geo_cache_json
-from jobtide.sources.tables import master_postings, postings_raw, read_table
+from jobtide.sources.tables import master_postings, postings_raw, read_table, table_path
 from jobtide.sources.tag_pages import tag_dictionary_pages
 from jobtide.streaming import daily as daily_stream
 from jobtide.streaming import state_tables
 from jobtide.streaming.sources import posting_files_stream
 
+log = logging.getLogger(__name__)
+
 TAG_LIMIT = 200
 
 
@@ -244,14 +247,62 @@ def monthly_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
     daily, monthly = scratch.path("daily"), scratch.path("monthly")
     jobs.run_daily_ingest(postings_raw(spark, base_dir), daily)
     res = jobs.compact_month(spark, daily, monthly, MONTHLY_AS_OF, final=True)
-    for part in res.daily_partitions:
-        scratch.remove(part)
+    jobs.retire_daily(scratch, res)
     if not res.written:
         return spark.createDataFrame([], POSTINGS_RAW_SCHEMA).withColumns(
             {"month": F.lit(res.month), "is_final": F.lit(True)})
     return jobs.read_monthly(spark, monthly, res.month, True)
 
 
+LAST_MONTH_END = dt.date(2026, 6, 1)
+
+
+def month_end_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Close every finished month: write its final table, then retire its daily data; list where each posting is."""
+    scratch = Scratch(spark, "month_end_runs")
+    daily, monthly = scratch.path("daily"), scratch.path("monthly")
+    jobs.run_daily_ingest(postings_raw(spark, base_dir), daily)
+    first = jobs.read_daily(spark, daily).agg(F.min("scrape_date")).first()[0]
+    as_of = first.replace(day=1) if first else LAST_MONTH_END
+    while as_of < LAST_MONTH_END:
+        as_of = (as_of + dt.timedelta(days=32)).replace(day=1)
+        jobs.retire_daily(scratch, jobs.compact_month(spark, daily, monthly, as_of, final=True))
+    month = F.date_format("scrape_date", "MM-yyyy").alias("month")
+    left = jobs.read_daily(spark, daily).select("seq", F.lit("daily").alias("store"), month)
+    if not path_exists(spark, monthly):
+        return left
+    closed = spark.read.schema(POSTINGS_RAW_SCHEMA).parquet(monthly)
+    return closed.select("seq", F.lit("monthly").alias("store"), month).unionByName(left)
+
+
+def market_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Carry all postings through daily, monthly and master tables; technology demand of the grown master."""
+    scratch = Scratch(spark, "market_refresh")
+    daily, monthly, grown, tagged = (scratch.path(n) for n in ("daily", "monthly", "master", "tagged"))
+    jobs.run_daily_ingest(postings_raw(spark, base_dir), daily)
+    by_month = jobs.read_daily(spark, daily).drop(jobs.RUN_PARTITION).withColumn("month", F.date_format("scrape_date", "yyyy-MM"))
+    jobs.write_table(dedup.dedup_cascade(by_month, scope=("month",)), monthly, partition_by=("month",))
+    months = spark.read.schema(by_month.schema).parquet(monthly)
+    for r in jobs.append_to_master(master_postings(spark, base_dir), months, grown, "month", RAW_ORDER):
+        log.info("month %s: %d rows offered, %d inserted", r.month, r.offered, r.inserted)
+    jobs.write_table(tagging.tag_descriptions(spark.read.parquet(grown), _dictionary(spark, base_dir)).drop("description"), tagged)
+    named = spark.read.parquet(tagged).select(F.explode("technologies").alias("technology"), "job_level", "month")
+    return named.groupBy("technology").agg(
+        F.count(F.lit(1)).alias("offers"), F.count_if(F.col("job_level") == reports.ENTRY_LEVEL).alias("entry_offers"),
+        F.count("month").alias("new_offers"))
+
+
+def salary_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quartiles of yearly pay in euros per technology and seniority level, whatever period the offers state."""
+    first = dedup.keep_first(read_table(spark, base_dir, "postings_wide"), MERGE_KEY, ("seq",))
+    return reports.salary_bands(tagging.tag_descriptions(reports.yearly_pay(first), _dictionary(spark, base_dir)))
+
+
+def search_grid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The numbered board searches with the postings each has collected."""
+    return search.searches(spark, postings_raw(spark, base_dir))
+
+
 def _merge_inputs(spark, base_dir):
     return master_postings(spark, base_dir), postings_raw(spark, base_dir)
 
@@ -358,8 +409,7 @@ def list_literal_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
 def monthly_tech_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Month-by-month demand per technology over deduplicated collected postings."""
     kept = dedup.dedup_daily_then_monthly(postings_raw(spark, base_dir))
-    tagged = jobs.tag_postings(kept.select("seq", "month", "description"), _dictionary(spark, base_dir),
-                               row_key="seq")
+    tagged = jobs.tag_postings(kept.select("seq", "month", "description"), _dictionary(spark, base_dir), "seq")
     return reports.tech_share_by_group(tagged, "month")
 
 
@@ -401,6 +451,14 @@ def geo_cache_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.read_cache(spark, out)
 
 
+def geo_cache_retry(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cache grown by the master's misses, with failed lookups tried again."""
+    m, cache, gaz = _geo_inputs(spark, base_dir)
+    out = Scratch(spark, "geo_cache_retry").path("cache_v1")
+    jobs.run_geo_refresh(m, cache, gaz, out, retry_errors=True)
+    return jobs.read_cache(spark, out)
+
+
 def geo_cache_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cache grown by the resolved misses of the master (written as a new version)."""
     m, cache, gaz = _geo_inputs(spark, base_dir)
@@ -472,14 +530,14 @@ def remote_share_by_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- training and report
 
-def _run_training(spark, base_dir, scratch: Scratch) -> jobs.TrainingResult:
+def _run_training(spark, base_dir, scratch: Scratch, keep: tuple[str, ...] = ()) -> jobs.TrainingResult:
     master = master_postings(spark, base_dir)
     tagged_path = scratch.path("tagged")
     jobs.run_tag_postings(master, read_table(spark, base_dir, "tag_pages"),
                           read_table(spark, base_dir, "stop_words"), tagged_path, TAG_LIMIT)
     return jobs.run_training_table(spark.read.parquet(tagged_path), read_table(spark, base_dir, "geo_cache"),
                                    read_table(spark, base_dir, "gazetteer"), scratch.path("cache_v1"),
-                                   scratch.path("training"))
+                                   scratch.path("training"), keep=keep)
 
 
 def training_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -503,6 +561,9 @@ def search_postings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _posting_stream(spark, base_dir) -> DataFrame:
     """The raw postings table as a file stream (new files of the table become new batches)."""
+    table = table_path(base_dir, "postings_raw")
+    if is_folder(spark, table):
+        return posting_files_stream(spark, table)
     return posting_files_stream(spark, base_dir, glob="postings_raw.parquet")
 
 
@@ -589,6 +650,7 @@ def level_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     One row per master posting: its known level (or null), the model's
     prediction and the filled level (known level first).
     """
-    res = _run_training(spark, base_dir, Scratch(spark, "level_classifier"))
+    # Levels are what the model learns from and fills, so they stay however sparse they are.
+    res = _run_training(spark, base_dir, Scratch(spark, "level_classifier"), keep=(classifier.LABEL,))
     filled, _ = classifier.fill_levels(spark.read.parquet(res.table_path))
     return filled
