@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.session import Scratch
@@ -35,13 +35,21 @@ def chunks(batch: pa.RecordBatch, column: int = 1, size: int = CHUNK_BYTES) -> I
         yield first, values
 
 
-def written(df: DataFrame, scratch: Scratch, name: str) -> DataFrame:
-    """The rows written to the job's shared folder and read back: later steps survive lost executors and reuse them."""
-    path = scratch.path(name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+#: Makes Spark drop a query's shuffle files when the query ends, not when the driver happens to collect its garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def salted(*cols: str | Column, salts: int = 64) -> Column:
-    """A small number derived from the columns, for splitting hot groups."""
-    return F.pmod(F.xxhash64(*cols), F.lit(salts)).cast("int")
+def written(df: DataFrame, scratch: Scratch, name: str) -> DataFrame:
+    """The rows written to the job's shared folder and read back.
+
+    Later steps survive lost executors and reuse the rows, so the shuffle files
+    behind them are no longer needed and are dropped.
+    """
+    path, conf = scratch.path(name), df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -84,51 +84,59 @@ def phrases(texts: list[bytes], width: int) -> tuple[np.ndarray, ...]:
             first - (ends - sizes)[text[first]], last - first + 1)
 
 
-def _parse(texts: DataFrame, width: int) -> DataFrame:
-    """``trigger, phrase, id, at, n``: the parse of all texts.
+SORTED = ["trigger", "phrase", "id", "at", "n"]
+
+
+def _sortable(ids: pa.Array, trigger: np.ndarray, phrase: np.ndarray, row: np.ndarray, at: np.ndarray,
+              n: np.ndarray) -> pa.RecordBatch:
+    """Rows of ``SORTED``, those that repeat one of a smaller id among them marked by a null ``phrase``.
 
-    A phrase that a smaller id of the same batch has is known to repeat: its
-    ``phrase`` is null and its trigger a mere number, so that a phrase common to
-    very many documents does not pile up in one place.
+    The trigger of a marked row is a mere number, so that a phrase common to
+    very many documents does not pile up in one place when rows are dealt out.
     """
+    rank = pc.rank(ids, sort_keys="ascending", tiebreaker="dense").to_numpy().astype(np.int64)[row]
+    order = np.lexsort((rank, phrase, trigger))
+    new = np.flatnonzero(np.r_[True, (np.diff(trigger[order]) != 0) | (np.diff(phrase[order]) != 0)][:len(order)])
+    least = np.repeat(rank[order[new]], np.diff(np.r_[new, len(order)]))
+    again = np.zeros(len(order), bool)
+    again[order] = rank[order] > least
+    trigger = np.where(again, _mixed(trigger + (row * 2 ** 32 + at).astype(np.uint64)), trigger)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(trigger.view(np.int64)), pa.array(phrase.view(np.int64), mask=again), ids.take(pa.array(row)),
+         pa.array(at.astype(np.int32)), pa.array(n.astype(np.int32))], SORTED)
+
+
+def _parse(texts: DataFrame, width: int) -> DataFrame:
+    """The parse of all ``id, text`` as rows of ``SORTED``."""
     id_type = texts.schema["id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0)
-            rank = pc.rank(ids, sort_keys="ascending", tiebreaker="dense").to_numpy().astype(np.int64)
             for begin, part in chunks(batch, size=CHUNK):
                 trigger, phrase, text, at, n = phrases(part, width)
-                row = text + begin
-                order = np.lexsort((rank[row], phrase, trigger))
-                same = np.flatnonzero(np.r_[True, (np.diff(trigger[order]) != 0) | (np.diff(phrase[order]) != 0)])
-                least = np.repeat(rank[row[order[same]]], np.diff(np.r_[same, len(order)]))
-                again = np.zeros(len(order), bool)
-                again[order] = rank[row[order]] > least
-                trigger = np.where(again, _mixed(trigger + (row * 2 ** 32 + at).astype(np.uint64)), trigger)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(trigger.view(np.int64)), pa.array(phrase.view(np.int64), mask=again), ids.take(pa.array(row)),
-                     pa.array(at.astype(np.int32)), pa.array(n.astype(np.int32))], ["trigger", "phrase", "id", "at", "n"])
+                yield _sortable(batch.column(0), trigger, phrase, text + begin, at, n)
 
     return texts.mapInArrow(run, f"trigger bigint, phrase bigint, id {id_type}, at int, n int")
 
 
 def _strings(edges: DataFrame, width: int) -> DataFrame:
-    """``trigger, string, id, at``: the strings of the phrases in ``id, text, edges``."""
+    """The strings of the phrases in ``id, text, edges`` as rows of ``SORTED``, each a phrase of its own."""
     id_type = edges.schema["id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            held, size = [], 0
             for i, (text, edge) in enumerate(zip(batch.column("text"), batch.column("edges"), strict=True)):
                 trigger, at, n = (edge.values.field(c).to_numpy() for c in ("trigger", "at", "n"))
                 start = np.repeat(at - np.cumsum(n) + n, n) + np.arange(n.sum())
                 string = Rolling(np.frombuffer(text.as_py(), np.uint8)).hashes(start, start + width)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(trigger, n)), pa.array(string.view(np.int64)),
-                     batch.column("id").take(pa.array(np.full(len(start), i))), pa.array(start.astype(np.int32))],
-                    ["trigger", "string", "id", "at"])
+                held.append((np.repeat(trigger, n).view(np.uint64), string, np.full(len(start), i), start, np.ones(len(start), int)))
+                size += len(start)
+                if size > CHUNK // 4 or i == len(batch) - 1:
+                    yield _sortable(batch.column("id"), *map(np.concatenate, zip(*held, strict=True)))
+                    held, size = [], 0
 
-    return edges.select("id", "text", "edges").mapInArrow(run, f"trigger bigint, string bigint, id {id_type}, at int")
+    return edges.select("id", "text", "edges").mapInArrow(run, f"trigger bigint, phrase bigint, id {id_type}, at int, n int")
 
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 50) -> DataFrame:
@@ -155,11 +163,11 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     edges = (found.where("NOT repeat").groupBy("id")
              .agg(F.collect_list(F.struct("trigger", "at", "n")).alias("edges")))
-    strings = _strings(texts.join(edges, "id"), width)
-    first = strings.groupBy("trigger", "string").agg(F.min("id").alias("owner"), F.max("id").alias("last")).where("owner < last")
-    shared = strings.join(first.select("trigger", "string", "owner"), ["trigger", "string"]).where("id > owner")
-    spans = found.where("repeat").select("id", "at", "n").unionByName(shared.select("id", "at", F.lit(1).alias("n")))
-    return spans.groupBy("id").agg(F.collect_list(F.struct("at", "n")).alias("spans"))
+    owner = F.min("id").over(Window.partitionBy("trigger", "phrase"))
+    shared = (_strings(texts.join(edges, "id"), width).withColumn("owner", owner)
+              .where("phrase IS NULL OR id > owner").select("id", "at", "n"))
+    spans = found.where("repeat").select("id", "at", "n").unionByName(shared)
+    return written(spans.groupBy("id").agg(F.collect_list(F.struct("at", "n")).alias("spans")), scratch, "spans")
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 50) -> DataFrame:
