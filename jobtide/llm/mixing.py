@@ -137,6 +137,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
               .withColumn("part", F.shiftrightunsigned("draw", 52)))
 
     def choose(key: tuple, lengths: pd.DataFrame) -> pd.DataFrame:
+        lengths = lengths.sort_values("size")  # rows of a group come in any order
         chosen = fit(lengths["size"].to_numpy(), lengths["n"].to_numpy(), int(lengths["rest"].iloc[0]), seed + int(key[0]))
         return pd.DataFrame({"rank": lengths["rank"], "size": lengths["size"], "chosen": chosen})
 

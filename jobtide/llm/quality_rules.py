@@ -147,8 +147,11 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
 
 def scored(docs: DataFrame, model: RuleEnsemble, text_col: str = "text", score_col: str = "score") -> DataFrame:
-    """``docs`` with the probability that a text is good, as a last column that replaces any of that name."""
-    stats = statistics(F.col(text_col))
-    packed = docs.withColumn("text statistics", F.struct(*[c.cast("double").alias(n) for n, c in stats.items()]))
-    own = {n: F.col(f"`text statistics`.{n}") for n in stats}
-    return packed.select(*[F.col(f"`{c}`") for c in docs.columns if c != score_col], model.score(own).alias(score_col))
+    """``docs`` with the probability that a text is good, as a last column that replaces any of that name.
+
+    The statistics are bound to a variable: Spark computes them once a text,
+    however many rules name them and wherever it moves a filter on the score.
+    """
+    stats = F.array(F.struct(*[c.cast("double").alias(n) for n, c in statistics(F.col(text_col)).items()]))
+    score = F.transform(stats, lambda s: model.score({n: s[n] for n in statistics(F.col(text_col))}))[0]
+    return docs.select(*[docs[c] for c in docs.columns if c != score_col], score.alias(score_col))
