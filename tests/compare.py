@@ -8,7 +8,7 @@ import math
 from collections import Counter
 
 TABLES = ("postings_raw", "master_postings", "gazetteer", "geo_cache", "tag_pages", "stop_words",
-          "boundary_features", "place_regions")
+          "boundary_features", "place_regions", "postings_wide")
 
 
 def _norm(v):
@@ -17,7 +17,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return float(f"{v:.8g}")
+        return float(f"{v * (1 + 1e-13):.8g}")  # so that a last digit of five rounds the same way in both
     if isinstance(v, decimal.Decimal):
         return _norm(float(v))
     if isinstance(v, (list, tuple)):

@@ -22,7 +22,7 @@ def test_approx_thresholds_between_neighbouring_quantiles(spark, data_dir):
         r = queries.approx_company_thresholds(spark, base).first()
         assert _exact_quantile(counts, 0.015) - 1e-9 <= r.lo_quantile <= _exact_quantile(counts, 0.035) + 1e-9
         assert _exact_quantile(counts, 0.965) - 1e-9 <= r.hi_quantile <= _exact_quantile(counts, 0.985) + 1e-9
-        assert r.lo_quantile in counts and r.hi_quantile in counts
+        assert min(counts) <= r.lo_quantile <= r.hi_quantile <= max(counts)
 
 
 def test_approx_distinct_companies_within_five_percent(spark, data_dir):

@@ -27,3 +27,9 @@ def test_learns_level_from_technologies_and_fills_missing(spark):
     assert all(r.level_filled is not None for r in out)
     assert all(r.level_filled == r.job_level for r in out if r.job_level is not None)
     assert filled.where(F.col("job_level").isNull()).count() == df.where(F.col("job_level").isNull()).count()
+
+
+def test_without_any_level_nothing_is_filled(spark):
+    df = spark.createDataFrame([(1, ["sql"])], "master_seq long, technologies array<string>")
+    filled, acc = classifier.fill_levels(df)
+    assert acc is None and [tuple(r) for r in filled.collect()] == [(1, None, None, None)]

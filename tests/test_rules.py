@@ -80,11 +80,11 @@ def test_sentinels_are_whole_cell_and_case_sensitive(spark):
 
 def test_posting_dates(spark):
     df = spark.createDataFrame([("2026-01-05",), ("2026-01-05 10:11:12",), ("2026-02-30",), (" 2026-01-05",),
-                                ("2026-01-05T10:11:12",), ("hace 3 días",), ("",), (None,), ("2026-01-05 24:00:00",)],
+                                ("2026-01-05T10:11:12",), ("hace 3 días",), ("",), (None,), ("2026-01-05 24:00:00",), ("2026-01-05\n",)],
                                "s string")
     out = [r.d for r in df.select(parse_posting_date(F.col("s")).alias("d")).collect()]
     assert out[:2] == [dt.datetime(2026, 1, 5), dt.datetime(2026, 1, 5, 10, 11, 12)]
-    assert out[2:] == [None] * 7
+    assert out[2:] == [None] * 8
 
 
 def test_fill_rule(spark):
@@ -125,7 +125,7 @@ FIXTURE_DICT = ["python", "sql", "aws", "docker", "c++", "go", "r", "node.js", "
 def _tag(spark, texts):
     d = spark.createDataFrame([(t, len(t) <= 2) for t in FIXTURE_DICT], "term string, case_sensitive boolean")
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "k int, description string")
-    return [r.technologies for r in tagging.tag_descriptions(df, d, row_key="k").orderBy("k").collect()]
+    return [r.technologies for r in tagging.tag_descriptions(df, d).orderBy("k").collect()]
 
 
 def test_tagging_cases(spark):
@@ -135,17 +135,6 @@ def test_tagging_cases(spark):
                    ["java", "javascript"], ["spring-boot"]]
 
 
-def test_tagging_strategies_agree(spark):
-    texts = ["Python y PYTHON, Go, AWS/Docker, Node.js.", "go r C++ .NET JavaScript", None, "kubernetes R r",
-             "spring-boot SPRING-BOOT sql,SQL;sql"]
-    d = spark.createDataFrame([(t, len(t) <= 2) for t in FIXTURE_DICT], "term string, case_sensitive boolean")
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "k int, description string")
-    inline = {r.k: r.technologies for r in tagging.tag_descriptions(df, d).collect()}
-    joined = {r.k: r.technologies for r in tagging.tag_descriptions_by_join(df, d, "description", "technologies",
-                                                                           "k").collect()}
-    assert inline == joined
-
-
 def test_dictionary_build(spark):
     tags = spark.createDataFrame([("python",), ("testing",), ("this",), ("go",), ("c",), ("Qt",), (None,), ("python",)],
                                  "name string")
@@ -255,6 +244,57 @@ def test_master_append_from_files(spark, tmp_dir):
     assert empty_master.count() == 1
 
 
+def test_repeated_file_appends_keep_every_value(spark, tmp_dir):
+    import os
+    os.makedirs(f"{tmp_dir}/in")
+    wide = [f"extra{i}" for i in range(40)]
+    with open(f"{tmp_dir}/in/12-2025.csv", "w", encoding="utf-8") as f:  # forty columns before the known ones
+        f.write(",".join([*wide, "id", "job_url", "title", "emails"]) + "\n" + ",".join([*map(str, range(40)), "a", "u1", "first", "x@y"]) + "\n")
+    with open(f"{tmp_dir}/in/01-2026.csv", "w", encoding="utf-8") as f:
+        f.write("id,title,job_url\na,later,u1\nb,new,u2\n")
+    jobs.append_files_to_master(spark, f"{tmp_dir}/none", f"{tmp_dir}/v1", folder=f"{tmp_dir}/in")
+    one = {r.id: r for r in spark.read.parquet(f"{tmp_dir}/v1").collect()}
+    assert (one["a"].title, one["a"].extra39, one["a"].emails, one["b"].title) == ("first", "39", "x@y", "new")
+    with open(f"{tmp_dir}/more.csv", "w", encoding="utf-8") as f:
+        f.write("id,job_url,title\nc,u3,third\na,u1,again\n")
+    jobs.append_files_to_master(spark, f"{tmp_dir}/v1", f"{tmp_dir}/v2", files=[f"{tmp_dir}/more.csv"])
+    two = {r.id: r for r in spark.read.parquet(f"{tmp_dir}/v2").collect()}
+    assert {k: two[k] for k in one} == one and two["c"].title == "third" and "file_rank" not in one["a"]
+    jobs.append_files_to_master(spark, f"{tmp_dir}/v2", f"{tmp_dir}/v3", files=[f"{tmp_dir}/more.csv"], remove_duplicates=False)
+    assert sorted(r.title for r in spark.read.parquet(f"{tmp_dir}/v3").collect()) == ["again", "first", "new", "third", "third"]
+
+
+def test_approximate_thresholds_of_few_companies(spark):
+    counts = spark.createDataFrame([(n,) for n in (1, 2, 3, 4, 10)], "offers long")
+    r = encoding.approx_count_thresholds(counts).first()
+    assert 1.06 <= r.lo_quantile <= 1.14 and 9.16 <= r.hi_quantile <= 9.64 and (r.lo, r.hi) == (1, 9)
+
+
+def test_training_table_and_report_of_a_few_postings(spark, tmp_dir):
+    from jobtide.schemas import GEO_CACHE_SCHEMA, MASTER_SCHEMA
+    tagged_schema = [f for f in MASTER_SCHEMA.fields if f.name != "description"]
+    rows = master_rows(spark, [
+        {"master_seq": 1, "site": "indeed", "company": "A", "location": "Madrid", "job_level": "entry level", "min_amount": 0.0,
+         "is_remote": True, "date_posted": "2026-01-05", "job_function": "Unknown"},
+        {"master_seq": 2, "site": "linkedin", "company": "Unknown", "location": "Nowhere", "job_level": "director",
+         "min_amount": 10.0, "is_remote": False, "date_posted": "yesterday", "job_function": "nan"},
+        {"master_seq": 3, "site": "indeed", "company": "A", "location": None, "job_level": None, "min_amount": 20.0}])
+    techs = spark.createDataFrame([(1, ["aws", "sql"]), (2, ["sql"]), (3, None)], "master_seq long, technologies array<string>")
+    tagged = rows.select([f.name for f in tagged_schema]).join(techs, "master_seq")
+    cache = spark.createDataFrame([("Madrid", "España", "Madrid", "ok")], GEO_CACHE_SCHEMA)
+    gazetteer = spark.createDataFrame([], "location string, address string, attributes map<string,string>, failed boolean")
+    res = jobs.run_training_table(tagged, cache, gazetteer, f"{tmp_dir}/cache", f"{tmp_dir}/training")
+    out = spark.read.parquet(res.table_path).orderBy("master_seq").collect()
+    assert "job_function" in res.dropped["empty"] and "job_function" not in out[0]
+    assert [(r.site_code, r.country, r.city, r.min_amount) for r in out] == [
+        (0, "España", "Madrid", None), (1, "Desconocido", "Desconocido", 10.0), (0, None, None, 20.0)]
+    assert [r.company_tier for r in out][1] == 1 and out[0].company_tier == out[2].company_tier
+    report = {(r.report, r.item, r.item2): r.offers for r in jobs.market_report(spark.read.parquet(res.table_path)).collect()}
+    assert report[("technology", "sql", None)] == 2 and report[("technology_entry", "sql", None)] == 1
+    assert report[("remote_location", "España", "Madrid")] == 1 and report[("province", "Madrid", None)] == 1
+    assert report[("job_level", "director", None)] == 1
+
+
 def test_daily_ingest_from_search_results(spark, tmp_dir):
     import datetime as dt
     # made-up search results of one run: a city search, a remote search and a failed one

@@ -87,6 +87,14 @@ def test_list_text_round_trip(spark):
     assert [r.b for r in junk.select(text_to_list(F.col("s")).alias("b")).collect()] == [None, None, ["x", "y"]]
 
 
+def test_list_text_keeps_apostrophes_and_rejects_other_text(spark):
+    lists = [["L'Hospitalet", "a\\b", 'say "x"', "'", ""], [], ["x, y", "[z]"]]
+    df = spark.createDataFrame([(x,) for x in lists], "t array<string>").select(list_to_text(F.col("t")).alias("s"))
+    assert [r.b for r in df.select(text_to_list(F.col("s")).alias("b")).collect()] == lists
+    junk = spark.createDataFrame([(x,) for x in ("['a'] x", "[1, 2]", "['a' 'b']", "['a'", "[,]", "")], "s string")
+    assert {r.b for r in junk.select(text_to_list(F.col("s")).alias("b")).collect()} == {None}
+
+
 def test_snapshot_sink_and_quoted_items(spark, tmp_dir):
     from jobtide.functions.text import location_part, quoted_items
     from jobtide.sources.tables import read_or_empty

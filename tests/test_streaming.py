@@ -159,3 +159,24 @@ def test_monthly_stream_equals_batch_compaction(spark, data_dir, tmp_dir):
     newest = raw.agg(F.max(F.date_format("scrape_date", "yyyy-MM"))).first()[0]
     want = {(r.seq, f"{r.month[5:]}-{r.month[:4]}", r.month < newest) for r in kept.collect()}
     assert got == want
+
+
+def test_master_stream_with_a_run_split_out_of_order_and_an_empty_start(spark, tmp_dir):
+    from tests.helpers import master_rows, raw_rows
+    master = master_rows(spark, [{"id": "a", "job_url": "u", "title": "old", "master_seq": 1}])
+    batches = [[{"seq": 3, "id": "a", "job_url": "u", "title": "known"}], [{"seq": 2, "id": "b", "job_url": "v", "title": "second"}],
+               [{"seq": 1, "id": "b", "job_url": "v", "title": "first"}]]
+    os.makedirs(f"{tmp_dir}/landing")
+    for i, rows in enumerate(batches):
+        pq.write_table(raw_rows(spark, rows).toArrow(), f"{tmp_dir}/landing/{i}.parquet")
+        out = state_tables.stream_master_append(_stream(spark, f"{tmp_dir}/landing"), master, f"{tmp_dir}/state")
+    assert sorted(r.title for r in out.collect()) == ["first", "old"]
+
+
+def test_streams_read_tables_stored_as_folders(spark, data_dir, tmp_dir):
+    from jobtide.plans import queries
+    for table in ("postings_raw", "master_postings"):
+        spark.read.parquet(f"{data_dir}/sf0.001/{table}.parquet").repartition(3).write.parquet(f"{tmp_dir}/{table}.parquet")
+    assert _seq_multiset(queries.stream_daily_ingest(spark, tmp_dir)) == _seq_multiset(queries.daily_ingest(spark, tmp_dir))
+    key = lambda df: sorted((r.id, r.job_url or "", r.seq or 0) for r in df.collect())
+    assert key(queries.stream_master_append(spark, tmp_dir)) == key(queries.master_append(spark, tmp_dir))
