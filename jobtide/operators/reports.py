@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -110,6 +111,27 @@ def cooccurrence(df: DataFrame, tech_col: str = "technologies") -> DataFrame:
     return pairs.groupBy("tech_a", "tech_b").agg(F.count(F.lit(1)).alias("offers"))
 
 
+def technology_stacks(df: DataFrame, tech_col: str = "technologies", min_share: float = 0.05, min_offers: int = 10,
+                      min_size: int = 3) -> DataFrame:
+    """``stack, offers, share, entry_offers``: sets of technologies that many postings name together.
+
+    Frequent sets come from FP-growth, whose groups are split by item. Entry
+    level postings are counted through the first technology of a set.
+    """
+    named = df.where(F.col(tech_col).isNotNull())
+    rows = named.count()
+    least = max(min_offers, -(-rows * round(min_share * 1000) // 1000))
+    if least > rows:
+        return df.sparkSession.createDataFrame([], "stack array<string>, offers bigint, share double, entry_offers bigint")
+    found = FPGrowth(itemsCol=tech_col, minSupport=(least - 0.5) / rows).fit(named.select(tech_col)).freqItemsets
+    stacks = found.where(F.size("items") >= min_size).select(F.array_sort("items").alias("stack"), F.col("freq").alias("offers"))
+    entry = entry_level(named).select(tech_col, F.explode(tech_col).alias("first"))
+    counts = (stacks.select("stack", F.col("stack")[0].alias("first")).join(entry, "first")
+              .where(F.size(F.array_except("stack", tech_col)) == 0).groupBy("stack").agg(F.count(F.lit(1)).alias("entry_offers")))
+    return stacks.join(counts, "stack", "left").select(
+        "stack", "offers", (F.col("offers") / rows).alias("share"), F.coalesce("entry_offers", F.lit(0)).cast("bigint").alias("entry_offers"))
+
+
 def salary_by_technology(df: DataFrame, amount_col: str = "min_amount",
                          tech_col: str = "technologies") -> DataFrame:
     """Per technology: postings stating an amount, its exact median and its mean."""

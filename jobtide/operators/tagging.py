@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.functions.text import tokens
+from jobtide.functions.text import TOKEN_PATTERN, tokens
 
 # Terms always added to the tag list although they are stop words in English.
 EXTRA_TERMS = ("go", "r")
@@ -49,20 +49,19 @@ def _finish(matched: Column) -> Column:
     return F.nullif(lowered, F.array().cast("array<string>"))
 
 
-def technologies_expr(text: Column, exact_terms, folded_terms) -> Column:
-    """Inline matcher: the term lists become hash-set lookups inside one projection."""
-    exact_terms, folded_terms = list(exact_terms), list(folded_terms)
-    toks = tokens(text)
+def token_is_term(token: Column, exact_terms: list[str], folded_terms: list[str]) -> Column:
+    """The term lists become hash-set lookups inside the projection."""
+    cond = F.lit(False)
+    if exact_terms:
+        cond = cond | token.isin(*exact_terms)
+    if folded_terms:
+        cond = cond | F.lower(token).isin(*folded_terms)
+    return cond
 
-    def hit(t: Column) -> Column:
-        cond = F.lit(False)
-        if exact_terms:
-            cond = cond | t.isin(*exact_terms)
-        if folded_terms:
-            cond = cond | F.lower(t).isin(*folded_terms)
-        return cond
 
-    return _finish(F.filter(toks, hit))
+def technologies_expr(text: Column, exact_terms, folded_terms) -> Column:
+    exact_terms, folded_terms = list(exact_terms), list(folded_terms)
+    return _finish(F.filter(tokens(text), lambda t: token_is_term(t, exact_terms, folded_terms)))
 
 
 class DictionaryMatcher:
@@ -81,10 +80,40 @@ class DictionaryMatcher:
     def expr(self, text: Column) -> Column:
         return technologies_expr(text, self.exact, self.folded)
 
+    def matches(self, token: Column) -> Column:
+        """Whether a single token is a dictionary term."""
+        return token_is_term(token, self.exact, self.folded)
+
     def tag(self, df: DataFrame, text_col: str = "description", out_col: str = "technologies") -> DataFrame:
         return df.withColumn(out_col, self.expr(F.col(text_col)))
 
 
+def unlisted_terms(df: DataFrame, dictionary: DataFrame, stop_words: DataFrame, text_col: str = "description",
+                   blocked=BLOCKED_TERMS) -> DataFrame:
+    """``term, listed, named``: words that texts list next to dictionary terms but the dictionary lacks.
+
+    Two tokens are listed together if one comma or slash is all that stands
+    between them. ``listed`` counts the texts that do so, ``named`` those that
+    hold the word anywhere. Stop words and the blocked words are left out.
+    """
+    known = DictionaryMatcher.fetch(dictionary)
+    # Tokens between marks: the odd pieces are tokens, the even ones what separates them.
+    pieces = F.split(F.regexp_replace(text_col, f"({TOKEN_PATTERN})", "\u0001$1\u0001"), "\u0001")
+    at = F.sequence(F.lit(1), F.size("pieces") - 1, F.lit(2))
+    token = F.struct(F.get("pieces", F.col("i")).alias("token"), *[F.get("pieces", F.col("i") + d).alias(n) for d, n in (
+        (-2, "left"), (-1, "before"), (1, "after"), (2, "right"))])
+    rows = (df.select(pieces.alias("pieces")).where(F.size("pieces") > 1).withColumn("row", F.monotonically_increasing_id())
+            .select("row", "pieces", F.explode(at).alias("i")).select("row", token.alias("t")).select("row", "t.*"))
+    beside = [F.col(gap).rlike(r"^\s*[,/]\s*\z") & F.coalesce(known.matches(F.col(other)), F.lit(False))
+              for gap, other in (("before", "left"), ("after", "right"))]
+    term = F.lower("token")
+    per_row = (rows.groupBy("row", term.alias("term"))
+               .agg(F.max((beside[0] | beside[1]) & ~known.matches(F.col("token"))).alias("listed")))
+    counts = per_row.groupBy("term").agg(F.count_if("listed").alias("listed"), F.count(F.lit(1)).alias("named")).where("listed > 0")
+    stops = stop_words.select(F.col("word").alias("term"))
+    return counts.where(~F.col("term").isin(*blocked)).join(stops, "term", "left_anti")
+
+
 def tag_descriptions(df: DataFrame, dictionary: DataFrame, text_col: str = "description",
                      out_col: str = "technologies") -> DataFrame:
     """Add ``out_col`` (sorted distinct matched tokens, lower-cased; null when none).

@@ -298,6 +298,22 @@ def salary_bands(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.salary_bands(tagging.tag_descriptions(reports.yearly_pay(first), _dictionary(spark, base_dir)))
 
 
+def tech_stacks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sets of three or more technologies that employers often ask for together."""
+    tagged = Scratch(spark, "tech_stacks").path("tagged")
+    jobs.write_table(tagged_master(spark, base_dir).select("job_level", "technologies"), tagged)
+    return reports.technology_stacks(spark.read.parquet(tagged))
+
+
+def unlisted_technologies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Terms that descriptions list next to known technologies, as candidates for the dictionary."""
+    pages = read_table(spark, base_dir, "tag_pages")
+    found = tagging.unlisted_terms(master_postings(spark, base_dir), _dictionary(spark, base_dir),
+                                   read_table(spark, base_dir, "stop_words"))
+    tags = pages.select(F.explode("items").alias("i")).select(F.lower("i.name").alias("term"), F.lit(True).alias("known")).distinct()
+    return found.join(tags, "term", "left").select("term", "listed", "named", F.coalesce("known", F.lit(False)).alias("known_tag"))
+
+
 def search_grid(spark: SparkSession, base_dir: str) -> DataFrame:
     """The numbered board searches with the postings each has collected."""
     return search.searches(spark, postings_raw(spark, base_dir))
