@@ -24,29 +24,36 @@ from jobtide.session import Scratch
 TRAINING_ROWS = 50_000
 
 
-def statistics(text: Column) -> dict[str, Column]:
-    """Named statistics of a whole text; null counts as empty, and shares of nothing are zero."""
+#: What is counted in a text.
+PATTERNS = {
+    "words": r"\S+",
+    "upper": r"\p{Lu}",
+    "letters": r"\p{L}",
+    "digits": r"\p{N}",
+    "symbols": r"[^\p{L}\p{N}\s]",
+    "signs": r"[*#$%&!|<>{}=_~^+]",
+    "sentences": r"[.?!](?=\s|$)",
+    "lines": r"\n",
+    "repeats": r"(?<!\S)(\S+)(?=\s+\1(?!\S))",
+}
+STATISTICS = ("length", "word_length", "upper", "letters", "digits", "symbols", "signs", "sentences", "lines", "repeats")
+
+
+def counts(text: Column) -> Column:
+    """Length and pattern counts of a whole text as one struct; null counts as empty."""
     t = F.coalesce(text.cast("string"), F.lit(""))
-    size = F.char_length(t)
-
-    def share(pattern: str, of: Column = size) -> Column:
-        return F.when(of > 0, F.regexp_count(t, F.lit(pattern)) / of).otherwise(0.0)
-
-    words = F.regexp_count(t, F.lit(r"\S+"))
-    return {
-        "length": F.log1p(size),
-        "word_length": F.when(words > 0, size / words).otherwise(0.0),
-        "upper": share(r"\p{Lu}"),
-        "letters": share(r"\p{L}"),
-        "digits": share(r"\p{N}"),
-        "symbols": share(r"[^\p{L}\p{N}\s]"),
-        "signs": share(r"[*#$%&!|<>{}=_~^+]"),
-        "sentences": share(r"[.?!](?=\s|$)", words),
-        "line_ends": share(r"\n", words),
-        "repeats": share(r"(?<!\S)(\S+)(?=\s+\1(?!\S))", words),
-        "longest_run": F.coalesce(F.array_max(F.transform(
-            F.regexp_extract_all(t, F.lit(r"([^\p{L}\p{N}\s])\1{2,}"), F.lit(0)), lambda r: F.char_length(r))), F.lit(0)),
-    }
+    return F.struct(F.char_length(t).alias("size"), *[F.regexp_count(t, F.lit(p)).alias(n) for n, p in PATTERNS.items()])
+
+
+def statistics(counted: Column) -> dict[str, Column]:
+    """The ``STATISTICS`` from a text's ``counts``; shares of nothing are zero."""
+
+    def share(name: str, of: str) -> Column:
+        return F.when(counted[of] > 0, counted[name] / counted[of]).otherwise(0.0)
+
+    return {"length": F.log1p(counted["size"]), "word_length": share("size", "words"),
+            **{n: share(n, "size") for n in ("upper", "letters", "digits", "symbols", "signs")},
+            **{n: share(n, "words") for n in ("sentences", "lines", "repeats")}}
 
 
 @dataclass(frozen=True)
@@ -140,18 +147,17 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     share = min(1.0, rows / max(1, marked.count()))
     ranked = F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 1) / F.lit(float(2 ** 63))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    stats = statistics(F.col("text"))
     # The sample has about ``rows`` rows of two numbers, so it can be sent to the texts.
-    table = texts.join(F.broadcast(marked.where(ranked <= share)), "id").select("label", *[c.alias(n) for n, c in stats.items()])
-    return fit(table, "label", list(stats), seed=seed)
+    sample = texts.join(F.broadcast(marked.where(ranked <= share)), "id").select("label", counts(F.col("text")).alias("counts"))
+    table = sample.select("label", *[c.alias(n) for n, c in statistics(F.col("counts")).items()])
+    return fit(table, "label", list(STATISTICS), seed=seed)
 
 
 def scored(docs: DataFrame, model: RuleEnsemble, text_col: str = "text", score_col: str = "score") -> DataFrame:
     """``docs`` with the probability that a text is good, as a last column that replaces any of that name.
 
-    The statistics are bound to a variable: Spark computes them once a text,
-    however many rules name them and wherever it moves a filter on the score.
+    The counts are bound to a variable: Spark takes them once a text, however
+    many rules use them and wherever it moves a filter on the score.
     """
-    stats = F.array(F.struct(*[c.cast("double").alias(n) for n, c in statistics(F.col(text_col)).items()]))
-    score = F.transform(stats, lambda s: model.score({n: s[n] for n in statistics(F.col(text_col))}))[0]
+    score = F.transform(F.array(counts(F.col(text_col))), lambda c: model.score(statistics(c)))[0]
     return docs.select(*[docs[c] for c in docs.columns if c != score_col], score.alias(score_col))
