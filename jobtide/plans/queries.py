@@ -22,6 +22,7 @@ from jobtide.functions import cleaning
 from jobtide.functions.cleaning import missing_amount, null_sentinel_columns, parse_posting_date
 from jobtide.functions.text import list_to_text, text_to_list
 from jobtide.operators import dedup, encoding, geo, merge, profiling, reports, search, similarity, sketches, tagging
+from jobtide.operators.components import connected_components
 from jobtide.plans import classifier, jobs
 from jobtide.schemas import MERGE_KEY, POSTINGS_RAW_COLUMNS, POSTINGS_RAW_SCHEMA, RAW_ORDER
 from jobtide.session import Scratch, is_folder, path_exists
@@ -637,6 +638,29 @@ def stream_geo_cache_fill(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- near duplicates
 
+def vacancies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group collected postings into vacancies: equal URLs or nearly equal descriptions, with the time each was seen."""
+    scratch = Scratch(spark, "vacancies")
+    columns = ["seq", "job_url", "site", "scrape_date", F.sha2(F.lower("description"), 256).alias("text_key"), "description"]
+    raw, wide = (read_table(spark, base_dir, t).select(F.lit(name).alias("source"), *columns).dropDuplicates(["seq"])
+                 for t, name in (("postings_raw", "raw"), ("postings_wide", "wide")))
+    postings = raw.unionByName(wide)
+    # Every URL and every different text is a node that its postings hang on.
+    texts = postings.where(F.col("description").rlike(r"\S")).groupBy(F.col("text_key").alias("id")).agg(F.first("description").alias("text"))
+    node = F.concat_ws(":", "source", F.lpad(F.col("seq").cast("string"), 20, "0"))
+    hung = postings.select(node.alias("a"), F.explode(F.array(
+        F.concat(F.lit("url:"), "job_url"), F.when(F.col("description").rlike(r"\S"), F.concat(F.lit("text:"), "text_key")))).alias("b"))
+    alike = similarity.similar_texts(texts, scratch.path("texts")).select(
+        F.concat(F.lit("text:"), "a").alias("a"), F.concat(F.lit("text:"), "b").alias("b"))
+    groups = connected_components(hung.where("b IS NOT NULL").unionByName(alike), scratch.path("groups"))
+    placed = (postings.select("source", "seq", "site", "scrape_date", node.alias("id")).join(groups, "id", "left")
+              .select("source", "seq", "site", "scrape_date", F.xxhash64(F.coalesce("component", "id")).alias("vacancy")))
+    spans = placed.groupBy("vacancy").agg(F.min("scrape_date").alias("first_seen"), F.max("scrape_date").alias("last_seen"),
+                                          F.array_sort(F.collect_set("site")).alias("sites"))
+    return placed.select("source", "seq", "vacancy").join(spans, "vacancy").select(
+        "source", "seq", "vacancy", "first_seen", "last_seen", "sites")
+
+
 def near_duplicate_descriptions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of postings with nearly identical descriptions but different URLs and content keys.
 
