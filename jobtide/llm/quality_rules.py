@@ -8,10 +8,15 @@ one Spark column expression, so scoring is a plain projection.
 
 from __future__ import annotations
 
+import functools
 import json
 import math
+import operator
+import unicodedata
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -24,25 +29,44 @@ from jobtide.session import Scratch
 TRAINING_ROWS = 50_000
 
 
-#: What is counted in a text.
-PATTERNS = {
-    "words": r"\S+",
-    "upper": r"\p{Lu}",
-    "letters": r"\p{L}",
-    "digits": r"\p{N}",
-    "symbols": r"[^\p{L}\p{N}\s]",
-    "signs": r"[*#$%&!|<>{}=_~^+]",
-    "sentences": r"[.?!](?=\s|$)",
-    "lines": r"\n",
-    "repeats": r"(?<!\S)(\S+)(?=\s+\1(?!\S))",
-}
 STATISTICS = ("length", "word_length", "upper", "letters", "digits", "symbols", "signs", "sentences", "lines", "repeats")
+COUNTS = ("size", "words", "upper", "letters", "digits", "symbols", "signs", "sentences", "lines", "repeats")
+LETTER, UPPER, DIGIT, SPACE, SIGN, STOP, LINE = (1 << i for i in range(7))
+
+
+@functools.cache
+def character_classes() -> np.ndarray:
+    """The classes of each character up to U+FFFE as bits; U+FFFF stands for those beyond."""
+    out = np.zeros(2 ** 16, np.uint8)
+    for code in range(2 ** 16 - 1):
+        kind, char = unicodedata.category(chr(code)), chr(code)
+        out[code] = (LETTER * (kind[0] == "L") | UPPER * (kind == "Lu") | DIGIT * (kind[0] == "N") | SPACE * char.isspace()
+                     | SIGN * (char in "*#$%&!|<>{}=_~^+") | STOP * (char in ".?!") | LINE * (char == "\n"))
+    return out
+
+
+def count(text: str) -> tuple[int, ...]:
+    """The ``COUNTS`` of a text."""
+    codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
+    kinds = character_classes()[np.minimum(codes, 2 ** 16 - 1)]
+    held = np.bincount(kinds, minlength=256)
+
+    def having(bits: int) -> int:
+        return int(held[(np.arange(256) & bits) > 0].sum())
+
+    ends = np.r_[(kinds[1:] & SPACE) > 0, True][:len(kinds)]
+    words = text.split()
+    return (len(codes), len(words), having(UPPER), having(LETTER), having(DIGIT), len(codes) - having(LETTER | DIGIT | SPACE),
+            having(SIGN), int((ends & ((kinds & STOP) > 0)).sum()), having(LINE), sum(map(operator.eq, words, words[1:])))
 
 
 def counts(text: Column) -> Column:
-    """Length and pattern counts of a whole text as one struct; null counts as empty."""
-    t = F.coalesce(text.cast("string"), F.lit(""))
-    return F.struct(F.char_length(t).alias("size"), *[F.regexp_count(t, F.lit(p)).alias(n) for n, p in PATTERNS.items()])
+    """Length and character counts of a whole text as one struct; null counts as empty."""
+
+    def run(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([count(t or "") for t in texts], columns=list(COUNTS))
+
+    return F.pandas_udf(run, ", ".join(f"{c} bigint" for c in COUNTS))(text.cast("string"))
 
 
 def statistics(counted: Column) -> dict[str, Column]:
@@ -156,8 +180,7 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 def scored(docs: DataFrame, model: RuleEnsemble, text_col: str = "text", score_col: str = "score") -> DataFrame:
     """``docs`` with the probability that a text is good, as a last column that replaces any of that name.
 
-    The counts are bound to a variable: Spark takes them once a text, however
-    many rules use them and wherever it moves a filter on the score.
+    Spark takes the counts once a text, however many rules use them.
     """
-    score = F.transform(F.array(counts(F.col(text_col))), lambda c: model.score(statistics(c)))[0]
+    score = model.score(statistics(counts(F.col(text_col))))
     return docs.select(*[docs[c] for c in docs.columns if c != score_col], score.alias(score_col))

@@ -4,12 +4,13 @@ import corpus_pipeline
 from jobtide.sources.tables import read_table
 
 
-def test_stages_keep_the_columns_and_take_effect(spark, data_dir):
+def test_stages_keep_the_columns_and_take_effect(spark, data_dir, tmp_dir):
     folder = f"{data_dir}/odd"
     docs = first = read_table(spark, folder, "documents")
     sizes = [docs.count()]
     for i, (_, stage) in enumerate(corpus_pipeline.STAGES):
-        docs = stage(spark, docs, folder)
+        stage(spark, docs, folder).write.parquet(f"{tmp_dir}/{i}")
+        docs = spark.read.parquet(f"{tmp_dir}/{i}")
         assert docs.columns == [*first.columns, *["copies"] * (i == 4)]
         sizes.append(docs.count())
     assert sizes[0] > sizes[1] == sizes[2] > sizes[3] > sizes[4] > sizes[5] > 0
