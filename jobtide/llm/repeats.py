@@ -119,24 +119,20 @@ def _parse(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(run, f"trigger bigint, phrase bigint, id {id_type}, at int, n int")
 
 
-def _strings(edges: DataFrame, width: int) -> DataFrame:
-    """The strings of the phrases in ``id, text, edges`` as rows of ``SORTED``, each a phrase of its own."""
-    id_type = edges.schema["id"].dataType.simpleString()
+def _shared_strings(texts: DataFrame, edges: DataFrame, width: int) -> DataFrame:
+    """``id, at, n``: the strings in the phrases ``id, trigger, at, n`` that a smaller id has at the same trigger.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held, size = [], 0
-            for i, (text, edge) in enumerate(zip(batch.column("text"), batch.column("edges"), strict=True)):
-                trigger, at, n = (edge.values.field(c).to_numpy() for c in ("trigger", "at", "n"))
-                start = np.repeat(at - np.cumsum(n) + n, n) + np.arange(n.sum())
-                string = Rolling(np.frombuffer(text.as_py(), np.uint8)).hashes(start, start + width)
-                held.append((np.repeat(trigger, n).view(np.uint64), string, np.full(len(start), i), start, np.ones(len(start), int)))
-                size += len(start)
-                if size > CHUNK // 4 or i == len(batch) - 1:
-                    yield _sortable(batch.column("id"), *map(np.concatenate, zip(*held, strict=True)))
-                    held, size = [], 0
-
-    return edges.select("id", "text", "edges").mapInArrow(run, f"trigger bigint, phrase bigint, id {id_type}, at int, n int")
+    Phrases travel as bytes and are only cut into strings where those of one trigger have met.
+    """
+    by_id = edges.groupBy("id").agg(F.collect_list(F.struct("trigger", "at", "n")).alias("edges"))
+    held = (texts.join(by_id, "id").select("id", "text", F.explode("edges").alias("e"))
+            .select("e.trigger", "id", "e.at", "e.n", F.substring("text", F.col("e.at") + 1, F.col("e.n") + width - 1).alias("bytes"))
+            .repartition("trigger"))
+    cut = F.transform(F.sequence(F.lit(1), F.col("n")), lambda i: F.xxhash64(F.substring("bytes", i, F.lit(width))))
+    strings = held.select("trigger", "id", "at", F.posexplode(cut).alias("i", "string"))
+    owner = F.min("id").over(Window.partitionBy("trigger", "string"))
+    return (strings.withColumn("owner", owner).where("id > owner")
+            .select("id", (F.col("at") + F.col("i")).alias("at"), F.lit(1).alias("n")))
 
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 50) -> DataFrame:
@@ -161,11 +157,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     found = written(parsed.select("id", "at", "n", repeat.alias("repeat"), F.when(~repeat, F.col("trigger")).alias("trigger"))
                     .where(F.col("repeat") | parsed["many"]), scratch, "phrases")
 
-    edges = (found.where("NOT repeat").groupBy("id")
-             .agg(F.collect_list(F.struct("trigger", "at", "n")).alias("edges")))
-    owner = F.min("id").over(Window.partitionBy("trigger", "phrase"))
-    shared = (_strings(texts.join(edges, "id"), width).withColumn("owner", owner)
-              .where("phrase IS NULL OR id > owner").select("id", "at", "n"))
+    shared = _shared_strings(texts, found.where("NOT repeat"), width)
     spans = found.where("repeat").select("id", "at", "n").unionByName(shared)
     return written(spans.groupBy("id").agg(F.collect_list(F.struct("at", "n")).alias("spans")), scratch, "spans")
 
