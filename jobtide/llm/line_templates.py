@@ -7,10 +7,13 @@ constant and any other is a variable field too, so lines that differ in a name
 or a date share one template. A template that recurs across documents is
 boilerplate, and its lines are dropped from all of them.
 
-Copies of a document must not turn its own lines into boilerplate. Each line
-therefore carries a mark of its surroundings, the smallest shingle hash of the
-document's other lines. Copies and near copies share that mark, unrelated
-documents don't, and a template recurs if it has many different marks.
+Copies of a document must not turn its own lines into boilerplate, however many
+there are, and must not shield boilerplate either. Each document therefore counts
+as one part of the documents like it. To find these, its lines are ordered by how
+many documents hold them, told by a few of each line's shingles so that an edited
+line still counts as the same. Where a tenth of the document's words is reached,
+that number says how many documents are like it: one if a tenth of its words is
+its own, whatever headers and footers it shares, and the number of copies if not.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -30,8 +34,8 @@ from jobtide.session import Scratch
 
 LEADING_WORDS = 3
 SHINGLE_WORDS = 5
+LINE_SHINGLES = 5
 FIELD = "<*>"
-NO_MARK = 2 ** 63 - 1
 DIGIT = re.compile(r"\d")
 
 
@@ -40,35 +44,61 @@ def digest(text: str) -> int:
     return xxhash.xxh64_intdigest(text) >> 1
 
 
-def line_marks(text: str, min_words: int) -> Iterator[tuple[int, str, int, int | None]]:
-    """Number, text, branch and mark of every line of at least ``min_words`` words."""
-    lines = [(i, line, line.split()) for i, line in enumerate(text.split("\n"))]
-    least = [min(digest(" ".join(words[j:j + SHINGLE_WORDS])) for j in range(max(1, len(words) - SHINGLE_WORDS + 1))) if words else NO_MARK
-             for _, _, words in lines]
-    lowest = sorted(set(heapq.nsmallest(2, set(least))))
-    for (i, line, words), own in zip(lines, least, strict=True):
-        if len(words) >= min_words:
+def line_parts(text: str, min_words: int) -> Iterator[tuple[int, str | None, int | None, int, list[int]]]:
+    """Number, text, branch, number of words and smallest shingle hashes of every line with words.
+
+    Lines of fewer than ``min_words`` words have no text and branch. A hash stands only at its first line.
+    """
+    seen = set()
+    for i, line in enumerate(text.split("\n")):
+        if words := line.split():
+            hashes = {digest(" ".join(words[j:j + SHINGLE_WORDS])) for j in range(max(1, len(words) - SHINGLE_WORDS + 1))}
+            least = [h for h in heapq.nsmallest(LINE_SHINGLES, hashes) if h not in seen]
+            seen.update(least)
             lead = [FIELD if DIGIT.search(w) else w for w in words[:LEADING_WORDS]]
-            others = [m for m in lowest if m not in (own, NO_MARK)]
-            yield i, line, digest(" ".join([str(len(words)), *lead])), others[0] if others else None
+            held = len(words) >= min_words
+            yield i, line if held else None, digest(" ".join([str(len(words)), *lead])) if held else None, len(words), least
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
-    """``id, line_no, line, branch, mark``: one row per line of at least ``min_words`` words."""
+    """``id, row, total, line_no, line, branch, size, hashes``: the parts of every line, with its row's key and number of words."""
     texts = id_and_bytes(docs, id_col, text_col)
     id_type = texts.schema["id"].dataType.simpleString()
+    names = ["id", "row", "total", "line_no", "line", "branch", "size", "hashes"]
+    types = [pa.int64(), pa.int64(), pa.int32(), pa.string(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 33
         for batch in batches:
             for first, part in chunks(batch):
-                rows = [(first + k, *line) for k, text in enumerate(part)
-                        for line in line_marks(text.decode("utf-8", "replace"), min_words)]
-                at, number, line, branch, mark = zip(*rows, strict=True) if rows else [()] * 5
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(at, pa.int64())), pa.array(number, pa.int32()), pa.array(line, pa.string()),
-                     pa.array(branch, pa.int64()), pa.array(mark, pa.int64())], ["id", "line_no", "line", "branch", "mark"])
-
-    return texts.mapInArrow(run, f"id {id_type}, line_no int, line string, branch bigint, mark bigint")
+                at, rows = [], []
+                for k, text in enumerate(part):
+                    parts = list(line_parts(text.decode("utf-8", "replace"), min_words))
+                    total = sum(p[3] for p in parts)
+                    at += [first + k] * len(parts)
+                    rows += [(row, total, *p) for p in parts]
+                    row += 1
+                columns = zip(*rows, strict=True) if rows else [()] * len(types)
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(at, pa.int64())),
+                                                  *map(pa.array, columns, types)], names)
+
+    return texts.mapInArrow(run, f"id {id_type}, row bigint, total bigint, line_no int, line string, branch bigint, "
+                                 "size bigint, hashes array<bigint>")
+
+
+def _copies(lines: DataFrame, own_share: float, scratch: Scratch) -> DataFrame:
+    """``row, mark, alike``: rows with less than ``own_share`` of their words to themselves, a hash they share, and its rows."""
+    hashed = lines.select("row", "total", "line_no", "size", F.explode("hashes").alias("hash"))
+    shared = written(hashed.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), scratch, "shared")
+    held = (hashed.join(shared, "hash").groupBy("row", "total", "line_no", "size").agg(F.max(F.struct("n", "hash")).alias("most"))
+            .groupBy("row", "total").agg(F.sum("size").alias("held"),
+                                         F.sort_array(F.collect_list(F.struct("most.n", "most.hash", "size"))).alias("parts")))
+    need = F.col("total") * own_share
+    start = F.struct((F.col("total") - F.col("held")).alias("words"), F.lit(1).cast("long").alias("n"), F.lit(0).cast("long").alias("hash"))
+    reached = F.aggregate("parts", start, lambda a, x: F.when(a["words"] >= need, a).otherwise(
+        F.struct((a["words"] + x["size"]).alias("words"), x["n"].alias("n"), x["hash"].alias("hash"))))
+    return (held.where(F.col("total") - F.col("held") < need).withColumn("reached", reached)
+            .select("row", F.col("reached.hash").alias("mark"), F.col("reached.n").alias("alike")))
 
 
 def _words(line: Column) -> Column:
@@ -77,23 +107,29 @@ def _words(line: Column) -> Column:
 
 
 def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = 5,
-                    min_words: int = 3, constant_share: float = 0.6, unlike_share: float = 0.2) -> DataFrame:
+                    min_words: int = 3, constant_share: float = 0.6, own_share: float = 0.1) -> DataFrame:
     """``id, line_no, template, n_docs``: every line whose template recurs across documents.
 
-    A template recurs if it has ``min_docs`` different surroundings or more, and
-    if these are at least ``unlike_share`` of the documents that hold it. At least
+    A template recurs if ``min_docs`` different documents or more hold it. Copies
+    and near copies, with less than ``own_share`` of their words to themselves,
+    count as one document together; ``n_docs`` counts each of them. At least
     ``min_words`` of its words and ``constant_share`` of them are constant.
     Lines are numbered from zero. Null and empty texts have no such lines, and
-    a document's only line has no surroundings to count. Rows repeated under one
+    a document with a single line does not count. Rows repeated under one
     id count as one document.
     """
     scratch = Scratch(docs.sparkSession, "line-templates")
     lines = written(_lines(docs, id_col, text_col, min_words), scratch, "lines")
+    copies = written(_copies(lines, own_share, scratch), scratch, "copies")
+    mark = F.when(F.col("size") < F.col("total"), F.coalesce("mark", "row")).alias("mark")
+    lines = lines.where("branch IS NOT NULL")
     # Written out, the few busy branches have a known size, and Spark sends them to the lines if it is small.
-    busy = written(lines.groupBy("branch").agg(F.countDistinct("mark").alias("marks"))
+    busy = written(lines.select("row", "branch", "size", "total").join(copies, "row", "left").select("branch", mark)
+                   .groupBy("branch").agg(F.countDistinct("mark").alias("marks"))
                    .where(F.col("marks") >= min_docs).select("branch"), scratch, "branches")
-    lines = written(lines.join(busy, "branch").select("id", "line_no", "branch", "mark", _words(F.col("line")).alias("words")),
-                    scratch, "busy")
+    part = F.when(F.col("size") < F.col("total"), 1 / F.coalesce("alike", F.lit(1))).otherwise(0.0).alias("part")
+    lines = written(lines.join(busy, "branch").join(copies, "row", "left")
+                    .select("id", "row", "line_no", "branch", mark, part, _words(F.col("line")).alias("words")), scratch, "busy")
 
     # Words are compared one by one; a hash stands for the whole line beside each of them.
     lines = lines.withColumn("key", F.xxhash64("words"))
@@ -106,10 +142,11 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                  .groupBy("branch", "key").agg(F.sort_array(F.collect_list(place))["word"].alias("template")))
     held = F.size(F.filter("template", lambda w: w != FIELD))
     templates = templates.where((held >= min_words) & (held >= F.size("template") * constant_share))
-    found = written(lines.select("id", "line_no", "branch", "key", "mark").join(templates, ["branch", "key"])
-                    .select("id", "line_no", "mark", F.array_join("template", " ").alias("template")), scratch, "found")
-    recurring = (found.groupBy("template").agg(F.countDistinct("mark").alias("marks"), F.countDistinct("id").alias("n_docs"))
-                 .where((F.col("marks") >= min_docs) & (F.col("marks") >= F.col("n_docs") * unlike_share)))
+    found = written(lines.select("id", "row", "line_no", "branch", "key", "part").join(templates, ["branch", "key"])
+                    .select("id", "row", "line_no", "part", F.array_join("template", " ").alias("template")), scratch, "found")
+    recurring = (found.groupBy("template", "id", F.when(F.col("id").isNull(), F.col("row")).alias("row")).agg(F.max("part").alias("part"))
+                 .groupBy("template").agg(F.round(F.sum("part"), 6).alias("different"), F.count("id").alias("n_docs"))
+                 .where(F.col("different") >= min_docs))
     return found.join(recurring.select("template", "n_docs"), "template").select("id", "line_no", "template", "n_docs").distinct()
 
 

@@ -30,6 +30,14 @@ def test_recurring_lines_are_dropped_and_copies_are_not(spark):
     assert line_templates.recurring_lines(documents(spark, [])).count() == 0
 
 
+def test_pages_that_share_header_and_footer_lose_both(spark):
+    rng = random.Random(11)
+    header, footer = prose(rng, 60), prose(rng, 100)
+    for own in (20, 100):
+        docs = documents(spark, [f"{header}\n{prose(rng, own)}\n{footer}" for _ in range(300)])
+        assert {(r.id, r.line_no) for r in line_templates.recurring_lines(docs).collect()} == {(i, n) for i in range(300) for n in (0, 2)}
+
+
 def test_lattice_sums_over_all_segmentations():
     pieces = [b" ", b"a", b"b", b" a", b"ab", b"ba", b"aba", b" ab"]
     weights = np.log(np.arange(1, 9) / 36)
