@@ -18,7 +18,6 @@ its own, whatever headers and footers it shares, and the number of copies if not
 
 from __future__ import annotations
 
-import heapq
 import re
 from collections.abc import Iterator
 
@@ -49,11 +48,11 @@ def line_parts(text: str, min_words: int) -> Iterator[tuple[int, str | None, int
 
     Lines of fewer than ``min_words`` words have no text and branch. A hash stands only at its first line.
     """
-    seen = set()
+    seen, hashed = set(), xxhash.xxh64_intdigest
     for i, line in enumerate(text.split("\n")):
         if words := line.split():
-            hashes = {digest(" ".join(words[j:j + SHINGLE_WORDS])) for j in range(max(1, len(words) - SHINGLE_WORDS + 1))}
-            least = [h for h in heapq.nsmallest(LINE_SHINGLES, hashes) if h not in seen]
+            hashes = {hashed(" ".join(words[j:j + SHINGLE_WORDS])) for j in range(max(1, len(words) - SHINGLE_WORDS + 1))}
+            least = [h >> 1 for h in sorted(hashes)[:LINE_SHINGLES] if h >> 1 not in seen]
             seen.update(least)
             lead = [FIELD if DIGIT.search(w) else w for w in words[:LEADING_WORDS]]
             held = len(words) >= min_words

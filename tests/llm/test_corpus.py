@@ -38,6 +38,25 @@ def test_pages_that_share_header_and_footer_lose_both(spark):
         assert {(r.id, r.line_no) for r in line_templates.recurring_lines(docs).collect()} == {(i, n) for i in range(300) for n in (0, 2)}
 
 
+def test_copies_do_not_change_what_recurs(spark):
+    rng = random.Random(12)
+    passage = prose(rng, 60)
+    texts = [f"{prose(rng, 80)}\n{passage}\n{prose(rng, 40)}" for _ in range(30)]
+
+    def edited(text):
+        words = text.split(" ")
+        words[rng.randrange(len(words) - 1)] = "edited"
+        return " ".join(words)
+
+    first, _, last = texts[0].split("\n")
+    near = [f"{edited(first)}\n{passage}\n{last}" for _ in range(400)]
+    for held in (texts, texts + texts[:1] * 400, texts + near):
+        found = line_templates.recurring_lines(documents(spark, held)).collect()
+        assert {(r.id, r.line_no) for r in found} == {(i, 1) for i in range(len(held))}
+    few = documents(spark, texts[:4] + near)
+    assert line_templates.recurring_lines(few).count() == 0
+
+
 def test_lattice_sums_over_all_segmentations():
     pieces = [b" ", b"a", b"b", b" a", b"ab", b"ba", b"aba", b" ab"]
     weights = np.log(np.arange(1, 9) / 36)
