@@ -193,13 +193,16 @@ def word_scores(counts: np.ndarray, lattice: np.ndarray, discount: float, tokens
     ``counts`` has a row per word and a column per group; ``tokens`` and
     ``kinds`` count all and distinct tokens of each group, then of all groups
     together. What discounting takes from a group's words goes to the words of
-    all groups, and what it takes from those to the ``lattice`` probabilities.
+    all groups, and what it takes from those to the lattice. ``lattice`` has log
+    probabilities, as those of long words are too small for plain numbers.
     """
     def discounted(c: np.ndarray, i: int, rest: np.ndarray) -> np.ndarray:
-        return (np.maximum(c - discount, 0) + (discount * kinds[i] + 0.5) * rest) / (tokens[i] + 0.5)
+        with np.errstate(divide="ignore"):
+            held = np.log(np.maximum(c - discount, 0))
+        return np.logaddexp(held, np.log(discount * kinds[i] + 0.5) + rest) - np.log(tokens[i] + 0.5)
 
     everywhere = discounted(counts.sum(axis=1), -1, lattice)
-    return np.log(np.stack([discounted(counts[:, i], i, everywhere) for i in range(counts.shape[1])], axis=1))
+    return np.stack([discounted(counts[:, i], i, everywhere) for i in range(counts.shape[1])], axis=1)
 
 
 def score(docs: DataFrame, model_file: str, trained: Column, group: Column | None = None, id_col: str = "doc_id",
@@ -249,8 +252,8 @@ def score(docs: DataFrame, model_file: str, trained: Column, group: Column | Non
         for batch in batches:
             found = batch.column("word").to_pylist()
             # Half of what the lattice gets is for the end, which no piece spells.
-            solved = np.exp(np.concatenate([lattice.solve(found[part])[0] for part in _pieces_of(found)] or [np.zeros(0)]))
-            solved = np.where([w == b"" for w in found], 0.5, np.maximum(solved, 1e-300) / 2)
+            solved = np.concatenate([lattice.solve(found[part])[0] for part in _pieces_of(found)] or [np.zeros(0)])
+            solved = np.where([w == b"" for w in found], 0, solved) + np.log(0.5)
             counts = np.stack([batch.column(c).to_numpy() for c in groups], axis=1)
             values = word_scores(counts, solved, discount, tokens, kinds)
             c = counts.sum(axis=1)

@@ -101,6 +101,14 @@ def test_likelihood_counts_and_prefers_seen_language(spark):
     assert subword_lattice.score(documents(spark, []), model, F.lit(True)).count() == 0
 
 
+def test_long_words_cost_as_much_as_their_parts():
+    tokens, kinds = np.array([100.0, 100.0]), np.array([30.0, 30.0])
+    short, long, longer = subword_lattice.word_scores(np.zeros((3, 1)), np.array([-5.0, -2000.0, -4000.0]), 0.5, tokens, kinds)[:, 0]
+    assert short - long == pytest.approx(1995) and long - longer == pytest.approx(2000)
+    seen = subword_lattice.word_scores(np.array([[3.0]]), np.array([-2000.0]), 0.5, tokens, kinds)[0, 0]
+    assert seen == pytest.approx(math.log((2.5 + 15.5 * 2.5 / 100.5) / 100.5))
+
+
 def test_archives_round_trip(spark, tmp_dir):
     rng = random.Random(5)
     big = prose(rng, 4000)
