@@ -42,8 +42,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that the source mix takes, with the number of ``copies`` it takes of each."""
-    taken = mixing.mix(docs).where("copies > 0").select(F.col("id").alias("doc_id"), "copies")
-    return docs.join(taken, "doc_id").select(*[docs[c] for c in docs.columns], "copies")
+    # Ids may repeat or be missing. Written out, the rows keep the keys that they are numbered with.
+    keyed = written(docs.withColumn("mixed row", F.monotonically_increasing_id()), Scratch(spark, "source-mix"), "rows")
+    taken = mixing.mix(keyed, row_col="mixed row").where("copies > 0").select(F.col("row").alias("mixed row"), "copies")
+    return keyed.join(taken, "mixed row").select(*docs.columns, "copies")
 
 
 STAGES = [

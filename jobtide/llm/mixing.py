@@ -117,22 +117,27 @@ def _close(size: np.ndarray, left: np.ndarray, gap: int) -> np.ndarray:
 
 
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-        weights: tuple[float, ...] = (3, 1, 2), budget_share: float = 1.5, most: int = 2, seed: int = 0) -> DataFrame:
+        weights: tuple[float, ...] = (3, 1, 2), budget_share: float = 1.5, most: int = 2, seed: int = 0,
+        row_col: str | None = None) -> DataFrame:
     """``id, size, source_size, target, copies``: how often the mix repeats each document, 0 to ``most`` times.
 
+    ``row_col`` names a key of the rows that comes along as ``row``; it tells rows
+    apart that share an id or have none, and does not affect the choice.
+
     Sizes are words. A null source is a source of its own. Documents without
     words are never taken. Reruns over the same rows agree; of repeated rows any
     may be the one taken. Other columns are ignored.
     """
     scratch = Scratch(docs.sparkSession, "mixing")
-    sized = written(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
+    key = ["row"] if row_col else []
+    sized = written(docs.select(F.col(id_col).alias("id"), *[F.col(row_col).alias(k) for k in key], F.col(source_col).alias("source"),
                                 word_count(F.col(text_col)).alias("size")), scratch, "sizes")
     targets = written(source_targets(sized.select("source", "size"), weights, budget_share, most), scratch, "targets")
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     rest = F.round(F.col("target") - whole * F.col("source_size")).cast("long")
     ranked = (sized.join(targets.withColumns({"whole": whole.cast("long"), "rest": rest}),
                          sized["source"].eqNullSafe(targets["source"]))
-              .select("id", "size", "rank", "source_size", "target", "whole", "rest",
+              .select("id", *key, "size", "rank", "source_size", "target", "whole", "rest",
                       F.xxhash64("id", F.lit(seed)).alias("draw"))
               .withColumn("part", F.shiftrightunsigned("draw", 52)))
 
@@ -150,10 +155,10 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
              .select("rank", "size", "part", "n", (F.col("chosen") - F.col("before")).alias("quota")).where("quota > 0"))
     drawn = ranked.join(quota, ["rank", "size", "part"], "left")
     split = "n > quota"
-    place = F.row_number().over(Window.partitionBy("rank", "size", "part").orderBy("draw", "id"))
-    columns = ["id", "size", "source_size", "target", "whole"]
+    place = F.row_number().over(Window.partitionBy("rank", "size", "part").orderBy("draw", "id", *key))
+    columns = ["id", *key, "size", "source_size", "target", "whole"]
     sure = drawn.where(f"NOT coalesce({split}, false)").select(*columns, F.col("quota").isNotNull().alias("more"))
     partly = drawn.where(split).select(*columns, (place <= F.col("quota")).alias("more"))
     return (sure.unionByName(partly)
-            .select("id", "size", "source_size", "target",
+            .select("id", *key, "size", "source_size", "target",
                     F.when(F.col("size") > 0, F.col("whole") + F.col("more").cast("long")).otherwise(0).alias("copies")))

@@ -1,7 +1,10 @@
 """The corpus pipeline's stages on a small folder of tables."""
 
+import random
+
 import corpus_pipeline
 from jobtide.sources.tables import read_table
+from tests.llm.helpers import documents, prose
 
 
 def test_stages_keep_the_columns_and_take_effect(spark, data_dir, tmp_dir):
@@ -14,3 +17,12 @@ def test_stages_keep_the_columns_and_take_effect(spark, data_dir, tmp_dir):
         assert docs.columns == [*first.columns, *["copies"] * (i == 4)]
         sizes.append(docs.count())
     assert sizes[0] > sizes[1] == sizes[2] > sizes[3] > sizes[4] > sizes[5] > 0
+
+
+def test_mix_keeps_rows_without_an_id_and_does_not_multiply_repeated_ones(spark):
+    rng = random.Random(13)
+    docs = documents(spark, [prose(rng, 20) for _ in range(12)]).selectExpr(
+        "CASE WHEN doc_id < 4 THEN NULL WHEN doc_id < 8 THEN 4 ELSE doc_id END AS doc_id", "text", "source")
+    out = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    # One and a half times the words of twelve equally long documents.
+    assert sum(r.copies for r in out) == 18 and len({r.text for r in out}) == len(out) == 12
