@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.llm import decontamination, line_templates, mixing, quality_rules, repeats, simhash, subword_lattice, token_counts, warc
+from jobtide.llm import decontamination, line_templates, mixing, quality_rules, repeats, simhash, subword_lattice, token_counts, warc, whitening
 from jobtide.llm.common import written
 from jobtide.session import Scratch
 from jobtide.sources.tables import read_table
@@ -93,3 +93,12 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Cut out of every document the 50-byte strings that a document with a smaller id holds."""
     cut = repeats.without_repeats(read_table(spark, folder, "documents"))
     return cut.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Project all embeddings on their eight strongest components, uncorrelated and of unit variance."""
+    rows = whitening.whitened(read_table(spark, folder, "embeddings"), components=8, scale=1024, offset=100_000)
+    return rows.select(
+        F.col("id").alias("vec_id"), "n", F.col("deviation").try_cast("long").alias("deviation"), "identity_error",
+        F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "on")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "on.whitened", "on.explained", "identity_error")
