@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.llm import decontamination, line_templates, mixing, quality_rules, repeats, simhash, subword_lattice, token_counts, warc, whitening
+from jobtide.llm import decontamination, line_templates, mixing, quality_rules, repeats, setsketch, simhash, subword_lattice, token_counts, warc, whitening
 from jobtide.llm.common import written
 from jobtide.session import Scratch
 from jobtide.sources.tables import read_table
@@ -102,3 +102,10 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").alias("vec_id"), "n", F.col("deviation").try_cast("long").alias("deviation"), "identity_error",
         F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "on")).select(
         "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "on.whitened", "on.explained", "identity_error")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that share four fifths of their word pairs; the one with the smallest id of each group is kept."""
+    found = setsketch.near_duplicates(read_table(spark, folder, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
+                        (F.col("id") == F.col("component")).alias("kept"))
