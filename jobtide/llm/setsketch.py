@@ -15,8 +15,8 @@ the rest are verified on the full sets.
 Groups are found without comparing all members of a band. First each member is
 compared with the band's smallest id, which joins most groups, however large.
 What is left are bands whose members are still in different groups: there, only
-members outside the band's largest group are compared with the others, in cells
-of bounded size. Equal sets count as one document throughout.
+members outside the band's largest group are compared with the others, on their
+full sets and in cells of bounded size. Equal sets count as one document throughout.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ SEED = 42
 #: A pair is dropped if its likeliest similarity is e^12 times as likely as any that would link it (five standard deviations).
 LEAST_LOG_RATIO = -12.0
 #: About how many documents a cell compares with how many.
-CELL = 512
+CELL = 1024
 
 _rng = np.random.default_rng(SEED)
 MULTIPLIERS = _rng.integers(1 << 63, size=REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -108,7 +108,7 @@ def log_likelihood(similarity: np.ndarray, higher: np.ndarray, lower: np.ndarray
 def plausible(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, percent: int) -> np.ndarray:
     """Whether the registers of each pair of rows leave room for a similarity of ``percent`` or more."""
     out = np.zeros(len(a), bool)
-    grid = np.append(np.linspace(0, 1, 101), percent / 100)
+    grid = np.append(np.linspace(0, 1, 51), percent / 100)
     for i in range(0, len(a), 4096):
         s = slice(i, i + 4096)
         higher, equal = np.count_nonzero(a[s] > b[s], axis=1), np.count_nonzero(a[s] == b[s], axis=1)
@@ -164,16 +164,23 @@ def estimated(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.where(near).select("a", "b", "na", "nb", "ra", "rb").mapInArrow(run, f"a {kind}, b {kind}")
 
 
-def verified(pairs: DataFrame, texts: DataFrame, k: int, percent: int, scratch: Scratch, name: str) -> DataFrame:
-    """The pairs ``a, b`` whose full sets reach the similarity."""
-    kind = texts.schema["id"].dataType.simpleString()
-    pairs = written(pairs.distinct(), scratch, f"{name}-pairs")
+def full_sets(texts: DataFrame, ids: DataFrame, k: int) -> DataFrame:
+    """``id, grams``: the packed sets of the texts with these ids."""
 
-    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(t, k).tobytes() for _, part in chunks(batch) for t in part]
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sets, pa.binary())], ["id", "grams"])
 
+    kind = texts.schema["id"].dataType.simpleString()
+    return texts.join(ids.distinct(), "id", "left_semi").mapInArrow(run, f"id {kind}, grams binary")
+
+
+def verified(pairs: DataFrame, texts: DataFrame, k: int, percent: int, scratch: Scratch) -> DataFrame:
+    """The pairs ``a, b`` whose full sets reach the similarity."""
+    kind = texts.schema["id"].dataType.simpleString()
+    pairs = written(pairs, scratch, "pairs")
+
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -183,15 +190,31 @@ def verified(pairs: DataFrame, texts: DataFrame, k: int, percent: int, scratch:
                 keep.append(100 * common >= percent * (len(a) + len(b) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    full = written(texts.join(wanted, "id", "left_semi").mapInArrow(grams, f"id {kind}, grams binary"), scratch, f"{name}-sets")
+    sets = written(full_sets(texts, pairs.select(F.col("a").alias("id")).union(pairs.select("b")), k), scratch, "pair-sets")
     for side in "ab":
-        pairs = pairs.join(full.select(F.col("id").alias(side), F.col("grams").alias(f"g{side}")), side)
-    return written(pairs.select("a", "b", "ga", "gb").mapInArrow(similar, f"a {kind}, b {kind}"), scratch, f"{name}-links")
+        pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("grams").alias(f"g{side}")), side)
+    return written(pairs.select("a", "b", "ga", "gb").mapInArrow(similar, f"a {kind}, b {kind}"), scratch, "links")
+
+
+def overlaps(sets: list[np.ndarray], rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Sizes of the intersections of some sets with others, as products of membership matrices."""
+    held = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, gram, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = times[gram] > 1
+    held, gram = held[common], (np.cumsum(times > 1) - 1)[gram[common]]
+    order = np.argsort(gram, kind="stable")
+    held, gram = held[order], gram[order]
+    out = np.zeros((len(rows), len(columns)), np.float32)
+    for first in range(0, int(gram[-1]) + 1 if len(gram) else 0, 4096):
+        part = slice(*np.searchsorted(gram, [first, first + 4096]))
+        has = np.zeros((len(sets), 4096), np.float32)
+        has[held[part], gram[part] - first] = 1
+        out += has[rows] @ has[columns].T
+    return out
 
 
-def across_groups(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """``a, b``: plausible pairs of bands' members (``key, id``) that are in different ``groups`` (``id, component``)."""
+def across_groups(members: DataFrame, groups: DataFrame, texts: DataFrame, k: int, percent: int, scratch: Scratch) -> DataFrame:
+    """``a, b``: links between bands' members (``key, id``) that are in different ``groups`` (``id, component``)."""
     placed = written(members.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component")),
                      scratch, "placed")
     # A band's largest group is compared with the others, but not with itself.
@@ -199,11 +222,14 @@ def across_groups(members: DataFrame, groups: DataFrame, sets: DataFrame, percen
     split = written(sizes.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.max("n").alias("most"),
                                              F.sum("n").alias("n")).where("most < n AND n > 2")
                     .selectExpr("key", "largest", f"ceil((n - most) / {CELL}) AS rows", f"ceil(n / {CELL}) AS columns"), scratch, "split")
-    dealt = (placed.join(split, "key").join(sets.select("id", F.col("n").alias("size"), "registers"), "id")
-             .withColumns({"outside": F.expr("component != largest"), "h": F.xxhash64("id"), "g": F.xxhash64("component")}))
-    one = F.struct("id", "h", "g", "size", "outside", "registers").alias("one")
-    left = dealt.where("outside").select("key", F.pmod("h", "rows").alias("row"), F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("column"),
-                                         F.lit(True).alias("left"), one)
+    left_over = written(placed.join(split, "key"), scratch, "left-over")
+    sets = written(full_sets(texts, left_over.select("id"), k), scratch, "left-over-sets")
+    dealt = left_over.join(sets, "id").withColumns(
+        {"outside": F.expr("component != largest"), "h": F.xxhash64("id"), "g": F.xxhash64("component")})
+    one = F.struct("id", "h", "g", "outside", "grams").alias("one")
+    left = dealt.where("outside").select(
+        "key", F.pmod("h", "rows").alias("row"), F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("column"),
+        F.lit(True).alias("left"), one)
     right = dealt.select("key", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("row"), F.pmod("h", "columns").alias("column"),
                          F.lit(False).alias("left"), one)
     cells = left.union(right).groupBy("key", "row", "column").agg(F.collect_list(F.struct("left", "one.*")).alias("cell")).select("cell")
@@ -211,21 +237,19 @@ def across_groups(members: DataFrame, groups: DataFrame, sets: DataFrame, percen
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for cell in batch["cell"]:
-                ids, h, g, size, outside, packed, left = (cell.values.field(c) for c in ("id", "h", "g", "size", "outside", "registers", "left"))
-                h, g, size, outside = h.to_numpy(), g.to_numpy(), size.to_numpy(), outside.to_numpy(zero_copy_only=False)
-                left, registers = left.to_numpy(zero_copy_only=False), registers_of(packed)
+                ids, h, g, outside, grams, left = (cell.values.field(c) for c in ("id", "h", "g", "outside", "grams", "left"))
+                h, g, outside, left = (c.to_numpy(zero_copy_only=False) for c in (h, g, outside, left))
                 x, y = np.flatnonzero(left), np.flatnonzero(~left)
-                apart = (g[x, None] != g[y]) & (~outside[y] | (h[x, None] < h[y]))
-                sized = 100 * np.minimum(size[x, None], size[y]) >= percent * np.maximum(size[x, None], size[y])
-                i, j = np.nonzero(apart & sized)
-                i, j = x[i], y[j]
-                for s in range(0, len(i), 1 << 16):
-                    a, b = i[s:s + (1 << 16)], j[s:s + (1 << 16)]
-                    keep = plausible(registers[a], registers[b], size[a], size[b], percent)
-                    yield pa.RecordBatch.from_arrays([ids.take(pa.array(a[keep])), ids.take(pa.array(b[keep]))], ["a", "b"])
+                if not len(x) or not len(y):
+                    continue
+                sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in grams]
+                size, common = np.array([len(s) for s in sets]), overlaps(sets, x, y)
+                near = 100 * common >= percent * (size[x, None] + size[y] - common)
+                i, j = np.nonzero(near & (g[x, None] != g[y]) & (~outside[y] | (h[x, None] < h[y])))
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(x[i])), ids.take(pa.array(y[j]))], ["a", "b"])
 
-    kind = sets.schema["id"].dataType.simpleString()
-    return cells.mapInArrow(run, f"a {kind}, b {kind}")
+    kind = texts.schema["id"].dataType.simpleString()
+    return written(cells.mapInArrow(run, f"a {kind}, b {kind}"), scratch, "cross-links")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 2, percent: int = 80) -> DataFrame:
@@ -245,10 +269,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                      scratch, "shared")
     members = written(bands(sets).join(shared, "key"), scratch, "members")
     stars = members.where("id != least").select(F.col("id").alias("a"), F.col("least").alias("b")).distinct()
-    links = verified(estimated(stars, sets, percent), texts, shingle_words, percent, scratch, "first")
+    links = verified(estimated(stars, sets, percent), texts, shingle_words, percent, scratch)
     groups = connected_components(links, scratch.path("first-groups"))
-    rest = verified(across_groups(members.where("size > 2").select("key", "id"), groups, sets, percent, scratch),
-                    texts, shingle_words, percent, scratch, "second")
-    groups = connected_components(groups.select("id", "component").union(rest), scratch.path("groups"))
+    rest = across_groups(members.where("size > 2").select("key", "id"), groups, texts, shingle_words, percent, scratch)
+    if not rest.isEmpty():
+        groups = connected_components(groups.select("id", "component").union(rest), scratch.path("groups"))
     of_set = sets.join(groups, "id", "left").select("same", F.coalesce("component", "id").alias("component"))
     return found.join(of_set, "same", "left").select("id", F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component"))

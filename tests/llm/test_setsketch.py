@@ -36,7 +36,7 @@ def near_copies(seed=4, copies=150):
     return out
 
 
-@pytest.mark.parametrize("cell", [512, 10])
+@pytest.mark.parametrize("cell", [1024, 10])
 def test_groups_equal_comparing_all_pairs(spark, monkeypatch, cell):
     monkeypatch.setattr(setsketch, "CELL", cell)
     texts = dict(enumerate(odd_texts() + near_copies()))
