@@ -7,6 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobtide.operators.joins import join_per_key
+
 
 def first_seen_codes(df: DataFrame, column: str, order_col: str, out_col: str) -> DataFrame:
     """Code each row's value 0, 1, 2... in order of first appearance; null gets -1.
@@ -71,9 +73,10 @@ def company_tiers(df: DataFrame, company_col: str = "company", out_col: str = "c
     """Add the posting-count tier of each row's company (thresholds from ``count_thresholds``).
 
     The thresholds are a one-row scalar subquery; the per-company counts join
-    back on the company (a null company matches nothing and gets tier 1).
+    back on the company (a null company matches nothing and gets tier 1), in a way that
+    lets Spark split an employer with most of the rows over several tasks.
     """
     counts = postings_per_value(df, company_col, "__n")
     th = count_thresholds(counts, "__n", tail).select(F.struct("lo", "hi")).scalar()
-    return (df.join(counts, company_col, "left")
+    return (join_per_key(df, counts, company_col)
             .withColumn(out_col, tier_of(F.col("__n"), th["lo"], th["hi"])).drop("__n"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobtide.functions.cleaning import null_sentinel_columns, parse_posting_date, zero_amounts_to_null
-from jobtide.operators import dedup, encoding, geo, merge, profiling, reports, tagging
+from jobtide.operators import dedup, encoding, geo, profiling, reports, tagging
 from jobtide.schemas import CONTENT_KEY, GEO_CACHE_SCHEMA, POSTINGS_RAW_SCHEMA, URL_KEY, WIDE_SCHEMA
 from jobtide.session import Scratch
 from jobtide.sources.tag_pages import tag_dictionary_pages
@@ -155,34 +155,7 @@ def read_monthly(spark: SparkSession, monthly_path: str, month: str, final: bool
             .where((F.col("month") == month) & (F.col("is_final") == final)))
 
 
-# ---------------------------------------------------------------- master append
-
-def append_to_master(master: DataFrame, new: DataFrame, out_path: str, file_col: str = "run_at",
-                     within_order: tuple[str, ...] = ("seq",)) -> list:
-    """Write master + inserted rows as a new master version; return per-file audit rows.
-
-    ``out_path`` must be a new folder: the master being read is never overwritten.
-    """
-    merged = merge.merge_into_master(master, new, file_col, within_order)
-    write_table(merged, out_path, mode="errorifexists")
-    # Inserted rows are the new version's rows of a file beyond those the master
-    # had; only the in-file counts need the new data again.
-    spark = master.sparkSession
-    versions = spark.read.parquet(out_path).select(file_col, F.lit(1).alias("n"))
-    if file_col in master.columns:
-        versions = versions.unionByName(master.select(file_col, F.lit(-1).alias("n")))
-    inserted = versions.where(F.col(file_col).isNotNull()).groupBy(file_col).agg(F.sum("n").alias("inserted"))
-    rows = new.groupBy(file_col).agg(F.count(F.lit(1)).alias("rows"))
-    offered = merge.offered_counts(new, file_col)
-    audit = (rows.join(offered, file_col, "left").join(inserted, file_col, "left")
-             .select(file_col, "rows", F.coalesce("offered", F.lit(0)).alias("offered"),
-                     F.coalesce("inserted", F.lit(0)).alias("inserted"))
-             .orderBy(file_col).collect())
-    offered = sum(r.offered for r in audit)
-    inserted = sum(r.inserted for r in audit)
-    log.info("master append: %d files, %d rows offered, %d inserted", len(audit), offered, inserted)
-    return audit
-
+# ---------------------------------------------------------------- collection files
 
 def read_collection_files(spark: SparkSession, files=(), folder: str | None = None,
                           schema: T.StructType = WIDE_SCHEMA) -> DataFrame:
@@ -202,35 +175,6 @@ def read_collection_files(spark: SparkSession, files=(), folder: str | None = No
     return rows.join(ranks, "file").withColumnRenamed("rid", "row_in_file").drop("file")
 
 
-def append_files_to_master(spark: SparkSession, master_path: str, out_path: str, files=(), folder: str | None = None,
-                           remove_duplicates: bool = True) -> DataFrame:
-    """Merge collection files into the master at ``master_path`` and write the new version to ``out_path``.
-
-    A missing master is an empty one; a stored one is read with all the columns
-    it has. Files take precedence
-    in input order, rows in file order.
-    Without ``remove_duplicates`` every row is appended. Returns the per-file
-    audit (rows, offered, inserted).
-    """
-    from jobtide.schemas import MASTER_SCHEMA
-    from jobtide.session import path_exists
-    if master_path.rstrip("/") == out_path.rstrip("/"):
-        raise ValueError("the new master version must not overwrite the master being read")
-    master = (spark.read.parquet(master_path) if path_exists(spark, master_path)
-              else spark.createDataFrame([], MASTER_SCHEMA))
-    known = {f.name: f for f in [*master.schema.fields, *WIDE_SCHEMA.fields]}
-    new = read_collection_files(spark, files, folder, T.StructType(list(known.values())))
-    merged = merge.merge_into_master(master, new, "file_rank", ("row_in_file",), remove_duplicates)
-    write_table(merged.drop("file_rank", "row_in_file"), out_path, mode="errorifexists")
-    if remove_duplicates:
-        audit = merge.merge_audit(master, new, "file_rank", ("row_in_file",))
-    else:
-        n = F.count(F.lit(1))
-        audit = new.groupBy("file_rank").agg(n.alias("rows"), n.alias("offered"), n.alias("inserted"))
-    log.info("master append from files: %s", [tuple(r) for r in audit.orderBy("file_rank").collect()])
-    return audit
-
-
 # ---------------------------------------------------------------- tagging
 
 def tech_dictionary(tag_pages: DataFrame, stop_words: DataFrame, limit: int = 200) -> DataFrame:

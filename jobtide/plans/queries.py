@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +24,13 @@ from jobtide.functions.cleaning import missing_amount, null_sentinel_columns, pa
 from jobtide.functions.text import list_to_text, text_to_list
 from jobtide.operators import dedup, encoding, geo, merge, profiling, reports, search, similarity, sketches, tagging
 from jobtide.operators.components import connected_components
-from jobtide.plans import classifier, jobs
+from jobtide.plans import classifier, closing, jobs, master
 from jobtide.schemas import MERGE_KEY, POSTINGS_RAW_COLUMNS, POSTINGS_RAW_SCHEMA, RAW_ORDER
 from jobtide.session import Scratch, is_folder, path_exists
 from jobtide.sources import csv_files, geo_cache_json
 from jobtide.sources.tables import master_postings, postings_raw, read_table, table_path
 from jobtide.sources.tag_pages import tag_dictionary_pages
+from jobtide.sources.versions import VersionedTable
 from jobtide.streaming import daily as daily_stream
 from jobtide.streaming import state_tables
 from jobtide.streaming.sources import posting_files_stream
@@ -276,6 +278,25 @@ def month_end_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     return closed.select("seq", F.lit("monthly").alias("store"), month).unionByName(left)
 
 
+def month_end_late_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Close months while afternoon runs still arrive: they survive the first closing, and a second one takes them in."""
+    scratch = Scratch(spark, "month_end_late_runs")
+    daily, monthly = VersionedTable(spark, scratch.path("daily")), VersionedTable(spark, scratch.path("monthly"))
+    rows, late = jobs.daily_rows(postings_raw(spark, base_dir)), F.hour("run_at") >= 12
+    daily.commit(daily.write_parts(rows.where(~late), F.col("run_at")))
+    first = closing.write_final_months(daily, monthly, LAST_MONTH_END)
+    daily.commit(daily.write_parts(rows.where(late), F.col("run_at")))
+    closing.retire(daily, first)
+    second = closing.write_final_months(daily, monthly, LAST_MONTH_END)
+    closing.retire(daily, second)
+    month = F.date_format("scrape_date", "MM-yyyy").alias("month")
+    added = {p["rows"] for p in second.written}
+    by_closing = [(late, [p for p in monthly.manifest()["parts"] if (p["rows"] in added) == late]) for late in (False, True)]
+    stores = [("monthly", late, monthly.read(parts=parts)) for late, parts in by_closing] + [("daily", False, daily.read())]
+    tables = [t.select("seq", F.lit(store).alias("store"), month, F.lit(late).alias("late")) for store, late, t in stores if t.columns]
+    return reduce(DataFrame.unionByName, tables)
+
+
 def market_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Carry all postings through daily, monthly and master tables; technology demand of the grown master."""
     scratch = Scratch(spark, "market_refresh")
@@ -284,9 +305,10 @@ def market_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     by_month = jobs.read_daily(spark, daily).drop(jobs.RUN_PARTITION).withColumn("month", F.date_format("scrape_date", "yyyy-MM"))
     jobs.write_table(dedup.dedup_cascade(by_month, scope=("month",)), monthly, partition_by=("month",))
     months = spark.read.schema(by_month.schema).parquet(monthly)
-    for r in jobs.append_to_master(master_postings(spark, base_dir), months, grown, "month", RAW_ORDER):
+    table = _stored_master(spark, base_dir, grown)
+    for r in master.merge_files(table, months, "month", RAW_ORDER):
         log.info("month %s: %d rows offered, %d inserted", r.month, r.offered, r.inserted)
-    jobs.write_table(tagging.tag_descriptions(spark.read.parquet(grown), _dictionary(spark, base_dir)).drop("description"), tagged)
+    jobs.write_table(tagging.tag_descriptions(table.read(), _dictionary(spark, base_dir)).drop("description"), tagged)
     named = spark.read.parquet(tagged).select(F.explode("technologies").alias("technology"), "job_level", "month")
     return named.groupBy("technology").agg(
         F.count(F.lit(1)).alias("offers"), F.count_if(F.col("job_level") == reports.ENTRY_LEVEL).alias("entry_offers"),
@@ -320,23 +342,38 @@ def search_grid(spark: SparkSession, base_dir: str) -> DataFrame:
     return search.searches(spark, postings_raw(spark, base_dir))
 
 
-def _merge_inputs(spark, base_dir):
-    return master_postings(spark, base_dir), postings_raw(spark, base_dir)
+def _stored_master(spark, base_dir, root: str) -> VersionedTable:
+    """The folder's master as the first version of a versioned table, its files left where they are."""
+    table = master.master_table(spark, root)
+    table.commit(table.adopt(table_path(base_dir, "master_postings")))
+    return table
 
 
 def master_append(spark: SparkSession, base_dir: str) -> DataFrame:
     """New collection files (one per run) merged into the master, insert-if-absent."""
-    scratch = Scratch(spark, "master_append")
-    out = scratch.path("master_v1")
-    master, new = _merge_inputs(spark, base_dir)
-    jobs.append_to_master(master, new, out)
-    return spark.read.parquet(out).select(*POSTINGS_RAW_COLUMNS, "master_seq")
+    table = _stored_master(spark, base_dir, Scratch(spark, "master_append").path("master"))
+    master.merge_files(table, postings_raw(spark, base_dir))
+    return table.read().select(*POSTINGS_RAW_COLUMNS, "master_seq")
+
+
+FAULTY_DAYS = (dt.date(2026, 3, 2), dt.date(2026, 3, 8))
+
+
+def master_undo(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The master after a week of faulty runs was taken back out; marks the rows that only came in by that."""
+    table, raw = _stored_master(spark, base_dir, Scratch(spark, "master_undo").path("master")), postings_raw(spark, base_dir)
+    master.merge_files(table, raw)
+    runs = raw.where(F.to_date("run_at").between(*map(F.lit, FAULTY_DAYS))).select("run_at").distinct()
+    restored = master.take_out_runs(table, [r.run_at for r in runs.collect()], raw).parts
+    kept = [p for p in table.manifest()["parts"] if p["rows"] not in {r["rows"] for r in restored}]
+    parts = [table.read(parts=p).select("id", "job_url", "master_seq", "run_at", "seq", F.lit(new).alias("restored"))
+             for p, new in ((kept, False), (restored, True)) if p]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def master_append_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per file of a master merge: rows read, offered after in-file dedup, inserted."""
-    master, new = _merge_inputs(spark, base_dir)
-    return merge.merge_audit(master, new)
+    return merge.merge_audit(master_postings(spark, base_dir), postings_raw(spark, base_dir))
 
 
 # ---------------------------------------------------------------- dictionary and tagging
@@ -548,9 +585,8 @@ def remote_share_by_query(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- training and report
 
 def _run_training(spark, base_dir, scratch: Scratch, keep: tuple[str, ...] = ()) -> jobs.TrainingResult:
-    master = master_postings(spark, base_dir)
     tagged_path = scratch.path("tagged")
-    jobs.run_tag_postings(master, read_table(spark, base_dir, "tag_pages"),
+    jobs.run_tag_postings(master_postings(spark, base_dir), read_table(spark, base_dir, "tag_pages"),
                           read_table(spark, base_dir, "stop_words"), tagged_path, TAG_LIMIT)
     return jobs.run_training_table(spark.read.parquet(tagged_path), read_table(spark, base_dir, "geo_cache"),
                                    read_table(spark, base_dir, "gazetteer"), scratch.path("cache_v1"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from jobtide.functions.cleaning import null_sentinel_columns, parse_posting_date
 from jobtide.functions.periods import final_month_key, month_key
 from jobtide.operators import dedup, encoding, geo, merge, profiling, reports, tagging
+from jobtide.plans.master import append_files, master_table
 from jobtide.plans import jobs
 from tests.helpers import RUN1, RUN2, dedup_rows, master_rows, raw_rows
 
@@ -235,13 +236,12 @@ def test_master_append_from_files(spark, tmp_dir):
     f2.coalesce(1).write.options(**csv_files.WRITE_OPTIONS).csv(f"{tmp_dir}/f2")
     files = [sorted(str(p) for p in __import__("pathlib").Path(f"{tmp_dir}/{d}").glob("part-*.csv"))[0]
              for d in ("f1", "f2")] + [f"{tmp_dir}/missing.csv"]
-    audit = jobs.append_files_to_master(spark, f"{tmp_dir}/master", f"{tmp_dir}/master_v2", files=files)
-    out = spark.read.parquet(f"{tmp_dir}/master_v2")
-    assert sorted(r.title for r in out.collect()) == ["old", "w", "x"]
-    assert sorted((r.file_rank, r.rows, r.offered, r.inserted) for r in audit.collect()) == [(0, 3, 2, 1), (1, 2, 2, 1)]
-    empty_master = jobs.append_files_to_master(spark, f"{tmp_dir}/none", f"{tmp_dir}/master_v3", files=files[:1])
-    assert spark.read.parquet(f"{tmp_dir}/master_v3").count() == 2
-    assert empty_master.count() == 1
+    table = master_table(spark, f"{tmp_dir}/versions")
+    table.commit(table.adopt(f"{tmp_dir}/master"))
+    assert [tuple(r) for r in append_files(table, files)] == [(0, 3, 2, 1), (1, 2, 2, 1)]
+    assert sorted(r.title for r in table.read().collect()) == ["old", "w", "x"]
+    empty = master_table(spark, f"{tmp_dir}/none")
+    assert len(append_files(empty, files[:1])) == 1 and empty.read().count() == 2
 
 
 def test_repeated_file_appends_keep_every_value(spark, tmp_dir):
@@ -252,16 +252,17 @@ def test_repeated_file_appends_keep_every_value(spark, tmp_dir):
         f.write(",".join([*wide, "id", "job_url", "title", "emails"]) + "\n" + ",".join([*map(str, range(40)), "a", "u1", "first", "x@y"]) + "\n")
     with open(f"{tmp_dir}/in/01-2026.csv", "w", encoding="utf-8") as f:
         f.write("id,title,job_url\na,later,u1\nb,new,u2\n")
-    jobs.append_files_to_master(spark, f"{tmp_dir}/none", f"{tmp_dir}/v1", folder=f"{tmp_dir}/in")
-    one = {r.id: r for r in spark.read.parquet(f"{tmp_dir}/v1").collect()}
+    table = master_table(spark, f"{tmp_dir}/versions")
+    append_files(table, folder=f"{tmp_dir}/in")
+    one = {r.id: r for r in table.read().collect()}
     assert (one["a"].title, one["a"].extra39, one["a"].emails, one["b"].title) == ("first", "39", "x@y", "new")
     with open(f"{tmp_dir}/more.csv", "w", encoding="utf-8") as f:
         f.write("id,job_url,title\nc,u3,third\na,u1,again\n")
-    jobs.append_files_to_master(spark, f"{tmp_dir}/v1", f"{tmp_dir}/v2", files=[f"{tmp_dir}/more.csv"])
-    two = {r.id: r for r in spark.read.parquet(f"{tmp_dir}/v2").collect()}
+    append_files(table, [f"{tmp_dir}/more.csv"])
+    two = {r.id: r for r in table.read().collect()}
     assert {k: two[k] for k in one} == one and two["c"].title == "third" and "file_rank" not in one["a"]
-    jobs.append_files_to_master(spark, f"{tmp_dir}/v2", f"{tmp_dir}/v3", files=[f"{tmp_dir}/more.csv"], remove_duplicates=False)
-    assert sorted(r.title for r in spark.read.parquet(f"{tmp_dir}/v3").collect()) == ["again", "first", "new", "third", "third"]
+    append_files(table, [f"{tmp_dir}/more.csv"], remove_duplicates=False)
+    assert sorted(r.title for r in table.read().collect()) == ["again", "first", "new", "third", "third"]
 
 
 def test_approximate_thresholds_of_few_companies(spark):
