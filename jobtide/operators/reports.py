@@ -68,6 +68,14 @@ def share_filter(counts: DataFrame, min_share: float = 0.005, value: str = "offe
             .where(F.col(value) >= F.lit(min_share) * total))
 
 
+def province_layer(offers: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """``feature_id, name, cod_prov, geometry_type, offers``: every boundary shape, without postings too."""
+    named = offers.select(F.col("province").alias("name"), "offers")
+    shapes = boundaries.select("feature_id", "properties.name", "properties.cod_prov", "geometry_type")
+    return shapes.join(named, "name", "left").select("feature_id", "name", "cod_prov", "geometry_type",
+                                                     F.coalesce("offers", F.lit(0)).alias("offers"))
+
+
 def boundary_match(provinces: DataFrame, features: DataFrame) -> DataFrame:
     """Each province matched to the boundary feature with exactly its name (or flagged unmatched)."""
     f = features.select(F.col("feature_id"), F.col("properties.name").alias("__name"),

@@ -114,6 +114,21 @@ def unlisted_terms(df: DataFrame, dictionary: DataFrame, stop_words: DataFrame,
     return counts.where(~F.col("term").isin(*blocked)).join(stops, "term", "left_anti")
 
 
+def dictionary_growth(df: DataFrame, known: DataFrame, longer: DataFrame, row_key: str, text_col: str = "description") -> DataFrame:
+    """``term, added, offers, newly_tagged`` for every term of the longer dictionary; a row counts once per term."""
+    before, after = DictionaryMatcher.fetch(known), DictionaryMatcher.fetch(longer)
+    found = F.array_distinct(F.filter(tokens(F.col(text_col)), after.matches))
+    named = df.select(row_key, before.expr(F.col(text_col)).isNull().alias("fresh"), F.explode(found).alias("token"))
+    terms = longer.select("term", "case_sensitive", F.lower("term").alias("folded"))
+    hits = (named.withColumn("folded", F.lower("token")).join(terms, "folded").where("NOT case_sensitive OR token = term")
+            .select(row_key, "term", "fresh").distinct())
+    counts = hits.groupBy("term").agg(F.count(F.lit(1)).alias("offers"), F.count_if("fresh").alias("newly_tagged"))
+    old = known.select("term", F.lit(False).alias("added"))
+    return longer.select("term").join(old, "term", "left").join(counts, "term", "left").select(
+        "term", F.coalesce("added", F.lit(True)).alias("added"), F.coalesce("offers", F.lit(0)).alias("offers"),
+        F.coalesce("newly_tagged", F.lit(0)).alias("newly_tagged"))
+
+
 def tag_descriptions(df: DataFrame, dictionary: DataFrame, text_col: str = "description",
                      out_col: str = "technologies") -> DataFrame:
     """Add ``out_col`` (sorted distinct matched tokens, lower-cased; null when none).

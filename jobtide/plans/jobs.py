@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobtide.functions.cleaning import null_sentinel_columns, parse_posting_date, zero_amounts_to_null
-from jobtide.operators import dedup, encoding, geo, profiling, reports, tagging
+from jobtide.operators import dedup, encoding, geo, profiling, reports, search, tagging
 from jobtide.schemas import CONTENT_KEY, GEO_CACHE_SCHEMA, POSTINGS_RAW_SCHEMA, URL_KEY, WIDE_SCHEMA
 from jobtide.session import Scratch
+from jobtide.sources import json_files
 from jobtide.sources.tag_pages import tag_dictionary_pages
 
 log = logging.getLogger(__name__)
@@ -90,6 +91,28 @@ def run_daily_ingest_from_searches(results: DataFrame, daily_path: str, run_at,
     return run_daily_ingest(run.select(*[f.name for f in POSTINGS_RAW_SCHEMA.fields]), daily_path)
 
 
+def run_search_results_ingest(spark: SparkSession, folder: str, landing_path: str, aside_path: str, daily_path: str) -> list:
+    """Turn the result files of board searches into runs of the daily table; returns the per-run audit.
+
+    The files are parsed once, into ``landing_path``. Broken lines add no rows: they
+    are set aside in ``aside_path`` with their file, so that their searches can be
+    repeated. Failed and empty searches are reported.
+    """
+    write_table(json_files.search_results(spark, folder), landing_path, mode="errorifexists")
+    searches = spark.read.parquet(landing_path)
+    whole = F.col("broken").isNull()
+    write_table(searches.where(~whole).select("file", "run_at", F.col("broken").alias("line")), aside_path, mode="errorifexists")
+    failed = F.col("error").isNotNull() | F.col("postings").isNull()
+    problems = searches.groupBy("run_at").agg(F.count_if(~whole).alias("broken"), F.count_if(whole & failed).alias("failed"),
+                                              F.count_if(whole & ~failed & (F.size("postings") == 0)).alias("empty"))
+    for r in problems.where("broken + failed + empty > 0").orderBy("run_at").collect():
+        log.warning("run %s: %d searches broken, %d failed, %d empty", r.run_at, r.broken, r.failed, r.empty)
+    found = searches.where(whole & ~failed).select("run_at", "term", "location", "remote_search", F.explode("postings").alias("posting"))
+    place = F.when(F.col("remote_search"), search.REMOTE_SEARCH_LOCATION).otherwise(F.col("location"))
+    rows = found.select("posting.*", "run_at", F.col("term").alias("search_query"), place.alias("search_location"))
+    return run_daily_ingest(rows.select(*[f.name for f in POSTINGS_RAW_SCHEMA.fields]), daily_path)
+
+
 def read_daily(spark: SparkSession, daily_path: str) -> DataFrame:
     return spark.read.schema(DAILY_SCHEMA).parquet(daily_path)
 
@@ -195,6 +218,21 @@ def run_tag_postings(master: DataFrame, tag_pages: DataFrame, stop_words: DataFr
     write_table(tag_postings(master, tech_dictionary(tag_pages, stop_words, limit)), out_path)
 
 
+def extend_dictionary(postings: DataFrame, tag_pages: DataFrame, stop_words: DataFrame, dictionary_path: str, tagged_path: str,
+                      limit: int, new_limit: int, row_key: str = "master_seq") -> DataFrame:
+    """Write the dictionary of more tag pages and the postings tagged with it; returns what each term adds.
+
+    ``term, added, offers, newly_tagged``: whether the shorter dictionary lacks
+    the term, the postings that name it, and those of them in which the shorter one finds nothing.
+    """
+    spark = postings.sparkSession
+    known = tech_dictionary(tag_pages, stop_words, limit)
+    write_table(tech_dictionary(tag_pages, stop_words, new_limit), dictionary_path, mode="errorifexists")
+    longer = spark.read.parquet(dictionary_path)
+    write_table(tag_postings(postings, longer, row_key), tagged_path, mode="errorifexists")
+    return tagging.dictionary_growth(postings, known, longer, row_key)
+
+
 # ---------------------------------------------------------------- geo cache
 
 def run_geo_refresh(postings: DataFrame, cache: DataFrame, gazetteer: DataFrame, out_path: str,
