@@ -213,6 +213,16 @@ def overlaps(sets: list[np.ndarray], rows: np.ndarray, columns: np.ndarray) -> n
     return out
 
 
+def joined(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """``id, component``: documents hung on the smallest they are linked to, or on what that one hangs on.
+
+    Documents of one group here are connected; not all that are connected are in one group yet.
+    """
+    near = written(links.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("component")), scratch, "near")
+    further = near.select(F.col("id").alias("component"), F.col("component").alias("next"))
+    return near.join(further, "component", "left").select("id", F.coalesce("next", "component").alias("component"))
+
+
 def across_groups(members: DataFrame, groups: DataFrame, texts: DataFrame, k: int, percent: int, scratch: Scratch) -> DataFrame:
     """``a, b``: links between bands' members (``key, id``) that are in different ``groups`` (``id, component``)."""
     placed = written(members.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component")),
@@ -270,9 +280,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = written(bands(sets).join(shared, "key"), scratch, "members")
     stars = members.where("id != least").select(F.col("id").alias("a"), F.col("least").alias("b")).distinct()
     links = verified(estimated(stars, sets, percent), texts, shingle_words, percent, scratch)
-    groups = connected_components(links, scratch.path("first-groups"))
-    rest = across_groups(members.where("size > 2").select("key", "id"), groups, texts, shingle_words, percent, scratch)
-    if not rest.isEmpty():
-        groups = connected_components(groups.select("id", "component").union(rest), scratch.path("groups"))
+    rest = across_groups(members.where("size > 2").select("key", "id"), joined(links, scratch), texts, shingle_words, percent, scratch)
+    groups = connected_components(links.union(rest), scratch.path("groups"))
     of_set = sets.join(groups, "id", "left").select("same", F.coalesce("component", "id").alias("component"))
     return found.join(of_set, "same", "left").select("id", F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component"))
