@@ -148,7 +148,7 @@ def bands(sets: DataFrame) -> DataFrame:
     return sets.select("id", "registers").mapInArrow(run, f"key bigint, id {sets.schema['id'].dataType.simpleString()}")
 
 
-def estimated(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def estimated(pairs: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """The pairs ``a, b`` whose sketches leave room for the similarity."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,6 +157,9 @@ def estimated(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep = plausible(registers_of(batch["ra"]), registers_of(batch["rb"]), batch["na"].to_numpy(), batch["nb"].to_numpy(), percent)
                 yield batch.select(["a", "b"]).filter(pa.array(keep))
 
+    # Few documents share a band: their sketches are picked once, and only those are shuffled to the pairs.
+    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    sets = written(sets.join(wanted, "id", "left_semi"), scratch, "paired")
     for side in "ab":
         pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("n").alias(f"n{side}"), F.col("registers").alias(f"r{side}")), side)
     kind = sets.schema["id"].dataType.simpleString()
@@ -278,8 +281,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = written(bands(sets).groupBy("key").agg(F.min("id").alias("least"), F.count(F.lit(1)).alias("size")).where("size > 1"),
                      scratch, "shared")
     members = written(bands(sets).join(shared, "key"), scratch, "members")
-    stars = members.where("id != least").select(F.col("id").alias("a"), F.col("least").alias("b")).distinct()
-    links = verified(estimated(stars, sets, percent), texts, shingle_words, percent, scratch)
+    stars = written(members.where("id != least").select(F.col("id").alias("a"), F.col("least").alias("b")).distinct(), scratch, "stars")
+    links = verified(estimated(stars, sets, percent, scratch), texts, shingle_words, percent, scratch)
     rest = across_groups(members.where("size > 2").select("key", "id"), joined(links, scratch), texts, shingle_words, percent, scratch)
     groups = connected_components(links.union(rest), scratch.path("groups"))
     of_set = sets.join(groups, "id", "left").select("same", F.coalesce("component", "id").alias("component"))
