@@ -158,7 +158,7 @@ def estimated(pairs: DataFrame, sets: DataFrame, percent: int, scratch: Scratch)
                 yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     # Few documents share a band: their sketches are picked once, and only those are shuffled to the pairs.
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    wanted = written(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), scratch, "paired-ids")
     sets = written(sets.join(wanted, "id", "left_semi"), scratch, "paired")
     for side in "ab":
         pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("n").alias(f"n{side}"), F.col("registers").alias(f"r{side}")), side)
@@ -167,8 +167,10 @@ def estimated(pairs: DataFrame, sets: DataFrame, percent: int, scratch: Scratch)
     return pairs.where(near).select("a", "b", "na", "nb", "ra", "rb").mapInArrow(run, f"a {kind}, b {kind}")
 
 
-def full_sets(texts: DataFrame, ids: DataFrame, k: int) -> DataFrame:
-    """``id, grams``: the packed sets of the texts with these ids."""
+def full_sets(texts: DataFrame, ids: DataFrame, k: int, scratch: Scratch, name: str) -> DataFrame:
+    """``id, grams``: the packed sets of the texts with these ids, written out."""
+    # Once the ids are written, Spark knows their size and can send them to the texts instead of shuffling all texts.
+    wanted = written(ids.distinct(), scratch, f"{name}-ids")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,7 +178,7 @@ def full_sets(texts: DataFrame, ids: DataFrame, k: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sets, pa.binary())], ["id", "grams"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.join(ids.distinct(), "id", "left_semi").mapInArrow(run, f"id {kind}, grams binary")
+    return written(texts.join(wanted, "id", "left_semi").mapInArrow(run, f"id {kind}, grams binary"), scratch, name)
 
 
 def verified(pairs: DataFrame, texts: DataFrame, k: int, percent: int, scratch: Scratch) -> DataFrame:
@@ -193,7 +195,7 @@ def verified(pairs: DataFrame, texts: DataFrame, k: int, percent: int, scratch:
                 keep.append(100 * common >= percent * (len(a) + len(b) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    sets = written(full_sets(texts, pairs.select(F.col("a").alias("id")).union(pairs.select("b")), k), scratch, "pair-sets")
+    sets = full_sets(texts, pairs.select(F.col("a").alias("id")).union(pairs.select("b")), k, scratch, "pair-sets")
     for side in "ab":
         pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("grams").alias(f"g{side}")), side)
     return written(pairs.select("a", "b", "ga", "gb").mapInArrow(similar, f"a {kind}, b {kind}"), scratch, "links")
@@ -236,7 +238,7 @@ def across_groups(members: DataFrame, groups: DataFrame, texts: DataFrame, k: in
                                              F.sum("n").alias("n")).where("most < n AND n > 2")
                     .selectExpr("key", "largest", f"ceil((n - most) / {CELL}) AS rows", f"ceil(n / {CELL}) AS columns"), scratch, "split")
     left_over = written(placed.join(split, "key"), scratch, "left-over")
-    sets = written(full_sets(texts, left_over.select("id"), k), scratch, "left-over-sets")
+    sets = full_sets(texts, left_over.select("id"), k, scratch, "left-over-sets")
     dealt = left_over.join(sets, "id").withColumns(
         {"outside": F.expr("component != largest"), "h": F.xxhash64("id"), "g": F.xxhash64("component")})
     one = F.struct("id", "h", "g", "outside", "grams").alias("one")
