@@ -68,6 +68,27 @@ def share_filter(counts: DataFrame, min_share: float = 0.005, value: str = "offe
             .where(F.col(value) >= F.lit(min_share) * total))
 
 
+def collection_health(raw: DataFrame, days: int = 7) -> DataFrame:
+    """``day, site, postings, usual, status`` for every board and calendar day of the collection.
+
+    ``usual`` is the median over the latest ``days`` earlier days on which anything
+    was collected, an odd number. Rows are only counted per day and board; everything
+    after that works on those counts.
+    """
+    counts = raw.groupBy(F.col("scrape_date").alias("day"), "site").agg(F.count_distinct("seq").alias("n"))
+    span = counts.agg(F.sequence(F.min("day"), F.max("day")).alias("days"), F.collect_set("site").alias("sites"))
+    grid = span.select("sites", F.explode("days").alias("day")).select("day", F.explode("sites").alias("site"))
+    filled = grid.join(counts, ["day", "site"], "left").select("day", "site", F.coalesce("n", F.lit(0)).alias("postings"))
+    ran = filled.withColumn("ran", F.max("postings").over(Window.partitionBy("day")) > 0)
+    before = Window.partitionBy("site").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    seen = F.collect_list(F.when(F.col("ran"), F.col("postings"))).over(before)
+    usual = F.when(F.size("seen") >= days, F.get(F.sort_array(F.slice("seen", -days, days)), F.lit(days // 2)))
+    judged = ran.withColumn("seen", seen).withColumn("usual", usual)
+    status = (F.when(~F.col("ran"), "no run").when(F.col("postings") == 0, "silent")
+              .when(F.col("postings") * 2 < F.col("usual"), "low").otherwise("ok"))
+    return judged.select("day", "site", "postings", "usual", status.alias("status"))
+
+
 def province_layer(offers: DataFrame, boundaries: DataFrame) -> DataFrame:
     """``feature_id, name, cod_prov, geometry_type, offers``: every boundary shape, without postings too."""
     named = offers.select(F.col("province").alias("name"), "offers")

@@ -206,6 +206,11 @@ def daily_volume_by_site(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("scrape_date", "site", "collected", F.coalesce("kept", F.lit(0)).cast("bigint").alias("kept")))
 
 
+def collection_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days on which collection failed, or a board returned nothing or far fewer postings than usual."""
+    return reports.collection_health(postings_raw(spark, base_dir))
+
+
 def period_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Day, time and month keys of every collection run."""
     runs = postings_raw(spark, base_dir).select("run_at").distinct()
