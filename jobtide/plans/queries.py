@@ -22,7 +22,7 @@ from jobtide.functions import periods
 from jobtide.functions import cleaning
 from jobtide.functions.cleaning import missing_amount, null_sentinel_columns, parse_posting_date
 from jobtide.functions.text import list_to_text, text_to_list
-from jobtide.operators import dedup, encoding, geo, merge, profiling, reports, search, similarity, sketches, tagging
+from jobtide.operators import dedup, encoding, geo, history, merge, profiling, reports, search, similarity, sketches, tagging
 from jobtide.operators.components import connected_components
 from jobtide.plans import classifier, closing, jobs, master
 from jobtide.schemas import MERGE_KEY, POSTINGS_RAW_COLUMNS, POSTINGS_RAW_SCHEMA, RAW_ORDER
@@ -197,6 +197,16 @@ def reposted_postings(spark: SparkSession, base_dir: str) -> DataFrame:
     return g.where(F.col("days_seen") >= 2)
 
 
+def posting_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every posting's versions: title, employer, place, level and pay it showed, from when to when (written, then read)."""
+    columns = [*MERGE_KEY, *history.SHOWN, "run_at", "seq"]
+    seen = [dedup.distinct_by(read_table(spark, base_dir, t).select(*columns, F.lit(rank).alias("source_rank")))
+            for rank, t in enumerate(("postings_raw", "postings_wide"))]
+    out = Scratch(spark, "posting_history").path("history")
+    jobs.write_table(history.posting_versions(seen[0].unionByName(seen[1])), out)
+    return spark.read.parquet(out)
+
+
 def daily_volume_by_site(spark: SparkSession, base_dir: str) -> DataFrame:
     """Collected and kept postings per collection day and board."""
     raw = postings_raw(spark, base_dir)
