@@ -12,8 +12,9 @@ there are, and must not shield boilerplate either. Each document therefore count
 as one part of the documents like it. To find these, its lines are ordered by how
 many documents hold them, told by a few of each line's shingles so that an edited
 line still counts as the same. Where a tenth of the document's words is reached,
-that number says how many documents are like it: one if a tenth of its words is
-its own, whatever headers and footers it shares, and the number of copies if not.
+that number says how many documents are like it. A copy without words of its own
+counts as one part of these. The weight grows with a document's own words, up to a
+whole document at a tenth, whatever headers and footers it shares.
 """
 
 from __future__ import annotations
@@ -26,7 +27,6 @@ import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from jobtide.llm.common import chunks, id_and_bytes, written
 from jobtide.session import Scratch
@@ -85,19 +85,24 @@ def _lines(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataF
                                  "size bigint, hashes array<bigint>")
 
 
-def _copies(lines: DataFrame, own_share: float, scratch: Scratch) -> DataFrame:
-    """``row, mark, alike``: rows with less than ``own_share`` of their words to themselves, a hash they share, and its rows."""
+def _weights(lines: DataFrame, own_share: float, scratch: Scratch) -> DataFrame:
+    """``row, mark, part``: rows with less than ``own_share`` of their words to themselves, and how much of a document each counts for.
+
+    ``mark`` is a hash that a row without any words of its own shares with its copies.
+    """
     hashed = lines.select("row", "total", "line_no", "size", F.explode("hashes").alias("hash"))
     shared = written(hashed.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), scratch, "shared")
     held = (hashed.join(shared, "hash").groupBy("row", "total", "line_no", "size").agg(F.max(F.struct("n", "hash")).alias("most"))
             .groupBy("row", "total").agg(F.sum("size").alias("held"),
                                          F.sort_array(F.collect_list(F.struct("most.n", "most.hash", "size"))).alias("parts")))
-    need = F.col("total") * own_share
-    start = F.struct((F.col("total") - F.col("held")).alias("words"), F.lit(1).cast("long").alias("n"), F.lit(0).cast("long").alias("hash"))
+    need, own = F.col("total") * own_share, F.col("total") - F.col("held")
+    start = F.struct(own.alias("words"), F.lit(1).cast("long").alias("n"), F.lit(0).cast("long").alias("hash"))
     reached = F.aggregate("parts", start, lambda a, x: F.when(a["words"] >= need, a).otherwise(
         F.struct((a["words"] + x["size"]).alias("words"), x["n"].alias("n"), x["hash"].alias("hash"))))
-    return (held.where(F.col("total") - F.col("held") < need).withColumn("reached", reached)
-            .select("row", F.col("reached.hash").alias("mark"), F.col("reached.n").alias("alike")))
+    grade = own / need
+    return (held.where(own < need).withColumn("reached", reached)
+            .select("row", F.when(own == 0, F.col("reached.hash")).alias("mark"),
+                    (grade + (1 - grade) / F.col("reached.n")).alias("part")))
 
 
 def _words(line: Column) -> Column:
@@ -110,8 +115,9 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """``id, line_no, template, n_docs``: every line whose template recurs across documents.
 
     A template recurs if ``min_docs`` different documents or more hold it. Copies
-    and near copies, with less than ``own_share`` of their words to themselves,
-    count as one document together; ``n_docs`` counts each of them. At least
+    without words of their own count as one document together, and a document's
+    weight grows with its own words until they make up ``own_share`` of it;
+    ``n_docs`` counts each document. At least
     ``min_words`` of its words and ``constant_share`` of them are constant.
     Lines are numbered from zero. Null and empty texts have no such lines, and
     a document with a single line does not count. Rows repeated under one
@@ -119,15 +125,15 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     scratch = Scratch(docs.sparkSession, "line-templates")
     lines = written(_lines(docs, id_col, text_col, min_words), scratch, "lines")
-    copies = written(_copies(lines, own_share, scratch), scratch, "copies")
+    weights = written(_weights(lines, own_share, scratch), scratch, "weights")
     mark = F.when(F.col("size") < F.col("total"), F.coalesce("mark", "row")).alias("mark")
     lines = lines.where("branch IS NOT NULL")
     # Written out, the few busy branches have a known size, and Spark sends them to the lines if it is small.
-    busy = written(lines.select("row", "branch", "size", "total").join(copies, "row", "left").select("branch", mark)
+    busy = written(lines.select("row", "branch", "size", "total").join(weights, "row", "left").select("branch", mark)
                    .groupBy("branch").agg(F.countDistinct("mark").alias("marks"))
                    .where(F.col("marks") >= min_docs).select("branch"), scratch, "branches")
-    part = F.when(F.col("size") < F.col("total"), 1 / F.coalesce("alike", F.lit(1))).otherwise(0.0).alias("part")
-    lines = written(lines.join(busy, "branch").join(copies, "row", "left")
+    part = F.when(F.col("size") < F.col("total"), F.coalesce("part", F.lit(1.0))).otherwise(0.0).alias("part")
+    lines = written(lines.join(busy, "branch").join(weights, "row", "left")
                     .select("id", "row", "line_no", "branch", mark, part, _words(F.col("line")).alias("words")), scratch, "busy")
 
     # Words are compared one by one; a hash stands for the whole line beside each of them.
@@ -149,17 +155,14 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return found.join(recurring.select("template", "n_docs"), "template").select("id", "line_no", "template", "n_docs").distinct()
 
 
-def _without(text: str | None, numbers: list[int] | None) -> str | None:
-    if not numbers or text is None:
-        return text
-    gone = set(numbers)
-    return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
-
-
 def drop_lines(docs: DataFrame, lines: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the given lines (``id, line_no``): the same rows and columns, an emptied text stays as such."""
-    key, gone = "dropped lines of", "dropped lines"
+    key, gone, held = "dropped lines of", "dropped lines", "held lines"
     numbers = lines.groupBy(F.col("id").alias(key)).agg(F.collect_set("line_no").alias(gone))
-    cut = F.udf(_without, StringType(), useArrow=False)
-    return (docs.join(numbers, docs[id_col] == numbers[key], "left")
-            .select(*[cut(docs[c], numbers[gone]).alias(c) if c == text_col else docs[c] for c in docs.columns]))
+    # Cut before the join, a text is split once and not again for every line that stays.
+    cut = docs.withColumn(held, F.split(text_col, "\n")).drop(text_col)
+    kept = F.array_except(F.sequence(F.lit(0), F.size(held) - 1), F.coalesce(gone, F.array().cast("array<int>")))
+    text = F.array_join(F.transform(kept, lambda i: F.get(held, i)), "\n")
+    return (cut.join(numbers, F.col(f"`{id_col}`") == F.col(f"`{key}`"), "left")
+            .select(*[(F.when(F.col(gone).isNull(), F.array_join(held, "\n")).otherwise(text) if c == text_col else F.col(f"`{c}`")).alias(c)
+                      for c in docs.columns]))

@@ -18,7 +18,7 @@ def test_recurring_lines_are_dropped_and_copies_are_not(spark):
     notice = "Copyright {} by the authors of this page"
     texts = [f"{prose(rng, 40)}\n{notice.format(1990 + i)}\n{prose(rng, 30)}" for i in range(12)]
     copied = f"{prose(rng, 30)}\n{prose(rng, 25)}"
-    texts += [copied] * 9 + [f"{copied}\n{prose(rng, 6)}" for _ in range(9)] + [None, "", "\n\n", notice]
+    texts += [copied] * 9 + [f"{copied}\n{prose(rng, 1)}" for _ in range(9)] + [None, "", "\n\n", notice]
     docs = documents(spark, texts)
     found = line_templates.recurring_lines(docs)
     assert {(r.id, r.line_no) for r in found.collect()} == {(i, 1) for i in range(12)}
@@ -33,11 +33,28 @@ def test_recurring_lines_are_dropped_and_copies_are_not(spark):
 def test_pages_that_share_header_and_footer_lose_both(spark):
     rng = random.Random(11)
     header, footer = prose(rng, 60), prose(rng, 100)
-    for own in (20, 100):
+    for own in (10, 15, 20, 100):
         docs = documents(spark, [f"{header}\n{prose(rng, own)}\n{footer}" for _ in range(300)])
         assert {(r.id, r.line_no) for r in line_templates.recurring_lines(docs).collect()} == {(i, n) for i in range(300) for n in (0, 2)}
 
 
+def test_recurring_lines_equal_a_count_over_documents(spark):
+    rng = random.Random(14)
+    pool = [prose(rng, rng.randint(3, 12)) for _ in range(40)]
+    texts = []
+    for _ in range(120):
+        lines = [prose(rng, 30), *rng.choices(pool, [1 / (i + 1) for i in range(40)], k=3), prose(rng, 20), ""]
+        rng.shuffle(lines)
+        texts.append("\n".join(lines))
+    holders = {p: sum(p in t.split("\n") for t in texts) for p in pool}
+    want = {(i, n) for i, t in enumerate(texts) for n, line in enumerate(t.split("\n")) if holders.get(line, 0) >= 5}
+    docs = documents(spark, [*texts, None, "", pool[0]])
+    found = line_templates.recurring_lines(docs)
+    assert {(r.id, r.line_no) for r in found.where("id < 120").collect()} == want and {0 < n < 5 for n in holders.values()} == {True, False}
+    kept = {r.doc_id: r.text for r in line_templates.drop_lines(docs, found).collect()}
+    assert all(kept[i] == "\n".join(x for n, x in enumerate(t.split("\n")) if (i, n) not in want) for i, t in enumerate(texts))
+
+
 def test_copies_do_not_change_what_recurs(spark):
     rng = random.Random(12)
     passage = prose(rng, 60)
