@@ -26,6 +26,15 @@ def list_to_text(arr: Column) -> Column:
     return F.when(arr.isNotNull(), F.concat(F.lit("["), F.array_join(F.transform(arr, quoted), ", "), F.lit("]")))
 
 
+def list_literal(arr: Column) -> Column:
+    """Like ``list_to_text``, with double quotes around items that hold an apostrophe, as other tools write such lists."""
+    def quoted(x: Column) -> Column:
+        return F.when(x.contains("'"), F.concat(F.lit('"'), F.regexp_replace(x, r'([\\"])', r"\\$1"), F.lit('"'))).otherwise(
+            F.concat(F.lit("'"), F.regexp_replace(x, r"(\\)", r"\\$1"), F.lit("'")))
+
+    return F.when(arr.isNotNull(), F.concat(F.lit("["), F.array_join(F.transform(arr, quoted), ", "), F.lit("]")))
+
+
 def text_to_list(text: Column) -> Column:
     """Parse list text back to an array; text that is not wholly a list of quoted items gives null."""
     skeleton = F.regexp_replace(F.regexp_replace(text, LIST_ITEM, "q"), r"q\s*,\s*(?=q)", "")

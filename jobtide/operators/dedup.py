@@ -81,6 +81,19 @@ def distinct_by(df: DataFrame, key: str = "seq") -> DataFrame:
     return df.dropDuplicates([key])
 
 
+def counted_rows_to_keep(df: DataFrame, run_col: str = "run_at") -> DataFrame:
+    """``run_col, seq, rows, urls`` of each row that the cascade keeps within its run.
+
+    ``rows`` and ``urls`` count the rows and distinct URLs that it stands for, so
+    summing them over a run tells what each pass removed without another scan.
+    """
+    first = F.min(F.struct("seq", *CONTENT_KEY)).alias("first")
+    by_url = df.groupBy(run_col, *URL_KEY).agg(first, F.count(F.lit(1)).alias("n")).select(run_col, "first.*", "n")
+    return (by_url.groupBy(run_col, *CONTENT_KEY)
+            .agg(F.min("seq").alias("seq"), F.sum("n").alias("rows"), F.count(F.lit(1)).alias("urls"))
+            .select(run_col, "seq", "rows", "urls"))
+
+
 def run_audit(df: DataFrame, kept: DataFrame | None = None, run_col: str = "run_at") -> DataFrame:
     """Rows per run before dedup, after the URL pass and after the content pass.
 

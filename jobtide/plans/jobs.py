@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobtide.functions.cleaning import null_sentinel_columns, parse_posting_date, zero_amounts_to_null
+from jobtide.functions.text import location_part, text_to_list
 from jobtide.operators import dedup, encoding, geo, profiling, reports, search, tagging
-from jobtide.schemas import CONTENT_KEY, GEO_CACHE_SCHEMA, POSTINGS_RAW_SCHEMA, URL_KEY, WIDE_SCHEMA
+from jobtide.schemas import GEO_CACHE_SCHEMA, POSTINGS_RAW_SCHEMA, WIDE_SCHEMA, ddl_schema
 from jobtide.session import Scratch
-from jobtide.sources import json_files
+from jobtide.sources import csv_files, json_files
 from jobtide.sources.tag_pages import tag_dictionary_pages
 
 log = logging.getLogger(__name__)
@@ -51,7 +52,7 @@ def daily_rows(raw: DataFrame) -> DataFrame:
     The cascade runs over the key columns; the full rows are shuffled once, by
     ``seq``, to drop exact copies and to pick the kept ones.
     """
-    keys = dedup.dedup_per_run(raw.select("run_at", "seq", *URL_KEY, *CONTENT_KEY)).select("seq")
+    keys = dedup.dedup_per_run(raw.select("run_at", "seq", *dedup.URL_KEY, *dedup.CONTENT_KEY)).select("seq")
     return dedup.distinct_by(raw, "seq").join(keys, "seq", "left_semi").select(*raw.columns)
 
 
@@ -61,10 +62,14 @@ def run_daily_ingest(raw: DataFrame, daily_path: str) -> list:
     The table is partitioned by ``scrape_date`` and then by run time, so writing
     a run again replaces only that run; an empty run writes nothing.
     """
-    kept = daily_rows(raw).withColumn(RUN_PARTITION, F.date_format("run_at", "HHmmss"))
-    write_table(kept, daily_path, partition_by=("scrape_date", RUN_PARTITION))
-    written = read_daily(raw.sparkSession, daily_path).select("run_at", "scrape_date")
-    audit = dedup.run_audit(raw, written).orderBy("run_at").collect()
+    spark = raw.sparkSession
+    keys_path = Scratch(spark, "daily-ingest").path("keys")
+    write_table(dedup.counted_rows_to_keep(raw), keys_path)
+    keys = spark.read.parquet(keys_path)
+    kept = dedup.distinct_by(raw, "seq").join(keys, "seq", "left_semi").select(*raw.columns)
+    write_table(kept.withColumn(RUN_PARTITION, F.date_format("run_at", "HHmmss")), daily_path, partition_by=("scrape_date", RUN_PARTITION))
+    audit = (keys.groupBy("run_at").agg(F.sum("rows").alias("rows"), F.sum("urls").alias("after_url"), F.count(F.lit(1)).alias("after_content"))
+             .withColumn("removed", F.col("rows") - F.col("after_content")).orderBy("run_at").collect())
     for r in audit:
         log.info("run %s: %d rows, %d after url pass, %d kept", r.run_at, r.rows, r.after_url, r.after_content)
     return audit
@@ -188,7 +193,6 @@ def read_collection_files(spark: SparkSession, files=(), folder: str | None = No
     and reported; headers may differ between files (columns align by name, and
     columns that no schema declares are kept as text).
     """
-    from jobtide.sources import csv_files
     paths = csv_files.qualify(spark, csv_files.collection_files(spark, files, folder))
     if not paths:
         log.warning("no collection files to read")
@@ -298,6 +302,27 @@ def run_training_table(tagged: DataFrame, cache: DataFrame, gazetteer: DataFrame
     return TrainingResult(dropped, cache_out, table_out)
 
 
+TRAINING_FILE_SCHEMA = ddl_schema("master_seq bigint, site int, location string, description string, companySegunVacantes int")
+
+
+def write_training_file(training: DataFrame, root: str) -> str:
+    """The training table as CSV under the column names that report notebooks expect, as the newest snapshot of ``root``."""
+    names = {"site_code": "site", "technologies": "description", "company_tier": "companySegunVacantes"}
+    rows = training.withColumnsRenamed(names)
+    if "country" in rows.columns:
+        place = F.when(F.coalesce("country", "city").isNotNull(), F.array("country", "city"))
+        rows = rows.withColumn("location", place).drop("country", "city")
+    return csv_files.write_csv_snapshot(rows, root)
+
+
+def read_training_file(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the newest training file, with places and technologies read back from their list text."""
+    rows = csv_files.read_csv_snapshot(spark, root, TRAINING_FILE_SCHEMA)
+    place = text_to_list(F.col("location"))
+    return rows.select("*", location_part(place, 0).alias("country"), location_part(place, 1).alias("city"),
+                       text_to_list(F.col("description")).alias("technologies"))
+
+
 # ---------------------------------------------------------------- market report
 
 def market_report(training: DataFrame, top: int = 10) -> DataFrame:

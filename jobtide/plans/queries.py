@@ -22,7 +22,7 @@ from jobtide.functions import periods
 from jobtide.functions import cleaning
 from jobtide.functions.cleaning import missing_amount, null_sentinel_columns, parse_posting_date
 from jobtide.functions.text import list_to_text, text_to_list
-from jobtide.operators import dedup, encoding, geo, history, merge, profiling, reports, search, similarity, sketches, tagging
+from jobtide.operators import dedup, demands, encoding, geo, history, merge, profiling, reports, search, similarity, sketches, tagging
 from jobtide.operators.components import connected_components
 from jobtide.plans import classifier, closing, jobs, master
 from jobtide.schemas import MERGE_KEY, POSTINGS_RAW_COLUMNS, POSTINGS_RAW_SCHEMA, RAW_ORDER
@@ -468,6 +468,16 @@ def salary_by_technology(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.salary_by_technology(t)
 
 
+def experience_required(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Years of experience that postings ask for, per technology and seniority level."""
+    return demands.experience_required(master_postings(spark, base_dir), _dictionary(spark, base_dir))
+
+
+def learning_path(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The order in which to learn technologies so that entry-level postings are covered as soon as possible."""
+    return demands.learning_path(reports.entry_level(tagged_master(spark, base_dir)), Scratch(spark, "learning_path").path("lists"))
+
+
 def list_literal_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Technology lists written as quoted list text and parsed back."""
     t = tagged_master(spark, base_dir).select("master_seq", list_to_text(F.col("technologies"))
@@ -620,6 +630,14 @@ def market_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.market_report(spark.read.parquet(res.table_path))
 
 
+def training_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The training table as the CSV file of the report notebooks, with places and technologies read back from it."""
+    scratch = Scratch(spark, "training_file")
+    res = _run_training(spark, base_dir, scratch)
+    jobs.write_training_file(spark.read.parquet(res.table_path), scratch.path("file"))
+    return jobs.read_training_file(spark, scratch.path("file"))
+
+
 def search_postings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Newest matching postings of the last 24 hours per search and board, at most 40."""
     return search.search_postings(postings_raw(spark, base_dir), dt.datetime(2026, 3, 2, 5, 1, 0))

@@ -113,6 +113,21 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "", recursive: bo
     return sorted(out)
 
 
+def rename_new(spark: SparkSession, draft: str, target: str) -> bool:
+    """Rename a finished file or folder in one step; false, and nothing changed, if ``target`` exists."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    fs = jvm.org.apache.hadoop.fs
+    goal = fs.Path(target)
+    options = spark.sparkContext._gateway.new_array(getattr(fs, "Options$Rename"), 0)
+    try:
+        fs.FileContext.getFileContext(goal.toUri(), conf).rename(fs.Path(draft), goal, options)
+        return True
+    except Exception:
+        if not goal.getFileSystem(conf).exists(goal):
+            raise
+        return False
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -16,14 +16,15 @@ from __future__ import annotations
 import csv
 import logging
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobtide.functions.cleaning import CSV_NA_TOKENS, null_if_in
-from jobtide.functions.text import list_to_text
-from jobtide.session import list_files, path_exists
+from jobtide.functions.text import list_literal
+from jobtide.session import list_files, path_exists, rename_new
 
 log = logging.getLogger(__name__)
 
@@ -166,18 +167,43 @@ def collection_files(spark: SparkSession, files=(), folder: str | None = None) -
     return out
 
 
-def write_csv_snapshot(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with a headed CSV copy of ``df``.
+def write_csv_snapshot(df: DataFrame, root: str) -> str:
+    """Write ``df`` as headed CSV files and make them the newest snapshot under ``root``; returns its folder.
 
-    Array columns are written as quoted list text and struct columns as the
-    list of their fields, the exchange form other tools read.
+    A snapshot gets its number only once it is complete, so readers never see half
+    of one, and earlier snapshots stay. Array columns are written as quoted list
+    text and struct columns as the list of their fields, the exchange form other
+    tools read.
     """
-    cols = []
+    spark, cols = df.sparkSession, []
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, T.ArrayType):
-            c = list_to_text(c.cast("array<string>"))
+            c = list_literal(c.cast("array<string>"))
         elif isinstance(f.dataType, T.StructType):
-            c = list_to_text(F.array(*[c[x.name].cast("string") for x in f.dataType.fields]))
+            c = F.when(c.isNotNull(), list_literal(F.array(*[c[x.name].cast("string") for x in f.dataType.fields])))
         cols.append(c.alias(f.name))
-    df.select(cols).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    draft = f"{root}/.{uuid.uuid4().hex}"
+    df.select(cols).write.mode("errorifexists").options(**WRITE_OPTIONS).csv(draft)
+    number = _newest(spark, root) + 1
+    while not rename_new(spark, draft, f"{root}/{number:010d}"):
+        number += 1
+    return f"{root}/{number:010d}"
+
+
+def _newest(spark: SparkSession, root: str) -> int:
+    numbers = [re.search(r"/(\d{10})/[^/]*$", f) for f in list_files(spark, root, recursive=True)]
+    return max((int(m[1]) for m in numbers if m), default=0)
+
+
+def read_csv_snapshot(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The newest snapshot under ``root`` with the columns of ``schema``, found by name; a column it lacks is null."""
+    folder = f"{root}/{_newest(spark, root):010d}"
+    files = list_files(spark, folder, ".csv")
+    header = file_header(spark, files[0]) if files else ()
+    if not header:
+        return spark.createDataFrame([], schema)
+    places = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(header))])
+    rows = spark.read.options(**READ_OPTIONS).option("enforceSchema", "true").schema(places).csv(folder)
+    return rows.select([(_from_text(F.col(f"_c{header.index(f.name)}"), f.dataType) if f.name in header
+                         else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema.fields])

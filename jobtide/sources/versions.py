@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobtide.session import list_files
+from jobtide.session import list_files, rename_new
 
 log = logging.getLogger(__name__)
 
@@ -143,13 +143,7 @@ class VersionedTable:
             stream.write(bytearray(json.dumps(manifest), "utf-8"))
         finally:
             stream.close()
-        rename = getattr(fs, "Options$Rename")
-        options = self.spark.sparkContext._gateway.new_array(rename, 0)
-        try:
-            fs.FileContext.getFileContext(target.toUri(), conf).rename(draft, target, options)
+        if rename_new(self.spark, draft.toString(), target.toString()):
             return True
-        except Exception:
-            if not files.exists(target):
-                raise
-            files.delete(draft, False)
-            return False
+        files.delete(draft, False)
+        return False

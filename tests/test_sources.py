@@ -3,10 +3,12 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from jobtide.functions.text import list_to_text, text_to_list
-from jobtide.schemas import POSTINGS_RAW_COLUMNS, POSTINGS_RAW_SCHEMA
+from jobtide.plans import jobs
+from jobtide.schemas import POSTINGS_RAW_COLUMNS, POSTINGS_RAW_SCHEMA, ddl_schema
 from jobtide.sources import csv_files, geo_cache_json
 from tests.helpers import RUN2, raw_rows
 
@@ -95,14 +97,40 @@ def test_list_text_keeps_apostrophes_and_rejects_other_text(spark):
     assert {r.b for r in junk.select(text_to_list(F.col("s")).alias("b")).collect()} == {None}
 
 
+def test_a_snapshot_counts_once_it_is_complete(spark, tmp_dir):
+    root = f"{tmp_dir}/file"
+    schema = ddl_schema("k bigint, absent string")
+    assert csv_files.read_csv_snapshot(spark, root, schema).count() == 0
+    csv_files.write_csv_snapshot(spark.range(3).withColumnRenamed("id", "k"), root)
+    broken = spark.range(9).select(F.expr("if(id = 8, raise_error('broken off'), id)").alias("k"))
+    with pytest.raises(Exception, match="broken off"):
+        csv_files.write_csv_snapshot(broken, root)
+    assert sorted(map(tuple, csv_files.read_csv_snapshot(spark, root, schema).collect())) == [(0, None), (1, None), (2, None)]
+    newer = csv_files.write_csv_snapshot(spark.range(1).select("id", F.lit("x").alias("absent"), F.col("id").alias("k")), root)
+    assert newer.endswith("/0000000002")
+    assert [tuple(r) for r in csv_files.read_csv_snapshot(spark, root, schema).collect()] == [(0, "x")]
+
+
+def test_training_file_keeps_places_and_technologies(spark, tmp_dir):
+    rows = [(1, 0, "España", "L'Hospitalet, \"L'H\" \\ x", ["c++", "node.js"], 2), (2, 1, "España", " A Coruña ", None, 0), (3, 1, None, None, [], 1)]
+    table = spark.createDataFrame(rows, "master_seq bigint, site_code int, country string, city string, technologies array<string>, company_tier int")
+    jobs.write_training_file(table, f"{tmp_dir}/file")
+    back = jobs.read_training_file(spark, f"{tmp_dir}/file").orderBy("master_seq")
+    renamed = back.select("master_seq", F.col("site").alias("site_code"), "country", "city", "technologies", F.col("companySegunVacantes").alias("company_tier"))
+    assert [tuple(r) for r in renamed.collect()] == rows
+    assert [r.location for r in back.collect()][1:] == ["['España', ' A Coruña ']", None]
+    jobs.write_training_file(table.drop("country", "city", "technologies"), f"{tmp_dir}/file")
+    assert {(r.location, r.city, r.technologies) for r in jobs.read_training_file(spark, f"{tmp_dir}/file").collect()} == {(None, None, None)}
+
+
 def test_snapshot_sink_and_quoted_items(spark, tmp_dir):
     from jobtide.functions.text import location_part, quoted_items
     from jobtide.sources.tables import read_or_empty
     df = spark.createDataFrame([(1, ["aws", "python"], ("España", "Madrid")), (2, None, None)],
                                "k int, technologies array<string>, location struct<country:string,city:string>")
-    csv_files.write_csv_snapshot(df, f"{tmp_dir}/snap")
+    folder = csv_files.write_csv_snapshot(df, f"{tmp_dir}/snap")
     back = spark.read.options(**csv_files.READ_OPTIONS).schema("k int, technologies string, location string").csv(
-        f"{tmp_dir}/snap").orderBy("k").collect()
+        folder).orderBy("k").collect()
     assert back[0].technologies == "['aws', 'python']" and back[0].location == "['España', 'Madrid']"
     assert back[1].technologies is None
     parsed = spark.createDataFrame([(r.location,) for r in back], "l string").select(
