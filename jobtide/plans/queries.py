@@ -24,7 +24,7 @@ from jobtide.functions.cleaning import missing_amount, null_sentinel_columns, pa
 from jobtide.functions.text import list_to_text, text_to_list
 from jobtide.operators import dedup, demands, encoding, geo, history, merge, profiling, reports, search, similarity, sketches, tagging
 from jobtide.operators.components import connected_components
-from jobtide.plans import classifier, closing, jobs, master
+from jobtide.plans import classifier, closing, jobs, master, profiles
 from jobtide.schemas import MERGE_KEY, POSTINGS_RAW_COLUMNS, POSTINGS_RAW_SCHEMA, RAW_ORDER
 from jobtide.session import Scratch, is_folder, path_exists
 from jobtide.sources import csv_files, geo_cache_json
@@ -478,6 +478,11 @@ def learning_path(spark: SparkSession, base_dir: str) -> DataFrame:
     return demands.learning_path(reports.entry_level(tagged_master(spark, base_dir)), Scratch(spark, "learning_path").path("lists"))
 
 
+def role_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The typical role profiles of the market: postings grouped by the technologies they ask for."""
+    return profiles.role_profiles(tagged_master(spark, base_dir), Scratch(spark, "role_profiles").path("lists"))
+
+
 def list_literal_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Technology lists written as quoted list text and parsed back."""
     t = tagged_master(spark, base_dir).select("master_seq", list_to_text(F.col("technologies"))
