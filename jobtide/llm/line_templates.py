@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.llm.common import chunks, id_and_bytes, written
+from jobtide.operators.joins import join_per_key
 from jobtide.session import Scratch
 
 LEADING_WORDS = 3
@@ -143,16 +144,16 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 .agg(F.countDistinct("mark").alias("marks")).where(F.col("marks") >= min_docs)
                 .select("branch", "place", "word", F.lit(True).alias("constant")))
     place = F.struct("place", F.when(F.col("constant"), F.col("word")).otherwise(FIELD).alias("word"))
-    templates = (texts.drop("mark").distinct().join(constant, ["branch", "place", "word"], "left")
+    templates = (join_per_key(texts.drop("mark").distinct(), constant, "branch", "place", "word")
                  .groupBy("branch", "key").agg(F.sort_array(F.collect_list(place))["word"].alias("template")))
     held = F.size(F.filter("template", lambda w: w != FIELD))
     templates = templates.where((held >= min_words) & (held >= F.size("template") * constant_share))
-    found = written(lines.select("id", "row", "line_no", "branch", "key", "part").join(templates, ["branch", "key"])
+    found = written(join_per_key(lines.select("id", "row", "line_no", "branch", "key", "part"), templates, "branch", "key", how="inner")
                     .select("id", "row", "line_no", "part", F.array_join("template", " ").alias("template")), scratch, "found")
     recurring = (found.groupBy("template", "id", F.when(F.col("id").isNull(), F.col("row")).alias("row")).agg(F.max("part").alias("part"))
                  .groupBy("template").agg(F.round(F.sum("part"), 6).alias("different"), F.count("id").alias("n_docs"))
                  .where(F.col("different") >= min_docs))
-    return found.join(recurring.select("template", "n_docs"), "template").select("id", "line_no", "template", "n_docs").distinct()
+    return join_per_key(found, recurring.select("template", "n_docs"), "template", how="inner").select("id", "line_no", "template", "n_docs").distinct()
 
 
 def drop_lines(docs: DataFrame, lines: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
