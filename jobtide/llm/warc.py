@@ -6,24 +6,30 @@ records that name it as their origin. Reading groups segments by that origin,
 orders them by number, verifies the total length and decodes the framing.
 
 Files are written by Spark's text writer with the blank lines that end a record
-as line separator, and read whole by its binary file reader, so both work on
-any file system that Spark reaches.
+as line separator, and read by its text reader with the word that opens a record
+as line separator, so both work on any file system that Spark reaches. A file is one
+gzip stream, made to be read from start to end and not to look up single records.
 """
 
 from __future__ import annotations
 
 import base64
-import gzip
-import io
 import re
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobtide.llm.common import CHUNK_BYTES
+from jobtide.operators.joins import join_per_key
+
 CRLF = b"\r\n"
+MARK = b"WARC/"
+HEAD_END = re.compile(rb"\r?\n\r?\n")
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_SCHEMA = ("record_id string, record_type string, target_uri string, refers_to string, "
@@ -96,7 +102,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("url"), html.alias("payload"))
     keys = rows.where(F.octet_length("payload") >= same_from).select("id", F.sha1("payload").alias("sha1"))
     stored = keys.groupBy("sha1").agg(F.max("id").alias("same_as"), F.min("id").alias("least")).where("least != same_as")
-    revisits = keys.join(stored, "sha1").where("id != same_as").select("id", "same_as").distinct()
+    revisits = join_per_key(keys, stored, "sha1", how="inner").where("id != same_as").select("id", "same_as").distinct()
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,23 +121,29 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
      .text(path))
 
 
-def parse_records(archive: bytes) -> Iterator[dict]:
-    """The records of an archive, plain or compressed, as rows of ``RECORD_SCHEMA``."""
-    raw = io.BytesIO(archive)
-    stream = io.BufferedReader(gzip.GzipFile(fileobj=raw)) if archive[:2] == b"\x1f\x8b" else raw
-    while line := stream.readline():
-        if not line.strip():
-            continue
-        if not line.startswith(b"WARC/"):
-            raise ValueError(f"not a WARC record: {line[:40]!r}")
+def parse_records(pieces: Iterator[bytes]) -> Iterator[dict]:
+    """The records of an archive, as rows of ``RECORD_SCHEMA``.
+
+    ``pieces`` are what stands between the archive's ``MARK``s. A mark inside a record
+    cuts it in several pieces; its length tells how many belong to it.
+    """
+    if (first := next(pieces, b"")).strip():
+        raise ValueError(f"not a WARC record: {first[:40]!r}")
+    for piece in pieces:
+        while not (head := HEAD_END.search(piece)):
+            piece += MARK + _next_piece(pieces, piece)
         fields: dict[str, str] = {}
-        while (line := stream.readline()).strip():
-            name, _, value = line.decode("utf-8", "replace").partition(":")
+        for line in piece[:head.start()].decode("utf-8", "replace").splitlines()[1:]:
+            name, _, value = line.partition(":")
             fields[name.strip().lower()] = value.strip()
-        length = int(fields["content-length"])
-        block = stream.read(length)
-        if len(block) < length:
-            raise ValueError(f"record {fields.get('warc-record-id')} is cut short")
+        end = head.end() + int(fields["content-length"])
+        parts, size = [piece], len(piece)
+        while size < end:
+            parts.append(_next_piece(pieces, piece))
+            size += len(MARK) + len(parts[-1])
+        whole = MARK.join(parts)
+        if whole[end:].strip():
+            raise ValueError(f"record {fields.get('warc-record-id')} is longer than it says")
 
         def number(name: str, fields: dict[str, str] = fields) -> int | None:
             return int(fields[name]) if name in fields else None
@@ -142,7 +154,13 @@ def parse_records(archive: bytes) -> Iterator[dict]:
         yield {"record_id": uri("warc-record-id"), "record_type": fields["warc-type"],
                "target_uri": uri("warc-target-uri"), "refers_to": uri("warc-refers-to"),
                "segment": number("warc-segment-number"), "origin_id": uri("warc-segment-origin-id"),
-               "total_length": number("warc-segment-total-length"), "block": block}
+               "total_length": number("warc-segment-total-length"), "block": whole[head.end():end]}
+
+
+def _next_piece(pieces: Iterator[bytes], piece: bytes) -> bytes:
+    if (more := next(pieces, None)) is None:
+        raise ValueError(f"a record is cut short: {piece[:200]!r}")
+    return more
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -150,23 +168,24 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     Segmented records come back whole. The payload is null for revisits, and
     for messages with missing segments, a wrong total length or broken framing.
-    One archive file at a time is held by a task.
+    Compressed archives (``*.gz``) are read record by record, whatever their size.
+    Plain ones (``*.warc``) are held whole by a task and have to fit its memory.
     """
     schema = spark.createDataFrame([], RECORD_SCHEMA).schema
     arrow = pa.schema([(f.name, {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(),
                                  "binary": pa.binary()}[f.dataType.simpleString()]) for f in schema])
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content in batch.column(0):
-                held, size = [], 0
-                for row in parse_records(content.as_py()):
-                    held.append(row)
-                    size += len(row["block"])
-                    if size > 4_000_000:
-                        yield pa.RecordBatch.from_pylist(held, arrow)
-                        held, size = [], 0
-                yield pa.RecordBatch.from_pylist(held, arrow)
+        rows = ((file.as_py(), value.as_py()) for batch in batches for file, value in zip(*batch.columns, strict=True))
+        held, size = [], 0
+        for _, archive in groupby(rows, itemgetter(0)):
+            for row in parse_records(piece for _, value in archive for piece in value.split(MARK)):
+                held.append(row)
+                size += len(row["block"])
+                if size > CHUNK_BYTES:
+                    yield pa.RecordBatch.from_pylist(held, arrow)
+                    held, size = [], 0
+        yield pa.RecordBatch.from_pylist(held, arrow)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,8 +200,11 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(payloads, pa.binary())],
                                              [*batch.schema.names[:4], "payload"])
 
-    files = spark.read.format("binaryFile").load(path).select("content")
-    records = files.mapInArrow(parse, RECORD_SCHEMA).where("record_type IN ('response', 'revisit', 'continuation')")
+    file = F.col("_metadata.file_path").alias("file")
+    packed = (spark.read.option("pathGlobFilter", "*.gz").option("lineSep", MARK.decode()).text(path)
+              .select(file, F.col("value").cast("binary").alias("value")))
+    plain = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc").load(path).select(file, F.col("content").alias("value"))
+    records = packed.unionByName(plain).mapInArrow(parse, RECORD_SCHEMA).where("record_type IN ('response', 'revisit', 'continuation')")
     head = ["record_id", "record_type", "target_uri", "refers_to"]
     single = records.where("segment IS NULL").select(*head, F.array("block").alias("blocks"), "total_length")
     # One message's segments form a group: it is as large as that message.

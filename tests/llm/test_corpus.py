@@ -130,7 +130,8 @@ def test_archives_round_trip(spark, tmp_dir):
     rng = random.Random(5)
     big = prose(rng, 4000)
     pages = [(1, "http://a.example/1", "<p>short</p>"), (2, None, "<p>short</p>"), (3, "http://a.example/\r\n3", big), (4, "u", big),
-             (5, "u", None), (6, "u", ""), (7, "u", "WARC/1.1\r\n\r\n0\r\n\r\n" * 90), (8, "u", big[:-1])]
+             (5, "u", None), (6, "u", ""), (7, "u", "WARC/1.1\r\n\r\n0\r\n\r\n" * 90), (8, "u", big[:-1]),
+             (9, "http://a.example/WARC/9", "WARC/"), (10, "WARC/", "WARC/WARC/")]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
     warc.write_archives(table, f"{tmp_dir}/warc", segment_bytes=5000, records_per_file=3)
     out = {r.record_id: r for r in warc.read_archives(spark, f"{tmp_dir}/warc").collect()}
@@ -143,6 +144,26 @@ def test_archives_round_trip(spark, tmp_dir):
             assert r.record_type == "response" and bytes(r.payload) == (html or "").encode()
 
 
+def test_an_archive_may_hold_more_records_than_a_batch(spark, tmp_dir):
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        pages = spark.range(500).selectExpr("id AS page_id", "'u' AS url", "repeat(concat('WARC/', id), 40) AS html")
+        warc.write_archives(pages.coalesce(1), f"{tmp_dir}/warc", segment_bytes=100)
+        assert len([f for f in os.listdir(f"{tmp_dir}/warc") if f.endswith(".gz")]) == 1
+        out = {r.record_id: bytes(r.payload).decode() for r in warc.read_archives(spark, f"{tmp_dir}/warc").collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert out == {f"urn:page:{i}": f"WARC/{i}" * 40 for i in range(500)}
+
+
+@pytest.mark.parametrize("broken", [slice(0, -20), slice(3, None)])
+def test_archives_that_break_off_fail(broken):
+    archive = (warc.record("response", "urn:a", b"WARC/ text" * 9, "2026-01-01T00:00:00Z") + b"\r\n\r\n")[broken]
+    with pytest.raises(ValueError):
+        list(warc.parse_records(iter(archive.split(warc.MARK))))
+
+
 def test_damaged_messages_have_no_payload(spark, tmp_dir):
     message = warc.HTTP_HEAD + b"Transfer-Encoding: chunked\r\n\r\n" + warc.chunked(b"x" * 100, 30)
     date = "2026-01-01T00:00:00Z"
