@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from jobtide.operators import encoding
+from jobtide.operators import components, encoding
 from jobtide.operators.joins import join_per_key
 
 SETTINGS = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
@@ -40,3 +40,12 @@ def test_company_tiers_split_a_dominant_employer(spark, tmp_dir, small_partition
     plan = tiers._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin(skew=true)" in plan
     assert len(result) == 60_000 and {r.company_tier for r in result if r.company == "big"} == {2}
+
+
+def test_the_hub_of_a_large_group_is_split(spark, tmp_dir, small_partitions):
+    links = spark.range(1, 400_000).selectExpr("id AS u", "if(id % 10 < 7, 0, id - id % 10) AS v").where("u != v")
+    links.repartition(12).write.parquet(f"{tmp_dir}/links")
+    hung = components._large_star(spark.read.parquet(f"{tmp_dir}/links"))
+    result = hung.collect()
+    assert "SortMergeJoin(skew=true)" in hung._jdf.queryExecution().executedPlan().toString()
+    assert {r.v for r in result if r.u % 10 in (1, 2)} == {0}
