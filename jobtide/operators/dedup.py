@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from jobtide.schemas import CONTENT_KEY, MERGE_KEY, RAW_ORDER, URL_KEY
 
-_RN = "__rn"
+_RN, _KEPT, _BLOCK = "__rn", "__kept", "__block"
 
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
@@ -32,6 +32,29 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
     return df.withColumn(_RN, F.row_number().over(w)).where(F.col(_RN) == 1).drop(_RN)
 
 
+#: Rows of a group that one task writes, at most about as many.
+BLOCK_ROWS = 100_000
+
+
+def pick_rows(df: DataFrame, kept: DataFrame, group: str | None = None) -> DataFrame:
+    """For each row of ``kept`` one row of ``df`` with the same values in the columns of ``kept`` (null equal to null).
+
+    So a pass can run on key columns alone, and whole rows are shuffled only once.
+    ``group`` names a column of ``kept``. Rows of a group then come out in few tasks,
+    each with up to about ``BLOCK_ROWS`` of them, and a write partitioned by the group
+    needs no further shuffle. Counting the largest group runs a small job.
+    """
+    on = [F.col(c) for c in kept.columns]
+    rows = df.withColumn(_KEPT, F.lit(False)).unionByName(kept.withColumn(_KEPT, F.lit(True)), allowMissingColumns=True)
+    if group:
+        largest = df.groupBy(group).count().agg(F.max("count")).first()[0] or 0
+        rows = rows.withColumn(_BLOCK, F.pmod(F.xxhash64(*on), F.lit(largest // BLOCK_ROWS + 1))).repartition(group, _BLOCK)
+        on.append(F.col(_BLOCK))
+    # A kept key is sorted right before the rows that have it, so the row after it is the one to take.
+    follows = F.lag(_KEPT).over(Window.partitionBy(*on).orderBy(F.col(_KEPT).desc()))
+    return rows.withColumn(_RN, follows).where(F.col(_RN) & ~F.col(_KEPT)).select(df.columns)
+
+
 def dedup_by_url(df: DataFrame, order=RAW_ORDER, scope=()) -> DataFrame:
     return keep_first(df, URL_KEY, order, scope)
 
@@ -45,6 +68,11 @@ def dedup_cascade(df: DataFrame, order=RAW_ORDER, scope=()) -> DataFrame:
     return dedup_by_content(dedup_by_url(df, order, scope), order, scope)
 
 
+def cascade_keys(df: DataFrame, order=RAW_ORDER, scope=()) -> DataFrame:
+    """The cascade on its own columns only, which ``pick_rows`` turns into whole rows."""
+    return dedup_cascade(df.select(*dict.fromkeys([*scope, *order, *URL_KEY, *CONTENT_KEY])), order, scope)
+
+
 def dedup_per_run(df: DataFrame) -> DataFrame:
     """The daily rule: the cascade within each collection run, in seq order."""
     return dedup_cascade(df, order=("seq",), scope=("run_at",))

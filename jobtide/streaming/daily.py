@@ -42,7 +42,7 @@ def _run_key(df: DataFrame) -> DataFrame:
 
 
 def _overwrite(df: DataFrame, path: str, partition_by) -> None:
-    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
@@ -62,6 +62,7 @@ class DailyIngestStream:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         staged = _run_key(batch.select(*POSTINGS_RAW_COLUMNS)).withColumn(BATCH, F.lit(batch_id).cast("long"))
+        # Arriving files hold few runs each, so their rows are staged as they come, without a shuffle.
         _overwrite(staged, self.staging, (*PART, BATCH))
         # The runs this batch touches select whole partitions of the tables they are joined to.
         staging = self.read_staging(spark)
@@ -69,12 +70,13 @@ class DailyIngestStream:
         if touched.isEmpty():
             return
         runs = staging.join(touched, list(PART), "left_semi").select(*POSTINGS_RAW_COLUMNS)
-        _overwrite(_run_key(dedup.dedup_per_run(runs)), self.daily, PART)
+        kept = dedup.cascade_keys(runs, order=("seq",), scope=("run_at",))
+        _overwrite(_run_key(dedup.pick_rows(runs, kept, group="run_at")), self.daily, PART)
         log.info("batch %d written", batch_id)
         if self.aggregates:
             fresh = self.read_daily(spark).join(touched, list(PART), "left_semi")
             for name, fn in self.aggregates.items():
-                _overwrite(fn(fresh), self.aggregate_path(name), PART)
+                _overwrite(fn(fresh).hint("rebalance", *PART), self.aggregate_path(name), PART)
         if self.monthly:
             months = touched.select(F.year("scrape_date"), F.month("scrape_date")).distinct().collect()
             self._compact_months(spark, {(y, m) for y, m in months})
@@ -85,7 +87,6 @@ class DailyIngestStream:
         A month turns final once a later month's data has arrived; months that
         turned final in this batch get their final version even if untouched.
         """
-        from jobtide.operators.dedup import dedup_cascade
         from jobtide.session import path_exists
         daily = self.read_daily(spark)
         latest = daily.agg(F.max("scrape_date")).first()[0]
@@ -102,7 +103,8 @@ class DailyIngestStream:
         rows = daily.where(ym.isin(*[y * 100 + m for y, m in months])).drop(RUN)
         rows = rows.withColumns({"month": F.date_format("scrape_date", "MM-yyyy"),
                                  "is_final": ym < F.lit(newest[0] * 100 + newest[1])})
-        _overwrite(dedup_cascade(rows, scope=("month",)), self.monthly, ("month", "is_final"))
+        kept = dedup.cascade_keys(rows, scope=("month",))
+        _overwrite(dedup.pick_rows(rows, kept, group="month"), self.monthly, ("month", "is_final"))
 
     def _months_present(self, spark: SparkSession):
         return [(r.y, r.m) for r in self.read_daily(spark).select(
