@@ -29,14 +29,15 @@ RUN_PARTITION = "run"
 DAILY_SCHEMA = T.StructType(POSTINGS_RAW_SCHEMA.fields + [T.StructField(RUN_PARTITION, T.StringType())])
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=()) -> None:
+def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=(), dealt: bool = False) -> None:
     """Write Parquet; partitioned output is rebalanced on its partition columns first.
 
     The rebalance gives each partition a few well-sized files instead of one
     file per writer task, and adaptive execution splits a skewed partition
-    (a run holding a third of the rows) across several tasks.
+    (a run holding a third of the rows) across several tasks. Rows that are
+    ``dealt`` by partition already are written as they come.
     """
-    if partition_by:
+    if partition_by and not dealt:
         df = df.hint("rebalance", *partition_by)
     w = df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
     if partition_by:
@@ -66,8 +67,9 @@ def run_daily_ingest(raw: DataFrame, daily_path: str) -> list:
     keys_path = Scratch(spark, "daily-ingest").path("keys")
     write_table(dedup.counted_rows_to_keep(raw), keys_path)
     keys = spark.read.parquet(keys_path)
-    kept = dedup.distinct_by(raw, "seq").join(keys, "seq", "left_semi").select(*raw.columns)
-    write_table(kept.withColumn(RUN_PARTITION, F.date_format("run_at", "HHmmss")), daily_path, partition_by=("scrape_date", RUN_PARTITION))
+    kept = dedup.pick_rows(raw, keys.where("seq IS NOT NULL").select("run_at", "seq"), group="run_at")
+    write_table(kept.withColumn(RUN_PARTITION, F.date_format("run_at", "HHmmss")), daily_path,
+                partition_by=("scrape_date", RUN_PARTITION), dealt=True)
     audit = (keys.groupBy("run_at").agg(F.sum("rows").alias("rows"), F.sum("urls").alias("after_url"), F.count(F.lit(1)).alias("after_content"))
              .withColumn("removed", F.col("rows") - F.col("after_content")).orderBy("run_at").collect())
     for r in audit:
