@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobtide.operators import merge
-from jobtide.operators.dedup import adaptive_key, keep_first
+from jobtide.operators.dedup import adaptive_key, keep_first, pick_rows
 from jobtide.plans.jobs import read_collection_files
 from jobtide.schemas import MASTER_SCHEMA, MERGE_KEY, RAW_ORDER, WIDE_SCHEMA
 from jobtide.sources.versions import VersionedTable, key_hashes
@@ -47,10 +47,12 @@ def merge_files(table: VersionedTable, new: DataFrame, file_col: str = "run_at",
     if not remove_duplicates:
         added = new
     elif adaptive_key(new.columns) == MERGE_KEY:
-        added = absent(keep_first(merge.offered_rows(new, file_col, within_order), MERGE_KEY, (file_col, *within_order)), table)
+        order = (file_col, *within_order)
+        keys = new.select(*dict.fromkeys([*order, *MERGE_KEY]))
+        added = pick_rows(new, absent(keep_first(merge.offered_rows(keys, file_col, within_order), MERGE_KEY, order), table))
     else:
         added = merge.inserted_rows(table.read(base), new, file_col, within_order)
-    parts = table.write_parts(added, hidden=hidden)
+    parts = table.write_parts(added, hidden=hidden, dealt=True)
     table.commit(parts, base=base)
     n = F.count(F.lit(1))
     rows = new.groupBy(file_col).agg(n.alias("rows"))
@@ -103,10 +105,11 @@ def take_out_runs(table: VersionedTable, runs: Collection, source: DataFrame) ->
     touched = [p for p in base["parts"] if any(f.startswith(urlsplit(p["rows"]).path + "/") for f in files)]
     old = table.read(parts=touched)
     sound = source.where(~faulty)
-    hashed = sound.withColumns({c: h for c, h in zip(("key_a", "key_b"), key_hashes(MERGE_KEY), strict=True)})
-    later = hashed.join(old.where(faulty).select(*key_hashes(MERGE_KEY)), ["key_a", "key_b"], "left_semi").select(sound.columns)
-    restored = table.write_parts(keep_first(later, MERGE_KEY, RAW_ORDER))
-    table.commit(table.write_parts(old.where(~faulty | F.col("run_at").isNull())) + restored, touched, base["version"])
+    keys = sound.select(*dict.fromkeys([*RAW_ORDER, *MERGE_KEY]))
+    hashed = keys.withColumns({c: h for c, h in zip(("key_a", "key_b"), key_hashes(MERGE_KEY), strict=True)})
+    later = hashed.join(old.where(faulty).select(*key_hashes(MERGE_KEY)), ["key_a", "key_b"], "left_semi").select(keys.columns)
+    restored = table.write_parts(pick_rows(sound, keep_first(later, MERGE_KEY, RAW_ORDER)), dealt=True)
+    table.commit(table.write_parts(old.where(~faulty | F.col("run_at").isNull()), dealt=True) + restored, touched, base["version"])
     done = Correction(sum(r["count"] for r in held), table.read(parts=restored).count(), restored)
     log.info("master: %d runs taken out, %d rows removed, %d restored", len(runs), done.removed, done.restored)
     return done

@@ -78,15 +78,16 @@ class VersionedTable:
     def _rows(self, folders: list[str], schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
-    def write_parts(self, rows: DataFrame, group: Column | None = None, hidden: Sequence[str] = ()) -> list[dict]:
+    def write_parts(self, rows: DataFrame, group: Column | None = None, hidden: Sequence[str] = (), dealt: bool = False) -> list[dict]:
         """Write rows as parts that no version lists yet: one, or one per ``group``.
 
-        Columns in ``hidden`` are in the files but not in the table.
+        Columns in ``hidden`` are in the files but not in the table. Rows that are
+        ``dealt`` evenly already make one part without another shuffle.
         """
         folder = f"{self.root}/data/{uuid.uuid4().hex}/rows"
         schema = rows.drop(*hidden).schema.jsonValue()
         if group is None:
-            rows.hint("rebalance").write.mode("errorifexists").parquet(folder)
+            (rows if dealt else rows.hint("rebalance")).write.mode("errorifexists").parquet(folder)
             return [self._indexed({"group": "all", "rows": folder, "schema": schema})]
         (rows.withColumn(GROUP, group_name(group)).hint("rebalance", GROUP)
          .write.mode("errorifexists").partitionBy(GROUP).parquet(folder))
