@@ -318,7 +318,8 @@ def market_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     daily, monthly, grown, tagged = (scratch.path(n) for n in ("daily", "monthly", "master", "tagged"))
     jobs.run_daily_ingest(postings_raw(spark, base_dir), daily)
     by_month = jobs.read_daily(spark, daily).drop(jobs.RUN_PARTITION).withColumn("month", F.date_format("scrape_date", "yyyy-MM"))
-    jobs.write_table(dedup.dedup_cascade(by_month, scope=("month",)), monthly, partition_by=("month",))
+    kept = dedup.pick_rows(by_month, dedup.cascade_keys(by_month, scope=("month",)), group="month")
+    jobs.write_table(kept, monthly, partition_by=("month",), dealt=True)
     months = spark.read.schema(by_month.schema).parquet(monthly)
     table = _stored_master(spark, base_dir, grown)
     for r in master.merge_files(table, months, "month", RAW_ORDER):
