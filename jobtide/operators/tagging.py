@@ -114,11 +114,25 @@ def unlisted_terms(df: DataFrame, dictionary: DataFrame, stop_words: DataFrame,
     return counts.where(~F.col("term").isin(*blocked)).join(stops, "term", "left_anti")
 
 
-def dictionary_growth(df: DataFrame, known: DataFrame, longer: DataFrame, row_key: str, text_col: str = "description") -> DataFrame:
-    """``term, added, offers, newly_tagged`` for every term of the longer dictionary; a row counts once per term."""
+def named_terms(df: DataFrame, known: DataFrame, longer: DataFrame, text_col: str = "description") -> DataFrame:
+    """Replace the text by ``named``, its distinct tokens that match the longer dictionary, and ``fresh``.
+
+    ``fresh`` tells that nothing in it matches the known dictionary. Each text is cut into tokens once.
+    """
     before, after = DictionaryMatcher.fetch(known), DictionaryMatcher.fetch(longer)
-    found = F.array_distinct(F.filter(tokens(F.col(text_col)), after.matches))
-    named = df.select(row_key, before.expr(F.col(text_col)).isNull().alias("fresh"), F.explode(found).alias("token"))
+    words = df.withColumn(text_col, tokens(F.col(text_col)))
+    return words.withColumns({"named": F.array_distinct(F.filter(text_col, after.matches)),
+                              "fresh": ~F.coalesce(F.exists(text_col, before.matches), F.lit(False))}).drop(text_col)
+
+
+def technologies_of(named: Column) -> Column:
+    """The technology list of a text from its matching tokens."""
+    return _finish(named)
+
+
+def dictionary_growth(named: DataFrame, known: DataFrame, longer: DataFrame, row_key: str) -> DataFrame:
+    """``term, added, offers, newly_tagged`` for every term of the longer dictionary, from ``named_terms``; a row counts once per term."""
+    named = named.select(row_key, "fresh", F.explode("named").alias("token"))
     terms = longer.select("term", "case_sensitive", F.lower("term").alias("folded"))
     hits = (named.withColumn("folded", F.lower("token")).join(terms, "folded").where("NOT case_sensitive OR token = term")
             .select(row_key, "term", "fresh").distinct())

@@ -235,8 +235,13 @@ def extend_dictionary(postings: DataFrame, tag_pages: DataFrame, stop_words: Dat
     known = tech_dictionary(tag_pages, stop_words, limit)
     write_table(tech_dictionary(tag_pages, stop_words, new_limit), dictionary_path, mode="errorifexists")
     longer = spark.read.parquet(dictionary_path)
-    write_table(tag_postings(postings, longer, row_key), tagged_path, mode="errorifexists")
-    return tagging.dictionary_growth(postings, known, longer, row_key)
+    # Cutting texts into tokens is most of the work; both results come from the tokens found.
+    named_path = Scratch(spark, "dictionary").path("named")
+    write_table(tagging.named_terms(postings, known, longer), named_path)
+    named = spark.read.parquet(named_path)
+    cols = [c for c in postings.columns if c not in ("description", row_key)]
+    write_table(named.select(*cols, tagging.technologies_of(F.col("named")).alias("technologies"), row_key), tagged_path, mode="errorifexists")
+    return tagging.dictionary_growth(named, known, longer, row_key)
 
 
 # ---------------------------------------------------------------- geo cache
