@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,26 +14,29 @@ def role_profiles(df: DataFrame, folder: str, row_key: str = "master_seq", tech_
 
     Rows go to the nearest of ``profiles`` k-means centres over the technologies they
     name, the best of several ``starts``. ``typical`` lists what at least half of a
-    profile's rows name. Equal lists are learnt from once, weighted by their rows,
-    and are kept in ``folder``, a shared folder. The driver holds the dictionary's
+    profile's rows name. Equal lists are learnt from once, weighted by their rows.
+    Rows' lists are kept in ``folder``, a shared folder, so that each is made once. The driver holds the dictionary's
     terms and one share per profile and term.
     """
     spark = df.sparkSession
     rows = df.where(F.col(tech_col).isNotNull()).select(row_key, F.array_sort(F.array_distinct(tech_col)).alias("techs"))
+    rows.write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
     path = f"{folder}/technology-lists"
     rows.groupBy("techs").agg(F.count(F.lit(1)).alias("n")).write.parquet(path)
     lists = spark.read.parquet(path)
     terms = sorted(r[0] for r in lists.select(F.explode("techs")).distinct().collect())
-    named = array_to_vector(F.array(*[F.array_contains("techs", t).cast("double") for t in terms]))
     groups = min(profiles, lists.count())
 
     def placed(of: DataFrame) -> DataFrame:
         if groups < 2:
             return of.withColumn("centre", F.lit(0))
-        return model.transform(of.withColumn("named", named)).drop("named")
+        return model.transform(named.transform(of)).drop("named")
 
     if groups > 1:
-        points = lists.select(named.alias("named"), "n")
+        # Sparse vectors: a list names a few of the dictionary's terms.
+        named = CountVectorizerModel.from_vocabulary(terms, inputCol="techs", outputCol="named").setBinary(True)
+        points = named.transform(lists).select("named", F.col("n").cast("double").alias("n"))
         learner = KMeans(k=groups, featuresCol="named", predictionCol="centre", weightCol="n", initMode="random", maxIter=100, tol=0.0)
         model = min((learner.setSeed(seed + i).fit(points) for i in range(starts)), key=lambda m: m.summary.trainingCost)
     sizes = placed(lists).groupBy("centre").agg(F.sum("n").alias("size"))
