@@ -46,6 +46,15 @@ def _overwrite(df: DataFrame, path: str, partition_by) -> None:
      .partitionBy(*partition_by).parquet(path))
 
 
+def rows_of_runs(table: DataFrame, runs: DataFrame) -> DataFrame:
+    """The rows of a table partitioned by run that belong to ``runs``.
+
+    The list of runs is short and goes to the rows. Left to its size estimate, which
+    follows the table it is read from, the join would shuffle every row of a large table.
+    """
+    return table.join(F.broadcast(runs), list(PART), "left_semi")
+
+
 class DailyIngestStream:
     """foreachBatch handler maintaining the daily table (and optional per-run aggregates)."""
 
@@ -69,7 +78,7 @@ class DailyIngestStream:
         touched = staging.where(F.col(BATCH) == batch_id).select(*PART).distinct()
         if touched.isEmpty():
             return
-        runs = staging.join(touched, list(PART), "left_semi").select(*POSTINGS_RAW_COLUMNS)
+        runs = rows_of_runs(staging, touched).select(*POSTINGS_RAW_COLUMNS)
         kept = dedup.cascade_keys(runs, order=("seq",), scope=("run_at",))
         _overwrite(_run_key(dedup.pick_rows(runs, kept, group="run_at")), self.daily, PART)
         log.info("batch %d written", batch_id)

@@ -83,6 +83,22 @@ def test_daily_batch_replay_changes_nothing(spark, data_dir, tmp_dir):
     assert _seq_multiset(h.read_daily(spark)) == once == _seq_multiset(jobs.daily_rows(raw))
 
 
+def test_rows_of_runs_are_not_shuffled_however_large_the_table(spark, data_dir, tmp_dir):
+    h = ds.DailyIngestStream(f"{tmp_dir}/state")
+    h(postings_raw(spark, f"{data_dir}/sf0.001"), 0)
+    daily = h.read_daily(spark)
+    day = daily.agg(F.min("scrape_date")).first()[0]
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if no table were small
+    try:
+        rows = ds.rows_of_runs(daily, daily.where(F.col("scrape_date") == day).select(*ds.PART))
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning" not in plan
+        assert _seq_multiset(rows) == _seq_multiset(daily.where(F.col("scrape_date") == day))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_stream_aggregates_equal_batch(spark, data_dir, tmp_dir):
     base = f"{data_dir}/sf0.001"
     landing, root = f"{tmp_dir}/landing", f"{tmp_dir}/state"
