@@ -83,7 +83,7 @@ class DailyIngestStream:
         _overwrite(_run_key(dedup.pick_rows(runs, kept, group="run_at")), self.daily, PART)
         log.info("batch %d written", batch_id)
         if self.aggregates:
-            fresh = self.read_daily(spark).join(touched, list(PART), "left_semi")
+            fresh = rows_of_runs(self.read_daily(spark), touched)
             for name, fn in self.aggregates.items():
                 _overwrite(fn(fresh).hint("rebalance", *PART), self.aggregate_path(name), PART)
         if self.monthly:
