@@ -30,6 +30,7 @@ log = logging.getLogger(__name__)
 
 RUN = "run"
 BATCH = "batch"
+_POS = "__pos"
 PART = ("scrape_date", RUN)
 STAGING_SCHEMA = T.StructType(POSTINGS_RAW_SCHEMA.fields + [T.StructField(RUN, T.StringType()), T.StructField(BATCH, T.LongType())])
 DAILY_SCHEMA = T.StructType(POSTINGS_RAW_SCHEMA.fields + [T.StructField(RUN, T.StringType())])
@@ -150,8 +151,9 @@ def per_run_counts(by: list[str], explode_col: str | None = None, out: str = "of
     def fn(daily: DataFrame) -> DataFrame:
         src = daily
         if explode_col:
+            # Before a plain explode Spark drops empty lists, and computes each list several times to do so.
             src = daily.select(*PART, *[c for c in by if c != explode_col],
-                               F.explode(explode_col).alias(explode_col))
+                               F.posexplode_outer(explode_col).alias(_POS, explode_col)).where(F.col(_POS).isNotNull())
         return src.groupBy(*PART, *by).agg(F.count(F.lit(1)).alias(out))
     return fn
 

@@ -119,6 +119,14 @@ def test_stream_aggregates_equal_batch(spark, data_dir, tmp_dir):
     assert site_stream == site_batch
 
 
+def test_run_counts_compute_each_list_once(spark):
+    rows = spark.createDataFrame([("2026-01-01", "050100", t) for t in ("java,sql", "sql", "", None)], "scrape_date string, run string, text string")
+    listed = rows.withColumn("word", F.filter(F.split("text", ","), lambda w: w != ""))
+    counts = ds.per_run_counts(["word"], "word")(listed)
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    assert sorted((r.word, r.offers) for r in counts.collect()) == [("java", 1), ("sql", 2)]
+
+
 def _run_files(data_dir, landing):
     t = pq.read_table(f"{data_dir}/sf0.001/postings_raw.parquet")
     df = t.to_pandas()
